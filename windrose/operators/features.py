@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrose.operators.telemetry import HOURLY_COLUMNS_SQL, HOURLY_EXPECTED_CTE
 from windrose.params import FEATURE_COLUMNS, WINDOW_ROWS
 from windrose.schema import HOURLY_REQUIRED, require_columns
 
@@ -75,3 +76,59 @@ def complete_rows(features: DataFrame) -> Column:
     for c in FEATURE_COLUMNS:
         cond = cond & F.col(c).isNotNull()
     return cond
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _slope_sql(y: str) -> str:
+    return (
+        f"CASE WHEN count(*) OVER w >= 6 AND count({y}) OVER w = count(*) OVER w "
+        f"THEN regr_slope({y}, pos) OVER w END"
+    )
+
+
+def features_cte(expected_cte: str) -> str:
+    """CTE chain ending in ``features`` over a CTE chain ending in ``expected``."""
+    return expected_cte + f""",
+positioned AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY turbine_id ORDER BY timestamp) AS DOUBLE) AS pos FROM expected
+),
+rolled AS (
+  SELECT *,
+         avg(power_gap_pct) OVER w AS gap_roll_mean_24h,
+         max(power_gap_pct) OVER w AS gap_roll_max_24h,
+         avg(nacelle_temp_c) OVER w AS nacelle_temp_roll_mean_24h,
+         {_slope_sql("nacelle_temp_c")} AS nacelle_temp_trend_24h,
+         avg(gear_oil_temp_c) OVER w AS gear_oil_temp_roll_mean_24h,
+         {_slope_sql("gear_oil_temp_c")} AS gear_oil_temp_trend_24h,
+         avg(rotor_rpm) OVER w AS vib_roll_mean_24h,
+         {_slope_sql("rotor_rpm")} AS vib_trend_24h,
+         abs(power_gap_pct) AS yaw_abs,
+         coalesce(stddev_samp(power_gap_pct) OVER w, 0e0) AS pitch_roll_std_24h
+  FROM positioned
+  WINDOW w AS (PARTITION BY turbine_id ORDER BY timestamp ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)
+),
+features AS (
+  SELECT * EXCLUDE (pos) FROM rolled WHERE gap_roll_mean_24h IS NOT NULL AND gap_roll_max_24h IS NOT NULL
+)"""
+
+
+FEATURE_COLUMNS_SQL = ", ".join(FEATURE_COLUMNS)
+COMPLETE_ROW_SQL = " AND ".join(f"{c} IS NOT NULL" for c in FEATURE_COLUMNS)
+
+ROLLING_FEATURES_SQL = "WITH " + features_cte(HOURLY_EXPECTED_CTE) + f"""
+SELECT {HOURLY_COLUMNS_SQL}, expected_power_kw, expected_capacity_factor, power_gap_kw, power_gap_pct,
+       gap_roll_mean_24h, gap_roll_max_24h, nacelle_temp_roll_mean_24h, nacelle_temp_trend_24h,
+       gear_oil_temp_roll_mean_24h, gear_oil_temp_trend_24h, vib_roll_mean_24h, vib_trend_24h, yaw_abs,
+       pitch_roll_std_24h
+FROM features"""
+
+MODEL_READY_COUNTS_SQL = "WITH " + features_cte(HOURLY_EXPECTED_CTE) + f""",
+h AS (SELECT turbine_id, count(*) AS hourly_rows FROM expected GROUP BY turbine_id),
+f AS (SELECT turbine_id, count(*) AS feature_rows, count(*) FILTER (WHERE {COMPLETE_ROW_SQL}) AS complete_rows
+      FROM features GROUP BY turbine_id)
+SELECT h.turbine_id, h.hourly_rows, coalesce(f.feature_rows, 0) AS feature_rows,
+       coalesce(f.complete_rows, 0) AS complete_rows,
+       coalesce(f.feature_rows, 0) - coalesce(f.complete_rows, 0) AS incomplete_rows
+FROM h LEFT JOIN f USING (turbine_id)"""

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrose.operators.telemetry import HOURLY_EXPECTED_CTE
 from windrose.params import PRICE_EUR_PER_MWH
 
 
@@ -43,3 +44,32 @@ def loss_summary(
         "loss_kwh_mean_hourly",
         (F.col("loss_kwh_total") / F.lit(1000.0)).alias("loss_mwh_total"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LOSS_CTE = HOURLY_EXPECTED_CTE + """,
+losses AS (
+  SELECT *, CASE WHEN power_gap_kw IS NULL OR availability IS NULL THEN NULL
+                 ELSE greatest(power_gap_kw * availability, 0e0) END AS loss_kwh
+  FROM expected
+),
+loss_summary AS (
+  SELECT turbine_id, coalesce(sum(loss_kwh), 0e0) AS loss_kwh_total,
+         coalesce(sum(loss_kwh), 0e0) / 1000e0 * 50e0 AS loss_eur_total,
+         avg(loss_kwh) AS loss_kwh_mean_hourly,
+         coalesce(sum(loss_kwh), 0e0) / 1000e0 AS loss_mwh_total
+  FROM losses GROUP BY turbine_id
+)"""
+
+HOURLY_ENERGY_LOSS_SQL = "WITH " + LOSS_CTE + """
+SELECT turbine_id, timestamp, power_gap_kw, availability, loss_kwh, loss_kwh / 1000e0 * 50e0 AS loss_eur
+FROM losses"""
+
+LOSS_SUMMARY_SQL = "WITH " + LOSS_CTE + "\nSELECT * FROM loss_summary"
+
+LOSS_RANKING_SQL = "WITH " + LOSS_CTE + """
+SELECT row_number() OVER (ORDER BY loss_mwh_total DESC NULLS LAST, turbine_id) AS position,
+       turbine_id, loss_mwh_total, loss_eur_total,
+       CASE WHEN sum(loss_mwh_total) OVER () <> 0 THEN loss_mwh_total / sum(loss_mwh_total) OVER () END AS fleet_share
+FROM loss_summary"""

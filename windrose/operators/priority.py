@@ -106,3 +106,16 @@ def priority_band(priority: DataFrame) -> DataFrame:
 def top_priority(priority: DataFrame, n: int = 5) -> DataFrame:
     """The ranks 1..n (fewer if the fleet is smaller)."""
     return priority.filter(F.col("priority_rank") <= n)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TURBINE_CRITICALITY_SQL = """
+WITH ids AS (SELECT DISTINCT turbine_id FROM scada_readings),
+reg AS (SELECT turbine_id, criticality FROM turbine_assets WHERE criticality IS NOT NULL)
+SELECT i.turbine_id,
+       coalesce(r.criticality,
+                floor((0.3e0 + 0.7e0 * CAST(('0x' || substr(md5(i.turbine_id), 1, 8)) AS UBIGINT) / 4294967296e0)
+                      * 100e0 + 0.5001e0) / 100e0) AS criticality,
+       CASE WHEN r.criticality IS NOT NULL THEN 'asset' ELSE 'derived' END AS source
+FROM ids i LEFT JOIN reg r USING (turbine_id)"""

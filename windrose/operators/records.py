@@ -108,3 +108,51 @@ EXPORT_COLUMNS = [
     "scenario",
     "agent_mode",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DISTINCT_PLANS_CTE = """
+plans AS (SELECT * FROM plan_records QUALIFY row_number() OVER (PARTITION BY plan_id ORDER BY created_at) = 1)"""
+
+
+def _clean_sql(c: str) -> str:
+    return f"replace(translate({c}, '{TYPOGRAPHIC}', '{PLAIN.replace(chr(39), chr(39) * 2)}'), '{ELLIPSIS}', '...')"
+
+
+PLAIN_PLAN_TEXT_SQL = "WITH " + DISTINCT_PLANS_CTE + f"""
+SELECT plan_id, {_clean_sql("fault_hypothesis")} AS fault_hypothesis,
+       {_clean_sql("recommended_action")} AS recommended_action, {_clean_sql("rationale")} AS rationale
+FROM plans"""
+
+PLAN_STEPS_SQL = "WITH " + DISTINCT_PLANS_CTE + r""",
+marked AS (
+  SELECT plan_id,
+         regexp_replace(regexp_replace(recommended_action, '\(([0-9]+)\)', '\1.', 'g'),
+                        ' ([2-9][0-9]*\. [A-Z])', chr(10) || '\1', 'g') AS txt
+  FROM plans WHERE recommended_action IS NOT NULL
+),
+lines AS (
+  SELECT plan_id, trim(line) AS line, pos
+  FROM marked, unnest(string_split(txt, chr(10))) WITH ORDINALITY AS t(line, pos)
+)
+SELECT plan_id, row_number() OVER (PARTITION BY plan_id ORDER BY pos) AS step_no, line AS step_text
+FROM lines WHERE line <> ''"""
+
+PLANS_COMPARISON_SQL = "WITH " + DISTINCT_PLANS_CTE + """
+SELECT plan_id, upper(scenario) AS scenario, turbine_id, upper(urgency) AS urgency,
+       substring(recommended_action, 1, 90) AS action_short
+FROM plans"""
+
+URGENCY_COUNTS_SQL = "WITH " + DISTINCT_PLANS_CTE + """,
+u AS (SELECT lower(trim(scenario)) AS scenario, coalesce(lower(trim(urgency)), 'low') AS u FROM plans)
+SELECT scenario, count(*) FILTER (WHERE u = 'high') AS high, count(*) FILTER (WHERE u = 'medium') AS medium,
+       count(*) FILTER (WHERE u = 'low') AS low,
+       count(*) FILTER (WHERE u NOT IN ('high', 'medium', 'low')) AS other, count(*) AS plans
+FROM u GROUP BY scenario"""
+
+PLAN_EXPORT_SQL = "WITH " + DISTINCT_PLANS_CTE + """
+SELECT coalesce(turbine_id, '') AS turbine_id, coalesce(urgency, '') AS urgency,
+       coalesce(fault_hypothesis, '') AS fault_hypothesis, coalesce(recommended_action, '') AS recommended_action,
+       coalesce(rationale, '') AS rationale, coalesce(scenario, '') AS scenario, coalesce(agent_mode, '') AS agent_mode
+FROM plans"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from windrose.functions.columns import clip01, display_label
 from windrose.functions.groups import attach_aggregates
+from windrose.operators.telemetry import HOURLY_EXPECTED_CTE, LATEST_READINGS_CTE
 from windrose.params import NO_FAULT, SIGNAL_COLUMNS, RiskParams
 
 # ---------------------------------------------------------------- labels
@@ -144,7 +145,9 @@ def signal_histogram(
     )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     binned = grouped.join(bounds, ["signal", "grp"])
-    k = F.least(F.floor((F.col("v") - F.col("_lo")) / width).cast("long") + 1, F.lit(bins).cast("long"))
+    # The bin position is snapped to 9 decimals before flooring, so a value on a
+    # bin edge lands in the same bin whatever the last bits of its mean.
+    k = F.least(F.floor(F.round((F.col("v") - F.col("_lo")) / width, 9)).cast("long") + 1, F.lit(bins).cast("long"))
     counts = binned.groupBy("signal", "grp", k.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     all_bins = bounds.select("signal", "grp", "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     all_bins = all_bins.withColumn("bin", F.col("bin").cast("long"))
@@ -441,3 +444,127 @@ def representative_series(hourly: DataFrame, labels: DataFrame, rows: int = 168)
     out = out.join(chosen, "turbine_id", "inner")
     return out.select("turbine_id", "row_number", "timestamp", "fault_type", "wind_speed", "power_kw",
                       "gear_oil_temp_c", "power_gap_pct")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TITLE_SQL = "array_to_string(list_transform(string_split(replace({c}, '_', ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+
+LABELS_ONLY_CTE = f"""
+labels AS (
+  SELECT turbine_id, fault_type, {_TITLE_SQL.format(c="fault_type")} AS fault_label, fault_type <> 'none' AS is_faulty
+  FROM (
+    SELECT turbine_id,
+           coalesce(arg_min(given_label, timestamp) FILTER (WHERE given_label IS NOT NULL), 'none') AS fault_type
+    FROM latest GROUP BY turbine_id
+  )
+)"""
+
+LABELS_CTE = LATEST_READINGS_CTE + "," + LABELS_ONLY_CTE
+
+FAULT_LABELS_SQL = "WITH " + LABELS_CTE + "\nSELECT turbine_id, fault_type, fault_label, is_faulty FROM labels"
+
+COHORTS_CTE = LATEST_READINGS_CTE + """,
+cohorts AS (
+  SELECT cohort, turbine_id, row_number() OVER (PARTITION BY cohort ORDER BY turbine_id) AS position
+  FROM (
+    SELECT DISTINCT 'all' AS cohort, turbine_id FROM latest
+    UNION ALL SELECT DISTINCT 'faulty', turbine_id FROM latest WHERE fault_type <> 'none'
+    UNION ALL SELECT DISTINCT 'healthy', turbine_id FROM latest WHERE fault_type = 'none'
+  )
+)"""
+
+DISTINCT_TURBINES_SQL = "WITH " + COHORTS_CTE + "\nSELECT cohort, turbine_id, position FROM cohorts"
+
+COHORT_ROWS_SQL = "WITH " + HOURLY_EXPECTED_CTE + """,
+members AS (
+  SELECT DISTINCT 'faulty' AS cohort, turbine_id FROM latest WHERE fault_type <> 'none'
+  UNION ALL SELECT DISTINCT 'healthy', turbine_id FROM latest WHERE fault_type = 'none'
+)
+SELECT m.cohort, e.turbine_id, e.timestamp, e.wind_speed, e.power_kw, e.expected_power_kw
+FROM members m JOIN expected e USING (turbine_id)"""
+
+PRODUCTION_SUMMARY_SQL = "WITH " + HOURLY_EXPECTED_CTE + """,
+s AS (
+  SELECT count(*) AS rows, count(DISTINCT turbine_id) AS turbines, count(DISTINCT timestamp) AS hours,
+         min(timestamp) AS first_hour, max(timestamp) AS last_hour, avg(availability) AS availability_mean,
+         coalesce(sum(power_kw), 0e0) / 1000e0 AS actual_mwh,
+         coalesce(sum(expected_power_kw), 0e0) / 1000e0 AS expected_mwh,
+         coalesce(sum(power_gap_kw), 0e0) / 1000e0 AS lost_mwh
+  FROM expected
+)
+SELECT *, CASE WHEN expected_mwh <> 0 THEN lost_mwh / expected_mwh END AS loss_ratio,
+       CASE WHEN hours * turbines <> 0 THEN actual_mwh / (3e0 * hours * turbines) END AS capacity_factor
+FROM s"""
+
+AVAILABILITY_BY_TURBINE_SQL = "WITH " + HOURLY_EXPECTED_CTE + """,
+per AS (SELECT turbine_id, avg(availability) AS availability_mean FROM expected GROUP BY turbine_id)
+SELECT turbine_id, availability_mean,
+       row_number() OVER (ORDER BY availability_mean ASC NULLS LAST, turbine_id) AS position,
+       avg(availability_mean) OVER () AS fleet_availability_mean
+FROM per"""
+
+DAILY_AVAILABILITY_SQL = "WITH " + HOURLY_EXPECTED_CTE + """,
+daily AS (SELECT turbine_id, CAST(timestamp AS DATE) AS date, avg(availability) AS availability_mean
+          FROM expected GROUP BY turbine_id, CAST(timestamp AS DATE)),
+ord AS (SELECT turbine_id, row_number() OVER (ORDER BY avg(availability_mean) ASC NULLS LAST, turbine_id) AS turbine_order
+        FROM daily GROUP BY turbine_id)
+SELECT d.turbine_id, d.date, d.availability_mean, o.turbine_order FROM daily d JOIN ord o USING (turbine_id)"""
+
+GAP_BY_TURBINE_SQL = "WITH " + HOURLY_EXPECTED_CTE + "," + LABELS_ONLY_CTE + """,
+per AS (SELECT turbine_id, avg(power_gap_pct) AS gap_pct_mean FROM expected GROUP BY turbine_id)
+SELECT p.turbine_id, p.gap_pct_mean,
+       row_number() OVER (ORDER BY p.gap_pct_mean DESC NULLS LAST, p.turbine_id) AS position,
+       coalesce(l.fault_type, 'none') AS fault_type, coalesce(l.fault_label, 'None') AS fault_label
+FROM per p LEFT JOIN labels l USING (turbine_id)"""
+
+_CORR_VARS = ("wind_speed", "power_kw", "rotor_rpm", "nacelle_temp_c", "gear_oil_temp_c", "availability", "power_gap_pct")
+
+CORRELATION_MATRIX_SQL = "WITH " + HOURLY_EXPECTED_CTE + """,
+complete AS (SELECT row_number() OVER () AS rid, * FROM expected WHERE """ + " AND ".join(
+    f"{v} IS NOT NULL" for v in _CORR_VARS
+) + """),
+long AS (""" + "\n  UNION ALL ".join(f"SELECT rid, '{v}' AS var, {v} AS v FROM complete" for v in _CORR_VARS) + """),
+pairs AS (
+  SELECT a.var AS var_a, b.var AS var_b, covar_samp(a.v, b.v) AS c, stddev_samp(a.v) AS sa, stddev_samp(b.v) AS sb
+  FROM long a JOIN long b USING (rid) GROUP BY a.var, b.var
+)
+SELECT var_a, var_b,
+       CASE WHEN sa IS NULL OR sb IS NULL OR sa = 0 OR sb = 0 THEN NULL
+            WHEN var_a = var_b THEN 1e0 ELSE c / (sa * sb) END AS corr
+FROM pairs"""
+
+SIGNAL_HISTOGRAM_SQL = "WITH " + HOURLY_EXPECTED_CTE + "," + LABELS_ONLY_CTE + """,
+vals AS (
+  SELECT s.signal, g.grp, s.v FROM (
+    SELECT e.turbine_id, coalesce(l.fault_type, 'none') AS fault_type,
+           unnest([{'signal': 'wind_speed', 'v': e.wind_speed}, {'signal': 'nacelle_temp_c', 'v': e.nacelle_temp_c},
+                   {'signal': 'gear_oil_temp_c', 'v': e.gear_oil_temp_c}, {'signal': 'rotor_rpm', 'v': e.rotor_rpm}],
+                  recursive := true)
+    FROM expected e LEFT JOIN labels l USING (turbine_id)
+  ) s, LATERAL (SELECT 'all' AS grp UNION ALL SELECT s.fault_type) g
+  WHERE s.v IS NOT NULL
+),
+bounds AS (
+  SELECT signal, grp,
+         CASE WHEN min(v) = max(v) THEN min(v) - 0.5e0 ELSE min(v) END AS lo,
+         CASE WHEN min(v) = max(v) THEN max(v) + 0.5e0 ELSE max(v) END AS hi
+  FROM vals GROUP BY signal, grp
+),
+counts AS (
+  SELECT v.signal, v.grp, least(CAST(floor(round((v.v - b.lo) / ((b.hi - b.lo) / 40e0), 9)) AS BIGINT) + 1, 40) AS bin,
+         count(*) AS n
+  FROM vals v JOIN bounds b USING (signal, grp) GROUP BY ALL
+)
+SELECT b.signal, b.grp, k.bin,
+       b.lo + (k.bin - 1) * ((b.hi - b.lo) / 40e0) AS bin_low,
+       CASE WHEN k.bin = 40 THEN b.hi ELSE b.lo + k.bin * ((b.hi - b.lo) / 40e0) END AS bin_high,
+       coalesce(c.n, 0) AS count
+FROM bounds b CROSS JOIN (SELECT unnest(range(1, 41)) AS bin) k
+LEFT JOIN counts c ON c.signal = b.signal AND c.grp = b.grp AND c.bin = k.bin"""
+
+WEIGHT_SET_STATUS_SQL = """
+SELECT set_name, w_aero + w_mech + w_anomaly AS weight_sum,
+       CASE WHEN w_aero < 0 OR w_mech < 0 OR w_anomaly < 0 THEN 'rejected'
+            WHEN abs(w_aero + w_mech + w_anomaly - 1e0) > 1e-6 THEN 'warn' ELSE 'ok' END AS status
+FROM weight_sets"""

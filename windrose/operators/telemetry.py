@@ -162,3 +162,96 @@ def validate_telemetry(hourly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count(F.lit(1)).alias("hourly_rows"),
         F.count_if(F.col("rotor_rpm") < 0).alias("negative_rpm_rows"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same stages as plain SQL over the raw ``scada_readings`` table, used by
+# the tests to check the DataFrame jobs.
+
+LATEST_READINGS_CTE = """
+clean AS (
+  SELECT timestamp, turbine_id,
+         CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END AS wind_speed,
+         CASE WHEN isnan(power_kw) THEN NULL ELSE power_kw END AS power_kw,
+         CASE WHEN isnan(rotor_rpm) THEN NULL ELSE rotor_rpm END AS rotor_rpm,
+         CASE WHEN isnan(nacelle_temp_c) THEN NULL ELSE nacelle_temp_c END AS nacelle_temp_c,
+         CASE WHEN isnan(gear_oil_temp_c) THEN NULL ELSE gear_oil_temp_c END AS gear_oil_temp_c,
+         CASE WHEN isnan(availability) THEN NULL ELSE availability END AS availability,
+         coalesce(fault_type, 'none') AS fault_type,
+         received_at,
+         fault_type AS given_label
+  FROM scada_readings
+),
+latest AS (
+  SELECT * FROM clean
+  QUALIFY row_number() OVER (
+    PARTITION BY turbine_id, timestamp
+    ORDER BY received_at DESC, wind_speed DESC NULLS LAST, power_kw DESC NULLS LAST,
+             rotor_rpm DESC NULLS LAST, nacelle_temp_c DESC NULLS LAST,
+             gear_oil_temp_c DESC NULLS LAST, availability DESC NULLS LAST, fault_type DESC NULLS LAST) = 1
+)"""
+
+HOURLY_MEANS_CTE = LATEST_READINGS_CTE + """,
+hourly AS (
+  SELECT hour_ts AS timestamp, turbine_id, wind_speed, power_kw, rotor_rpm, nacelle_temp_c,
+         gear_oil_temp_c, availability, fault_type
+  FROM (
+    SELECT date_trunc('hour', timestamp) AS hour_ts, turbine_id,
+           avg(wind_speed) AS wind_speed, avg(power_kw) AS power_kw, avg(rotor_rpm) AS rotor_rpm,
+           avg(nacelle_temp_c) AS nacelle_temp_c, avg(gear_oil_temp_c) AS gear_oil_temp_c,
+           avg(availability) AS availability, arg_min(fault_type, timestamp) AS fault_type
+    FROM latest
+    GROUP BY date_trunc('hour', timestamp), turbine_id
+  )
+)"""
+
+FILLED_HOURS_CTE = HOURLY_MEANS_CTE + """,
+spans AS (
+  SELECT turbine_id, unnest(generate_series(min(timestamp), max(timestamp), INTERVAL 1 HOUR)) AS ts
+  FROM hourly GROUP BY turbine_id
+),
+filled AS (
+  SELECT s.ts AS timestamp, s.turbine_id, h.wind_speed, h.power_kw, h.rotor_rpm, h.nacelle_temp_c,
+         h.gear_oil_temp_c, h.availability, h.fault_type
+  FROM spans s LEFT JOIN hourly h ON h.turbine_id = s.turbine_id AND h.timestamp = s.ts
+)"""
+
+HOURLY_EXPECTED_CTE = FILLED_HOURS_CTE + """,
+curve AS (
+  SELECT *, CASE WHEN wind_speed IS NULL THEN NULL
+                 WHEN wind_speed < 3e0 OR wind_speed >= 25e0 THEN 0e0
+                 WHEN wind_speed >= 12e0 THEN 3000e0
+                 ELSE 3000e0 * power((wind_speed - 3e0) / 9e0, 3) END AS expected_power_kw
+  FROM filled
+),
+gapped AS (
+  SELECT *, expected_power_kw / 3000e0 AS expected_capacity_factor,
+         CASE WHEN expected_power_kw IS NULL OR power_kw IS NULL THEN NULL
+              ELSE greatest(expected_power_kw - power_kw, 0e0) END AS power_gap_kw
+  FROM curve
+),
+expected AS (
+  SELECT *, CASE WHEN expected_power_kw > 0 THEN power_gap_kw / expected_power_kw ELSE 0e0 END AS power_gap_pct
+  FROM gapped
+)"""
+
+HOURLY_COLUMNS_SQL = (
+    "timestamp, turbine_id, wind_speed, power_kw, rotor_rpm, nacelle_temp_c, gear_oil_temp_c, availability, fault_type"
+)
+
+LATEST_READINGS_SQL = "WITH " + LATEST_READINGS_CTE + """
+SELECT timestamp, turbine_id, wind_speed, power_kw, rotor_rpm, nacelle_temp_c, gear_oil_temp_c, availability,
+       fault_type, received_at
+FROM latest"""
+
+HOURLY_MEANS_SQL = "WITH " + HOURLY_MEANS_CTE + f"\nSELECT {HOURLY_COLUMNS_SQL} FROM hourly"
+
+FILLED_HOURS_SQL = "WITH " + FILLED_HOURS_CTE + f"\nSELECT {HOURLY_COLUMNS_SQL} FROM filled"
+
+HOURLY_EXPECTED_POWER_SQL = "WITH " + HOURLY_EXPECTED_CTE + f"""
+SELECT {HOURLY_COLUMNS_SQL}, expected_power_kw, expected_capacity_factor, power_gap_kw, power_gap_pct
+FROM expected"""
+
+NEGATIVE_RPM_COUNTS_SQL = "WITH " + HOURLY_EXPECTED_CTE + """
+SELECT turbine_id, count(*) AS hourly_rows, count(*) FILTER (WHERE rotor_rpm < 0) AS negative_rpm_rows
+FROM expected GROUP BY turbine_id"""

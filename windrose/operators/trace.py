@@ -74,3 +74,17 @@ def trace_summary(trace: DataFrame, call_width: int = 100, result_width: int = 1
     out = steps.select("run_id", "seq", step.alias("kind"), "tool", detail.alias("detail"))
     keep = F.col("kind").isin("tool_call", "tool_result") | ((F.col("kind") == "ai_message") & (F.col("detail") != ""))
     return out.filter(keep)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TRACE_STATS_SQL = """
+WITH steps AS (SELECT * FROM agent_trace QUALIFY row_number() OVER (PARTITION BY run_id, seq ORDER BY logged_at) = 1)
+SELECT run_id, count(DISTINCT seq) AS steps,
+       count(*) FILTER (WHERE step = 'tool_call') AS call_steps,
+       count(*) FILTER (WHERE step = 'tool_call' AND tool = 'get_priority_ranking') AS ranking_calls,
+       count(*) FILTER (WHERE step = 'tool_call' AND tool = 'get_turbine_details') AS detail_calls,
+       count(*) FILTER (WHERE step = 'tool_call' AND tool = 'submit_action_plan') AS submit_calls,
+       TRY_CAST(arg_min(list_filter(input, lambda kv: kv.key = 'top_n')[1].value, seq)
+                FILTER (WHERE step = 'tool_call' AND tool = 'get_priority_ranking') AS BIGINT) AS top_n
+FROM steps GROUP BY run_id"""

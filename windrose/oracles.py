@@ -1,7 +1,42 @@
-"""DuckDB SQL that states what some queries return, over the raw tables as views."""
+"""Reference SQL (DuckDB) per query name, over the input tables registered as views.
+
+Each statement lives beside the operator it checks; this module only names them.
+Queries whose results depend on the isolation forest have no SQL here.
+"""
 
 from __future__ import annotations
 
+from windrose.operators import faults, features, impact, priority, records, reports, telemetry, trace
+
 
 def oracle_sql() -> dict[str, str]:
-    return {}
+    return {
+        "ingest_telemetry": telemetry.LATEST_READINGS_SQL,
+        "resample_hourly": telemetry.HOURLY_MEANS_SQL,
+        "fill_hour_gaps": telemetry.FILLED_HOURS_SQL,
+        "hourly_expected_power": telemetry.HOURLY_EXPECTED_POWER_SQL,
+        "validate_telemetry": telemetry.NEGATIVE_RPM_COUNTS_SQL,
+        "build_features": features.ROLLING_FEATURES_SQL,
+        "model_ready_rows": features.MODEL_READY_COUNTS_SQL,
+        "hourly_energy_loss": impact.HOURLY_ENERGY_LOSS_SQL,
+        "estimate_impact": impact.LOSS_SUMMARY_SQL,
+        "loss_ranking": impact.LOSS_RANKING_SQL,
+        "turbine_criticality": priority.TURBINE_CRITICALITY_SQL,
+        "fault_labels": reports.FAULT_LABELS_SQL,
+        "distinct_turbines": reports.DISTINCT_TURBINES_SQL,
+        "cohort_rows": reports.COHORT_ROWS_SQL,
+        "production_summary": reports.PRODUCTION_SUMMARY_SQL,
+        "availability_by_turbine": reports.AVAILABILITY_BY_TURBINE_SQL,
+        "daily_availability": reports.DAILY_AVAILABILITY_SQL,
+        "gap_by_turbine": reports.GAP_BY_TURBINE_SQL,
+        "correlation_matrix": reports.CORRELATION_MATRIX_SQL,
+        "signal_histogram": reports.SIGNAL_HISTOGRAM_SQL,
+        "validate_weight_sets": reports.WEIGHT_SET_STATUS_SQL,
+        "validate_fault_plans": faults.FAULT_PLAN_STATUS_SQL,
+        "clean_plan_text": records.PLAIN_PLAN_TEXT_SQL,
+        "split_plan_steps": records.PLAN_STEPS_SQL,
+        "union_plans": records.PLANS_COMPARISON_SQL,
+        "urgency_counts": records.URGENCY_COUNTS_SQL,
+        "export_plan_records": records.PLAN_EXPORT_SQL,
+        "trace_stats": trace.TRACE_STATS_SQL,
+    }

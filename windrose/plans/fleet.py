@@ -132,4 +132,7 @@ class FleetPipeline:
         )
         out = out.join(self.loss.select(*keys, "loss_mwh_total"), keys, "left")
         out = out.join(self.labels.select(*keys, "fault_type"), keys, "left")
-        return out.withColumn("fault_type", F.coalesce(F.col("fault_type"), F.lit("none")))
+        return out.select(
+            *self.by, "turbine_id", "priority_rank", "priority_score", "risk_score_mean", "loss_mwh_total",
+            "criticality", F.coalesce(F.col("fault_type"), F.lit("none")).alias("fault_type"),
+        )
