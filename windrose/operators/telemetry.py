@@ -168,7 +168,9 @@ def validate_telemetry(hourly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 # The same stages as plain SQL over the raw ``scada_readings`` table, used by
 # the tests to check the DataFrame jobs.
 
-LATEST_READINGS_CTE = """
+def latest_readings_cte(where: str = "") -> str:
+    """Clean readings and the latest delivery per key, optionally over filtered deliveries."""
+    return f"""
 clean AS (
   SELECT timestamp, turbine_id,
          CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END AS wind_speed,
@@ -180,7 +182,7 @@ clean AS (
          coalesce(fault_type, 'none') AS fault_type,
          received_at,
          fault_type AS given_label
-  FROM scada_readings
+  FROM scada_readings {where}
 ),
 latest AS (
   SELECT * FROM clean
@@ -191,7 +193,10 @@ latest AS (
              gear_oil_temp_c DESC NULLS LAST, availability DESC NULLS LAST, fault_type DESC NULLS LAST) = 1
 )"""
 
-HOURLY_MEANS_CTE = LATEST_READINGS_CTE + """,
+
+LATEST_READINGS_CTE = latest_readings_cte()
+
+HOURLY_MEANS_BODY = """,
 hourly AS (
   SELECT hour_ts AS timestamp, turbine_id, wind_speed, power_kw, rotor_rpm, nacelle_temp_c,
          gear_oil_temp_c, availability, fault_type
@@ -204,6 +209,7 @@ hourly AS (
     GROUP BY date_trunc('hour', timestamp), turbine_id
   )
 )"""
+HOURLY_MEANS_CTE = LATEST_READINGS_CTE + HOURLY_MEANS_BODY
 
 FILLED_HOURS_CTE = HOURLY_MEANS_CTE + """,
 spans AS (

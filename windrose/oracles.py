@@ -7,6 +7,7 @@ Queries whose results depend on the isolation forest have no SQL here.
 from __future__ import annotations
 
 from windrose.operators import faults, features, impact, priority, records, reports, telemetry, trace
+from windrose.streaming import hourly as stream
 
 
 def oracle_sql() -> dict[str, str]:
@@ -39,4 +40,7 @@ def oracle_sql() -> dict[str, str]:
         "urgency_counts": records.URGENCY_COUNTS_SQL,
         "export_plan_records": records.PLAN_EXPORT_SQL,
         "trace_stats": trace.TRACE_STATS_SQL,
+        "refresh_hourly_means": telemetry.HOURLY_MEANS_SQL,
+        "stream_hourly_telemetry": stream.STREAM_HOURLY_SQL,
+        "stream_daily_loss": stream.STREAM_DAILY_LOSS_SQL,
     }
