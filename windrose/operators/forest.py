@@ -2,8 +2,7 @@
 
 MLlib has no isolation forest, so it is built from DataFrame operations:
 
-1. **Sample.** Each complete row gets a hash ``h`` of (seed, group, turbine,
-   time). Tree ``t`` takes the ``psi = min(256, n)`` rows with the smallest
+1. **Sample.** Each complete row gets a hash ``h`` of (seed, turbine, time). Tree ``t`` takes the ``psi = min(256, n)`` rows with the smallest
    ``(h * a_t + b_t) mod p`` (p = 2^31 - 1), a hash-defined random
    permutation, so the sample does not depend on partitioning or row order.
    Rows far above the expected cut are dropped before the shuffle, so the
@@ -99,9 +98,10 @@ class ForestModel:
         return cls(nodes, groups, tuple(meta["by"]), ForestParams(**meta["params"]), tuple(meta["features"]))
 
 
-def _row_hash(by: Sequence[str], seed: int) -> Column:
-    parts = [F.lit(str(seed)), *[F.col(c).cast("string") for c in by], F.col("turbine_id"),
-             F.col("timestamp").cast("string")]
+def _row_hash(seed: int) -> Column:
+    """Hash of (seed, turbine, time). Group keys are left out on purpose, so a
+    fleet fitted inside a multi-group job draws the same sample as alone."""
+    parts = [F.lit(str(seed)), F.col("turbine_id"), F.col("timestamp").cast("string")]
     digits = F.substring(F.md5(F.concat_ws("|", *parts)), 1, 8)
     return F.pmod(F.conv(digits, 16, 10).cast("long"), F.lit(PRIME))
 
@@ -149,7 +149,7 @@ def _grow(train: DataFrame, by: Sequence[str], params: ForestParams) -> tuple[pd
     trees = F.explode(
         F.array(*[F.struct(F.lit(t).alias("tree_id"), F.lit(a).alias("_a"), F.lit(b).alias("_b")) for t, a, b in coeffs])
     )
-    hashed = train.withColumn("_h", _row_hash(by, params.seed)).withColumn("_ts_text", F.col("timestamp").cast("string"))
+    hashed = train.withColumn("_h", _row_hash(params.seed)).withColumn("_ts_text", F.col("timestamp").cast("string"))
     factor = 4.0
     while True:
         for r in counts:
