@@ -431,3 +431,14 @@ def fleet_health_run(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return run_fleet_job(spark, t.readings(), t.assets(), new_work_dir(spark, "fleet_health_run"))
 
+
+
+def risk_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and for the fleet: turbines, faulty turbines, mean risk, MWh lost, best rank."""
+    p = pipeline(spark, data_dir)
+    return reports.risk_by_site(p.ranking(), p.labels, Tables(spark, data_dir).assets())
+
+
+def loss_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy lost per turbine model, free-text model variants merged."""
+    return reports.loss_by_model(estimate_impact(spark, data_dir), Tables(spark, data_dir).assets())

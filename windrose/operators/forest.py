@@ -119,7 +119,9 @@ def _with_group_values(df: DataFrame, by: Sequence[str], rows: list[dict], cols:
     groups the table has exactly one collected row per group, so its size is
     known and it is broadcast."""
     if not by:
-        return df.withColumns({c: F.lit(rows[0][c]) for c in cols}) if rows else df
+        if not rows:
+            return df.withColumns({c: F.lit(None).cast("double") for c in cols})
+        return df.withColumns({c: F.lit(rows[0][c]) for c in cols})
     spark = df.sparkSession
     schema_types = {f.name: f.dataType for f in df.schema.fields}
     fields = [T.StructField(c, schema_types[c]) for c in by] + [
@@ -150,6 +152,14 @@ def _grow(train: DataFrame, by: Sequence[str], params: ForestParams) -> tuple[pd
         F.array(*[F.struct(F.lit(t).alias("tree_id"), F.lit(a).alias("_a"), F.lit(b).alias("_b")) for t, a, b in coeffs])
     )
     hashed = train.withColumn("_h", _row_hash(params.seed)).withColumn("_ts_text", F.col("timestamp").cast("string"))
+    key_fields = [f for f in train.schema.fields if f.name in by]
+    out_schema = T.StructType(key_fields + NODE_FIELDS)
+    seed, feats, keys = params.seed, list(FEATURE_COLUMNS), list(by)
+    grow_group = forest_kernel.grow_group
+
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        return grow_group(pdf, feats, keys, seed)
+
     factor = 4.0
     while True:
         for r in counts:
@@ -161,24 +171,17 @@ def _grow(train: DataFrame, by: Sequence[str], params: ForestParams) -> tuple[pd
             .filter(F.col("_key") < F.col("_cut"))
             .select(*by, "tree_id", "_key", F.col("psi").cast("long").alias("_psi"), "turbine_id", "_ts_text",
                     *FEATURE_COLUMNS)
-            .persist()
         )
-        per_tree = cand.groupBy(*by, "tree_id").agg(F.count(F.lit(1)).alias("n"), F.first("_psi").alias("psi")).collect()
-        short = len(per_tree) < len(counts) * params.n_trees or any(r["n"] < r["psi"] for r in per_tree)
+        nodes = cand.groupBy(*by, "tree_id").applyInPandas(grow, out_schema).toPandas()
+        # A tree whose cut left fewer than psi candidates reports node -1; such
+        # trees (or missing ones) are redrawn with a wider cut, so every tree
+        # is grown from exactly its psi smallest keys.
+        grown = nodes.groupby([*by, "tree_id"]).ngroups if len(nodes) else 0
+        short = (nodes["node_id"] < 0).any() or grown < len(counts) * params.n_trees
         if not short or factor * min(r["psi"] for r in counts) >= max(r["n_train"] for r in counts):
             break
-        cand.unpersist()
         factor *= 4.0
-    key_fields = [f for f in train.schema.fields if f.name in by]
-    out_schema = T.StructType(key_fields + NODE_FIELDS)
-    seed, feats, keys = params.seed, list(FEATURE_COLUMNS), list(by)
-    grow_group = forest_kernel.grow_group
-
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        return grow_group(pdf, feats, keys, seed)
-
-    nodes = cand.groupBy(*by, "tree_id").applyInPandas(grow, out_schema).toPandas()
-    cand.unpersist()
+    nodes = nodes[nodes["node_id"] > 0]
     nodes = nodes.sort_values([*by, "tree_id", "node_id"]).reset_index(drop=True)
     groups = pd.DataFrame([{**{c: r[c] for c in by}, "n_train": r["n_train"], "psi": r["psi"]} for r in counts])
     return nodes, groups
@@ -194,15 +197,24 @@ def raw_scores(df: DataFrame, model: ForestModel, out: str = "_iso_score") -> Da
     return df.withColumn(out, F.when(complete_rows(df), udf(arg)))
 
 
-def _thresholds(scored: DataFrame, model: ForestModel, col: str) -> pd.DataFrame:
-    q = 1.0 - model.params.contamination
-    big = int(model.groups["n_train"].max()) > model.params.exact_threshold_rows
-    agg = (F.percentile_approx(col, q, model.params.approx_accuracy) if big else F.percentile(col, q)).alias("threshold")
-    rows = scored.filter(F.col(col).isNotNull()).groupBy(*model.by).agg(agg).toPandas()
+def _score_stats(scored: DataFrame, model: ForestModel, col: str, with_threshold: bool) -> list[dict]:
+    """One aggregate per group: min and max score and, if asked, the flag threshold."""
+    s = F.col(col)
+    aggs = [F.min(s).alias("_lo"), F.max(s).alias("_hi")]
+    if with_threshold:
+        q = 1.0 - model.params.contamination
+        big = int(model.groups["n_train"].max()) > model.params.exact_threshold_rows
+        aggs.append((F.percentile_approx(s, q, model.params.approx_accuracy) if big else F.percentile(s, q)).alias("threshold"))
+    return [r.asDict() for r in scored.filter(s.isNotNull()).groupBy(*model.by).agg(*aggs).collect()]
+
+
+def _set_thresholds(model: ForestModel, stats: list[dict]) -> None:
+    th = pd.DataFrame([{**{c: r[c] for c in model.by}, "threshold": r["threshold"]} for r in stats])
     groups = model.groups.drop(columns=["threshold"], errors="ignore")
-    return groups.merge(rows, on=list(model.by), how="left") if model.by else groups.assign(
-        threshold=rows["threshold"].iloc[0] if len(rows) else None
-    )
+    if model.by:
+        model.groups = groups.merge(th, on=list(model.by), how="left")
+    else:
+        model.groups = groups.assign(threshold=th["threshold"].iloc[0] if len(th) else None)
 
 
 def fit_forest(features: DataFrame, by: Sequence[str] = (), params: ForestParams = ForestParams()) -> ForestModel:
@@ -214,14 +226,13 @@ def fit_forest(features: DataFrame, by: Sequence[str] = (), params: ForestParams
     train = _training_rows(features, by)
     nodes, groups = _grow(train, by, params)
     model = ForestModel(nodes, groups, by, params)
-    model.groups = _thresholds(raw_scores(train, model), model, "_iso_score")
+    _set_thresholds(model, _score_stats(raw_scores(train, model), model, "_iso_score", True))
     return model
 
 
-def _finish(scored: DataFrame, model: ForestModel, window: int, with_persistence: bool) -> DataFrame:
+def _finish(scored: DataFrame, model: ForestModel, bounds: list[dict], window: int, with_persistence: bool) -> DataFrame:
     by = model.by
     s = F.col("_iso_score")
-    bounds = [r.asDict() for r in scored.groupBy(*by).agg(F.min(s).alias("_lo"), F.max(s).alias("_hi")).collect()]
     scored = _with_group_values(scored, by, bounds, ["_lo", "_hi"])
     scored = _with_group_values(scored, by, model.thresholds(), ["threshold"]).withColumnRenamed("threshold", "_cut")
     lo, hi = F.col("_lo"), F.col("_hi")
@@ -252,7 +263,8 @@ def score_rows(
     above the threshold fixed at fit time.
     """
     scored = raw_scores(features, model).persist()
-    return _finish(scored, model, window, with_persistence)
+    bounds = _score_stats(scored, model, "_iso_score", False)
+    return _finish(scored, model, bounds, window, with_persistence)
 
 
 def detect_anomalies(
@@ -264,14 +276,15 @@ def detect_anomalies(
     """Fit the fleet forest on all complete rows and score every feature row.
 
     Rows are scored once: the scored complete rows are the training rows, so
-    the flag threshold is read from the same scores.
+    one aggregate gives both the flag threshold and the scaling bounds.
     """
     by = tuple(by)
     nodes, groups = _grow(_training_rows(features, by), by, params)
     model = ForestModel(nodes, groups, by, params)
     scored = raw_scores(features, model).persist()
-    model.groups = _thresholds(scored, model, "_iso_score")
-    return _finish(scored, model, window, True), model
+    stats = _score_stats(scored, model, "_iso_score", True)
+    _set_thresholds(model, stats)
+    return _finish(scored, model, stats, window, True), model
 
 
 def forest_module() -> object:

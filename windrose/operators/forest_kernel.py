@@ -83,6 +83,14 @@ def grow_group(pdf: pd.DataFrame, feature_cols: list[str], key_cols: list[str],
     """
     psi = int(pdf["_psi"].iloc[0])
     tree_id = int(pdf["tree_id"].iloc[0])
+    if len(pdf) < psi:
+        # Too few candidates under the cut: report it so the caller redraws.
+        short = pd.DataFrame([(-1, 0, -1, float("nan"), len(pdf))],
+                             columns=["node_id", "depth", "feature", "split", "n_samples"])
+        for c in key_cols:
+            short[c] = pdf[c].iloc[0]
+        short["tree_id"] = tree_id
+        return short[[*key_cols, "tree_id", "node_id", "depth", "feature", "split", "n_samples"]]
     pdf = pdf.sort_values(["_key", "turbine_id", "_ts_text"], kind="mergesort").head(psi)
     x = pdf[feature_cols].to_numpy(dtype="float64")
     rows = grow_tree(x, seed, tree_id, max_depth_for(psi))

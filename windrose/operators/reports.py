@@ -568,3 +568,61 @@ SELECT set_name, w_aero + w_mech + w_anomaly AS weight_sum,
        CASE WHEN w_aero < 0 OR w_mech < 0 OR w_anomaly < 0 THEN 'rejected'
             WHEN abs(w_aero + w_mech + w_anomaly - 1e0) > 1e-6 THEN 'warn' ELSE 'ok' END AS status
 FROM weight_sets"""
+
+
+# ---------------------------------------------------------------- asset-register reports
+
+
+def normalized_model(c: F.Column) -> F.Column:
+    """Turbine model text with case and surrounding spaces removed: ' hx30-122 ' -> 'HX30-122'."""
+    return F.upper(F.trim(c))
+
+
+def risk_by_site(priority: DataFrame, labels: DataFrame, assets: DataFrame) -> DataFrame:
+    """Per site (from the register, else the id prefix) and for the fleet: turbines, faulty
+    turbines, mean turbine risk, MWh lost and the best (lowest) priority rank."""
+    reg = assets.select("turbine_id", F.col("site_id").alias("_site"))
+    df = priority.join(reg, "turbine_id", "left").join(
+        labels.select("turbine_id", "is_faulty"), "turbine_id", "left"
+    )
+    df = df.withColumn("site_id", F.coalesce(F.col("_site"), F.substring_index(F.col("turbine_id"), "-", 1)))
+    out = df.rollup("site_id").agg(
+        F.count(F.lit(1)).alias("turbines"),
+        F.count_if(F.coalesce(F.col("is_faulty"), F.lit(False))).alias("faulty_turbines"),
+        F.avg("risk_score_mean").alias("risk_mean"),
+        F.sum("loss_mwh_total").alias("loss_mwh_total"),
+        F.min("priority_rank").alias("best_rank"),
+        F.grouping("site_id").alias("_g"),
+    )
+    return out.select((F.col("_g") == 1).alias("is_total"), "site_id", "turbines", "faulty_turbines", "risk_mean",
+                      "loss_mwh_total", "best_rank")
+
+
+def loss_by_model(loss: DataFrame, assets: DataFrame) -> DataFrame:
+    """Energy lost per turbine model, free-text variants merged; unregistered turbines as 'UNREGISTERED'."""
+    reg = assets.select("turbine_id", normalized_model(F.col("model")).alias("model"))
+    df = loss.join(reg, "turbine_id", "left").withColumn("model", F.coalesce(F.col("model"), F.lit("UNREGISTERED")))
+    return df.groupBy("model").agg(
+        F.count(F.lit(1)).alias("turbines"),
+        F.sum("loss_mwh_total").alias("loss_mwh_total"),
+        F.sum("loss_eur_total").alias("loss_eur_total"),
+        F.avg("loss_mwh_total").alias("loss_mwh_per_turbine"),
+    )
+
+
+LOSS_BY_MODEL_SQL = "WITH " + HOURLY_EXPECTED_CTE + """,
+losses AS (
+  SELECT *, CASE WHEN power_gap_kw IS NULL OR availability IS NULL THEN NULL
+                 ELSE greatest(power_gap_kw * availability, 0e0) END AS loss_kwh
+  FROM expected
+),
+per AS (
+  SELECT turbine_id, coalesce(sum(loss_kwh), 0e0) / 1000e0 AS loss_mwh_total,
+         coalesce(sum(loss_kwh), 0e0) / 1000e0 * 50e0 AS loss_eur_total
+  FROM losses GROUP BY turbine_id
+)
+SELECT coalesce(upper(trim(a.model)), 'UNREGISTERED') AS model, count(*) AS turbines,
+       sum(p.loss_mwh_total) AS loss_mwh_total, sum(p.loss_eur_total) AS loss_eur_total,
+       avg(p.loss_mwh_total) AS loss_mwh_per_turbine
+FROM per p LEFT JOIN turbine_assets a USING (turbine_id)
+GROUP BY coalesce(upper(trim(a.model)), 'UNREGISTERED')"""

@@ -40,6 +40,7 @@ def oracle_sql() -> dict[str, str]:
         "urgency_counts": records.URGENCY_COUNTS_SQL,
         "export_plan_records": records.PLAN_EXPORT_SQL,
         "trace_stats": trace.TRACE_STATS_SQL,
+        "loss_by_model": reports.LOSS_BY_MODEL_SQL,
         "refresh_hourly_means": telemetry.HOURLY_MEANS_SQL,
         "stream_hourly_telemetry": stream.STREAM_HOURLY_SQL,
         "stream_daily_loss": stream.STREAM_DAILY_LOSS_SQL,
