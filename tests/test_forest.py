@@ -14,7 +14,7 @@ from windrose.session import new_work_dir
 
 @pytest.fixture(scope="module")
 def feats(spark):
-    p = jobs.pipeline(spark, data_dir("sf0.01"))
+    p = jobs.stages(spark, data_dir("sf0.01"))
     return p.features
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from windrose import jobs
 from windrose.operators import faults, reports, telemetry, trace
-from windrose.plans.fleet import FleetPipeline
+from windrose.plans.fleet import FleetJob
 from windrose.schema import TRACE_SCHEMA
 from windrose.sources.tables import Tables
 
@@ -30,7 +30,7 @@ def test_fleet_run_laws(spark):
 
 
 def test_plans_and_trace_shape(spark):
-    p = jobs.pipeline(spark, data_dir("sf0.01"))
+    p = jobs.stages(spark, data_dir("sf0.01"))
     plans = p.plans.collect()
     steps = p.trace.orderBy("seq").collect()
     assert len(steps) == 3 + 5 * len(plans)
@@ -56,7 +56,7 @@ def test_backtest_scenario_equals_its_own_run(spark):
     rows = {r["scenario"]: r for r in jobs.fault_backtest(spark, path).collect()}
     scenario = sorted(rows)[0]
     clean = telemetry.ingest_telemetry(t.readings())
-    alone = FleetPipeline(spark, faults.inject_faults(clean, t.fault_plans(), scenario).withColumn(
+    alone = FleetJob(spark, faults.inject_faults(clean, t.fault_plans(), scenario).withColumn(
         "received_at", F.col("timestamp")), t.assets())
     risk_mean = alone.risk.agg(F.avg("risk_score")).first()[0]
     prio_mean = alone.priority.agg(F.avg("priority_score")).first()[0]
@@ -93,7 +93,7 @@ def test_trace_summary_lines(spark):
 
 
 def test_histogram_counts_cover_values(spark):
-    p = jobs.pipeline(spark, data_dir("sf0.01"))
+    p = jobs.stages(spark, data_dir("sf0.01"))
     hist = reports.signal_histogram(p.hourly, p.labels)
     sums = {(r["signal"], r["grp"]): r["n"] for r in hist.groupBy("signal", "grp").agg(F.sum("count").alias("n")).collect()}
     assert sums[("wind_speed", "all")] == p.hourly.filter(F.col("wind_speed").isNotNull()).count()

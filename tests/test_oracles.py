@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every job with a DuckDB statement of its result returns the same rows as DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ CASES = sorted((k, v) for k, v in oracle_sql().items() if hasattr(jobs, k))
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, folder, name, sql):
+def test_job_matches_its_sql(spark, folder, name, sql):
     path = data_dir(folder)
     got = getattr(jobs, name)(spark, path)
     assert_same_rows(got, duckdb_result(sql, path))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.operators import actions, faults, features, forest, impact, priority, records, reports, telemetry, trace
-from windrose.plans.fleet import FleetPipeline
+from windrose.plans.fleet import FleetJob
 from windrose.schema import PLAN_RECORDS_SCHEMA
 from windrose.session import new_work_dir
 from windrose.sources import sinks
@@ -23,9 +23,9 @@ from windrose.sources.tables import Tables
 HOURLY_OUT = [*telemetry.HOURLY_COLUMNS, *telemetry.EXPECTED_COLUMNS]
 
 
-def pipeline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> FleetPipeline:
+def stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> FleetJob:
     t = Tables(spark, data_dir)
-    return FleetPipeline(spark, t.readings(), t.assets(), out_dir=out_dir)
+    return FleetJob(spark, t.readings(), t.assets(), out_dir=out_dir)
 
 
 # ---------------------------------------------------------------- telemetry
@@ -71,7 +71,7 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_ready_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per turbine: hourly, feature, complete and incomplete row counts."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     return reports.model_ready_rows(p.hourly, p.features, features.complete_rows(p.features))
 
 
@@ -80,14 +80,14 @@ def model_ready_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet isolation forest: scaled score, flag and 24-row persistence per feature row."""
-    return pipeline(spark, data_dir).scored.select(
+    return stages(spark, data_dir).scored.select(
         "turbine_id", "timestamp", "anomaly_score", "anomaly_flag", "anomaly_persistence_24h"
     )
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted forest as a node table, with the training size and flag cut on every row."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     model = forest.fit_forest(p.features)
     nodes = spark.createDataFrame(model.nodes)
     g = model.groups.iloc[0]
@@ -98,7 +98,7 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_flag_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 95th-percentile cut of training scores (for fleets too large for the exact one)."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     train = p.features.filter(features.complete_rows(p.features))
     scored = forest.raw_scores(train, p.model)
     q = 1.0 - p.forest_params.contamination
@@ -110,7 +110,7 @@ def approx_flag_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on feature rows before a split time, store the model, load it and score the later rows."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     feats = p.features
     bounds = feats.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
     split = bounds["lo"] + (bounds["hi"] - bounds["lo"]) * 0.7
@@ -130,7 +130,7 @@ def score_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assess_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hybrid aerodynamic, mechanical and anomaly risk per hourly row."""
-    return pipeline(spark, data_dir).risk.select(
+    return stages(spark, data_dir).risk.select(
         "turbine_id", "timestamp", "anomaly_score", "anomaly_persistence_24h", "aero_risk", "mech_risk",
         "anomaly_risk", "risk_score", "risk_level",
     )
@@ -138,7 +138,7 @@ def assess_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per turbine mean and max risk with the latest known risk values."""
-    return pipeline(spark, data_dir).risk_summary
+    return stages(spark, data_dir).risk_summary
 
 
 def estimate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def turbine_criticality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prioritize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintenance ranking."""
-    return pipeline(spark, data_dir).priority
+    return stages(spark, data_dir).priority
 
 
 def priority_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,12 +186,12 @@ def ranking_json(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def turbine_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest risk snapshot per turbine, rounded, with a JSON copy."""
-    return actions.turbine_details(pipeline(spark, data_dir).risk)
+    return actions.turbine_details(stages(spark, data_dir).risk)
 
 
 def top_with_details(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Top-n ranked turbines with their latest snapshot."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     return actions.top_with_details(p.priority, actions.turbine_details(p.risk), n).select(
         "priority_rank", "turbine_id", "priority_score", "risk_score", "risk_level", "aero_risk", "mech_risk",
         "anomaly_risk", "power_gap_pct", "gear_oil_temp_c", "anomaly_score", "anomaly_flag",
@@ -201,7 +201,7 @@ def top_with_details(spark: SparkSession, data_dir: str, n: int = 3) -> DataFram
 def diagnose_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based urgency and fault class for every hourly risk row."""
     r = actions.rounded_snapshot(
-        pipeline(spark, data_dir).risk.select(
+        stages(spark, data_dir).risk.select(
             "turbine_id", "timestamp", "aero_risk", "mech_risk", "anomaly_risk", "risk_score", "power_gap_pct"
         )
     )
@@ -210,12 +210,12 @@ def diagnose_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plans for the top three ranked turbines."""
-    return pipeline(spark, data_dir).plans
+    return stages(spark, data_dir).plans
 
 
 def decision_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit table of the rule-based planning run."""
-    return pipeline(spark, data_dir).trace
+    return stages(spark, data_dir).trace
 
 
 # ---------------------------------------------------------------- reports
@@ -223,7 +223,7 @@ def decision_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fault_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ground-truth label per turbine with display label and faulty flag."""
-    return pipeline(spark, data_dir).labels
+    return stages(spark, data_dir).labels
 
 
 def distinct_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,13 +233,13 @@ def distinct_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly power against wind for the faulty and healthy cohorts."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     return reports.cohort_rows(p.hourly, distinct_turbines(spark, data_dir))
 
 
 def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline fleet figures."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     return reports.fleet_kpis(p.risk, p.labels)
 
 
@@ -260,13 +260,13 @@ def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forty-bin histograms of hourly signals, overall and per fault type."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     return reports.signal_histogram(p.hourly, p.labels)
 
 
 def gap_by_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean relative power gap per turbine with its fault label."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     return reports.gap_by_turbine(p.hourly, p.labels)
 
 
@@ -277,55 +277,55 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of hours flagged, per turbine and for the fleet."""
-    return reports.flag_rate(pipeline(spark, data_dir).scored)
+    return reports.flag_rate(stages(spark, data_dir).scored)
 
 
 def flagged_hours(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first n flagged hours in series order."""
-    return reports.flagged_hours(pipeline(spark, data_dir).scored, n)
+    return reports.flagged_hours(stages(spark, data_dir).scored, n)
 
 
 def detection_by_fault(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean anomaly score and flag rate per fault type."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     return reports.detection_by_fault(p.scored, p.labels)
 
 
 def turbine_series(spark: SparkSession, data_dir: str, turbine_id: str = "S000-T0001") -> DataFrame:
     """One turbine's hourly series with its anomaly score."""
-    return reports.turbine_series(pipeline(spark, data_dir).scored, turbine_id)
+    return reports.turbine_series(stages(spark, data_dir).scored, turbine_id)
 
 
 def representative_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """First week of hourly rows of one turbine per fault type."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     return reports.representative_series(p.hourly, p.labels)
 
 
 def subscores_by_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean subscores and risk per turbine."""
-    return reports.subscores_by_turbine(pipeline(spark, data_dir).risk)
+    return reports.subscores_by_turbine(stages(spark, data_dir).risk)
 
 
 def subscores_by_fault(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean subscores and risk per fault type."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     return reports.subscores_by_fault(p.risk, p.labels)
 
 
 def subscore_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted subscore shares of each turbine's mean risk."""
-    return reports.subscore_contributions(reports.subscores_by_turbine(pipeline(spark, data_dir).risk))
+    return reports.subscore_contributions(reports.subscores_by_turbine(stages(spark, data_dir).risk))
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per risk level plus a total row."""
-    return reports.risk_distribution(pipeline(spark, data_dir).risk)
+    return reports.risk_distribution(stages(spark, data_dir).risk)
 
 
 def ranking_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking with the latest subscores and fault labels."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     return reports.ranking_with_labels(p.priority, p.risk, p.labels)
 
 
@@ -336,7 +336,7 @@ def validate_weight_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-ranking of turbines under each accepted weight set."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     return reports.weight_sensitivity(reports.subscores_by_turbine(p.risk), Tables(spark, data_dir).weight_sets())
 
 
@@ -408,7 +408,8 @@ def export_priority_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ranking as a CSV folder with a header and read it back."""
     ranked = prioritize(spark, data_dir)
     path = os.path.join(new_work_dir(spark, "ranking"), "priority_ranking")
-    sinks.write_csv(ranked, path)
+    # The folder is new to this run, so replacing it cannot touch anything else.
+    sinks.write_csv(ranked, path, replace=True)
     return sinks.read_csv(spark, path, ranked.schema)
 
 
@@ -435,7 +436,7 @@ def fleet_health_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and for the fleet: turbines, faulty turbines, mean risk, MWh lost, best rank."""
-    p = pipeline(spark, data_dir)
+    p = stages(spark, data_dir)
     return reports.risk_by_site(p.ranking(), p.labels, Tables(spark, data_dir).assets())
 
 

@@ -78,7 +78,7 @@ def complete_rows(features: DataFrame) -> Column:
     return cond
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 
 def _slope_sql(y: str) -> str:

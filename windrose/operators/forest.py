@@ -81,11 +81,11 @@ class ForestModel:
         return [{**{c: g[c] for c in self.by}, "threshold": g["threshold"]} for _, g in self.groups.iterrows()]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the node table, groups and settings as Parquet under ``path``."""
-        spark.createDataFrame(self.nodes).write.mode("overwrite").parquet(os.path.join(path, "nodes"))
-        spark.createDataFrame(self.groups).write.mode("overwrite").parquet(os.path.join(path, "groups"))
+        """Store the node table, groups and settings under ``path`` (which must not exist yet)."""
+        spark.createDataFrame(self.nodes).write.mode("errorifexists").parquet(os.path.join(path, "nodes"))
+        spark.createDataFrame(self.groups).write.mode("errorifexists").parquet(os.path.join(path, "groups"))
         meta = {"by": list(self.by), "params": asdict(self.params), "features": list(self.features)}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("errorifexists").json(
             os.path.join(path, "meta")
         )
 

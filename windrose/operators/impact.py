@@ -46,7 +46,7 @@ def loss_summary(
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 LOSS_CTE = HOURLY_EXPECTED_CTE + """,
 losses AS (

@@ -108,7 +108,7 @@ def top_priority(priority: DataFrame, n: int = 5) -> DataFrame:
     return priority.filter(F.col("priority_rank") <= n)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 TURBINE_CRITICALITY_SQL = """
 WITH ids AS (SELECT DISTINCT turbine_id FROM scada_readings),

@@ -110,7 +110,7 @@ EXPORT_COLUMNS = [
 ]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 DISTINCT_PLANS_CTE = """
 plans AS (SELECT * FROM plan_records QUALIFY row_number() OVER (PARTITION BY plan_id ORDER BY created_at) = 1)"""

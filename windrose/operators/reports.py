@@ -446,7 +446,7 @@ def representative_series(hourly: DataFrame, labels: DataFrame, rows: int = 168)
                       "gear_oil_temp_c", "power_gap_pct")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _TITLE_SQL = "array_to_string(list_transform(string_split(replace({c}, '_', ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
 

@@ -164,7 +164,7 @@ def validate_telemetry(hourly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # The same stages as plain SQL over the raw ``scada_readings`` table, used by
 # the tests to check the DataFrame jobs.
 

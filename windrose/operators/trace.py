@@ -76,7 +76,7 @@ def trace_summary(trace: DataFrame, call_width: int = 100, result_width: int = 1
     return out.filter(keep)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 TRACE_STATS_SQL = """
 WITH steps AS (SELECT * FROM agent_trace QUALIFY row_number() OVER (PARTITION BY run_id, seq ORDER BY logged_at) = 1)

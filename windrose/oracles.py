@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) per query name, over the input tables registered as views.
+"""DuckDB SQL stating the result of a job, per job name, over the input tables as views.
 
 Each statement lives beside the operator it checks; this module only names them.
 Queries whose results depend on the isolation forest have no SQL here.

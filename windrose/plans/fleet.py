@@ -27,7 +27,7 @@ from windrose.params import ForestParams, PlanParams, PriorityParams, RiskParams
 from windrose.session import stage
 
 
-class FleetPipeline:
+class FleetJob:
     """Lazily built stage tables of one fleet run (or one run per ``by`` group)."""
 
     def __init__(

@@ -30,8 +30,8 @@ def _with_date(df: DataFrame) -> DataFrame:
 
 
 def write_hourly_table(hourly: DataFrame, table_dir: str) -> None:
-    """Write a whole hourly table (replacing any previous one), partitioned by date."""
-    _with_date(hourly.select(*HOURLY_COLUMNS)).write.mode("overwrite").partitionBy("date").parquet(table_dir)
+    """Create a new hourly table, partitioned by date; fails if ``table_dir`` exists."""
+    _with_date(hourly.select(*HOURLY_COLUMNS)).write.mode("errorifexists").partitionBy("date").parquet(table_dir)
 
 
 def read_hourly_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def upsert_hours(spark: SparkSession, table_dir: str, recomputed: DataFrame, tou
 
     Rows of touched hours that ``recomputed`` does not hold are removed; every
     other row is kept. Only date partitions holding a touched hour are
-    rewritten.
+    rewritten, and only in a table this module created (``write_hourly_table``
+    or a first upsert).
     """
     touched = _with_date(touched).persist()
     dates = [r["date"] for r in touched.select("date").distinct().collect()]
@@ -66,7 +67,7 @@ def upsert_hours(spark: SparkSession, table_dir: str, recomputed: DataFrame, tou
         kept = current.filter(F.col("date").isin(dates)).join(touched, [*KEY, "date"], "left_anti")
         fresh = fresh.unionByName(kept.select(*HOURLY_COLUMNS, "date"))
     staged = os.path.join(work_dir, f"staged-{uuid.uuid4().hex[:12]}")
-    fresh.write.mode("overwrite").partitionBy("date").parquet(staged)
+    fresh.write.mode("errorifexists").partitionBy("date").parquet(staged)
     (
         spark.read.parquet(staged)
         .write.mode("overwrite")

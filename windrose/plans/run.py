@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.operators import records
-from windrose.plans.fleet import FleetPipeline
+from windrose.plans.fleet import FleetJob
 from windrose.sources import sinks
 
 
@@ -22,9 +22,9 @@ def run_fleet_job(
     JSON Lines (per scenario) and CSV, the decision trace and the forest.
     Returns one row per ranked turbine with its loss and fault label.
     """
-    p = FleetPipeline(spark, readings, assets, out_dir=out_dir)
-    p.risk_summary.write.mode("overwrite").parquet(os.path.join(out_dir, "risk_summary"))
-    p.loss.write.mode("overwrite").parquet(os.path.join(out_dir, "loss_summary"))
+    p = FleetJob(spark, readings, assets, out_dir=out_dir)
+    p.risk_summary.write.mode("errorifexists").parquet(os.path.join(out_dir, "risk_summary"))
+    p.loss.write.mode("errorifexists").parquet(os.path.join(out_dir, "loss_summary"))
     p.model.save(spark, os.path.join(out_dir, "forest"))
     sinks.write_csv(p.priority, os.path.join(out_dir, "priority_ranking_csv"))
     plans = p.plans.withColumns({"scenario": F.lit(scenario), "agent_mode": F.lit("rules")})
@@ -32,6 +32,6 @@ def run_fleet_job(
     sinks.write_json_lines(plans, os.path.join(out_dir, "plans_json"), partition_by="scenario")
     flat = plans.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in records.EXPORT_COLUMNS])
     sinks.write_csv(flat, os.path.join(out_dir, "plans_csv"))
-    p.trace.write.mode("overwrite").parquet(os.path.join(out_dir, "decision_trace"))
+    p.trace.write.mode("errorifexists").parquet(os.path.join(out_dir, "decision_trace"))
     plans.unpersist()
     return p.ranking()

@@ -34,5 +34,5 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back: the lineage is cut and the
     result survives the loss of any executor."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

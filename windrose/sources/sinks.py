@@ -1,6 +1,8 @@
 """Writers for exported tables: CSV folders with a header, JSON Lines per scenario.
 
-Spark writes folders of part files. CSV quotes are escaped by doubling, line
+Spark writes folders of part files. A write fails if the target exists,
+unless ``replace=True`` is passed, which replaces the folder: pass it only
+for folders the caller owns. CSV quotes are escaped by doubling, line
 breaks stay inside quoted fields and no value is trimmed, so a read-back with
 ``multiLine`` returns the text byte for byte. JSON keeps NULL fields as null.
 """
@@ -23,9 +25,13 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a CSV folder with a header, replacing any previous export."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
+
+
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> str:
+    """Write ``df`` as a CSV folder with a header; ``replace`` replaces a previous export there."""
+    df.write.mode(_mode(replace)).options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -35,9 +41,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**opts).option("multiLine", "true").schema(schema).csv(path)
 
 
-def write_json_lines(df: DataFrame, path: str, partition_by: str | None = None) -> str:
+def write_json_lines(df: DataFrame, path: str, partition_by: str | None = None, replace: bool = False) -> str:
     """Write JSON Lines (one object per line, NULL fields kept), optionally one folder per value."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8")
+    writer = df.write.mode(_mode(replace)).option("ignoreNullFields", "false").option("encoding", "UTF-8")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.json(path)

@@ -133,7 +133,7 @@ class HourlyStream:
         return writer.start()
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # The final tables after the whole readings table has streamed, with the
 # default lateness of 2 hours.
 
