@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from windrose.operators import actions, faults, features, forest, impact, priority, records, reports, telemetry, trace
 from windrose.plans.fleet import FleetJob
 from windrose.schema import PLAN_RECORDS_SCHEMA
-from windrose.session import new_work_dir
+from windrose.session import new_work_dir, stage
 from windrose.sources import sinks
 from windrose.sources.tables import Tables
 
@@ -32,8 +32,10 @@ def stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Fl
 
 
 def ingest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest valid delivery per (turbine, reading time), NaN as NULL, labels defaulted."""
-    return telemetry.ingest_telemetry(Tables(spark, data_dir).readings())
+    """Latest valid delivery per (turbine, reading time), NaN as NULL, labels defaulted;
+    written as the clean readings table."""
+    clean = telemetry.ingest_telemetry(Tables(spark, data_dir).readings())
+    return stage(clean, os.path.join(new_work_dir(spark, "clean_readings"), "clean_readings"))
 
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +81,14 @@ def model_ready_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fleet isolation forest: scaled score, flag and 24-row persistence per feature row."""
-    return stages(spark, data_dir).scored.select(
+    """Fleet isolation forest: scaled score, flag and 24-row persistence per feature row.
+
+    The fitted model and threshold and the scored table are written to a new run folder.
+    """
+    out = new_work_dir(spark, "anomalies")
+    p = stages(spark, data_dir, out_dir=out)
+    p.model.save(spark, os.path.join(out, "forest"))
+    return p.scored.select(
         "turbine_id", "timestamp", "anomaly_score", "anomaly_flag", "anomaly_persistence_24h"
     )
 
@@ -129,8 +137,14 @@ def score_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assess_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hybrid aerodynamic, mechanical and anomaly risk per hourly row."""
-    return stages(spark, data_dir).risk.select(
+    """Hybrid aerodynamic, mechanical and anomaly risk per hourly row.
+
+    The risk table and the per-turbine risk summary are written to a new run folder.
+    """
+    out = new_work_dir(spark, "risk")
+    p = stages(spark, data_dir, out_dir=out)
+    p.risk_summary.write.mode("errorifexists").parquet(os.path.join(out, "risk_summary"))
+    return p.risk.select(
         "turbine_id", "timestamp", "anomaly_score", "anomaly_persistence_24h", "aero_risk", "mech_risk",
         "anomaly_risk", "risk_score", "risk_level",
     )
@@ -141,14 +155,19 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages(spark, data_dir).risk_summary
 
 
-def estimate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Energy and money lost per turbine."""
+def loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-turbine loss summary, not written anywhere (input of other reports)."""
     return impact.loss_summary(telemetry.hourly_expected_power(Tables(spark, data_dir).readings()))
 
 
+def estimate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy and money lost per turbine, written as the loss summary table."""
+    return stage(loss_summary(spark, data_dir), os.path.join(new_work_dir(spark, "loss"), "loss_summary"))
+
+
 def loss_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turbines by energy lost, largest first, with their share of the fleet loss."""
-    return reports.loss_ranking(estimate_impact(spark, data_dir))
+    return reports.loss_ranking(loss_summary(spark, data_dir))
 
 
 def turbine_criticality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,28 +176,33 @@ def turbine_criticality(spark: SparkSession, data_dir: str) -> DataFrame:
     return priority.turbine_criticality(t.readings(), t.assets())
 
 
-def prioritize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The maintenance ranking."""
+def ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maintenance ranking, not written anywhere (input of other reports)."""
     return stages(spark, data_dir).priority
 
 
+def prioritize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maintenance ranking, written as the priority table."""
+    return stage(ranking(spark, data_dir), os.path.join(new_work_dir(spark, "priority"), "priority"))
+
+
 def priority_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking with a high / medium / low band."""
-    return priority.priority_band(prioritize(spark, data_dir)).select(
+    return priority.priority_band(ranking(spark, data_dir)).select(
         "turbine_id", "priority_rank", "priority_score", "priority_band"
     )
 
 
 def top_priority(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The top-n turbines for maintenance (the content of the fleet report)."""
-    return priority.top_priority(prioritize(spark, data_dir), n).select(
+    return priority.top_priority(ranking(spark, data_dir), n).select(
         "priority_rank", "turbine_id", "priority_score", "risk_score_mean", "loss_mwh_total", "criticality"
     )
 
 
 def ranking_json(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Top-n ranked turbines as JSON records."""
-    return actions.ranking_records(prioritize(spark, data_dir), n)
+    return actions.ranking_records(ranking(spark, data_dir), n)
 
 
 # ---------------------------------------------------------------- plans
@@ -209,8 +233,14 @@ def diagnose_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plans for the top three ranked turbines."""
-    return stages(spark, data_dir).plans
+    """Plans for the top three ranked turbines; the plans table and the decision trace are written."""
+    out = new_work_dir(spark, "plans")
+    p = stages(spark, data_dir)
+    plans = stage(p.plans, os.path.join(out, "plans"))
+    actions.decision_trace(plans, p.priority, p.risk, (), p.plan_params.top_n).write.mode("errorifexists").parquet(
+        os.path.join(out, "decision_trace")
+    )
+    return plans
 
 
 def decision_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +418,7 @@ def urgency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked turbines with whether a stored plan exists and its latest urgency."""
-    return records.plan_coverage(prioritize(spark, data_dir), Tables(spark, data_dir).plan_records())
+    return records.plan_coverage(ranking(spark, data_dir), Tables(spark, data_dir).plan_records())
 
 
 def trace_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,7 +436,7 @@ def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_priority_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ranking as a CSV folder with a header and read it back."""
-    ranked = prioritize(spark, data_dir)
+    ranked = ranking(spark, data_dir)
     path = os.path.join(new_work_dir(spark, "ranking"), "priority_ranking")
     # The folder is new to this run, so replacing it cannot touch anything else.
     sinks.write_csv(ranked, path, replace=True)
@@ -417,9 +447,10 @@ def export_plan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export stored plans as JSON Lines per scenario and as one CSV; returns the CSV read back."""
     plans = records.distinct_plans(Tables(spark, data_dir).plan_records())
     base = new_work_dir(spark, "plan_export")
-    sinks.write_json_lines(plans, os.path.join(base, "json"), partition_by="scenario")
+    # The folders are new to this run, so replacing them cannot touch anything else.
+    sinks.write_json_lines(plans, os.path.join(base, "json"), partition_by="scenario", replace=True)
     flat = plans.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in records.EXPORT_COLUMNS])
-    sinks.write_csv(flat, os.path.join(base, "csv"))
+    sinks.write_csv(flat, os.path.join(base, "csv"), replace=True)
     schema = PLAN_RECORDS_SCHEMA.__class__([PLAN_RECORDS_SCHEMA[c] for c in records.EXPORT_COLUMNS])
     back = sinks.read_csv(spark, os.path.join(base, "csv"), schema)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in records.EXPORT_COLUMNS])
@@ -442,4 +473,4 @@ def risk_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy lost per turbine model, free-text model variants merged."""
-    return reports.loss_by_model(estimate_impact(spark, data_dir), Tables(spark, data_dir).assets())
+    return reports.loss_by_model(loss_summary(spark, data_dir), Tables(spark, data_dir).assets())
