@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from windrose.operators import actions, faults, features, forest, impact, priority, records, reports, telemetry, trace
 from windrose.plans.fleet import FleetJob
 from windrose.schema import PLAN_RECORDS_SCHEMA
-from windrose.session import new_work_dir, stage
+from windrose.session import new_work_dir, publish, stage
 from windrose.sources import sinks
 from windrose.sources.tables import Tables
 
@@ -86,7 +86,8 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     The fitted model and threshold and the scored table are written to a new run folder.
     """
     out = new_work_dir(spark, "anomalies")
-    p = stages(spark, data_dir, out_dir=out)
+    p = stages(spark, data_dir)
+    publish(p.scored, os.path.join(out, "scored"))
     p.model.save(spark, os.path.join(out, "forest"))
     return p.scored.select(
         "turbine_id", "timestamp", "anomaly_score", "anomaly_flag", "anomaly_persistence_24h"
@@ -142,7 +143,8 @@ def assess_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     The risk table and the per-turbine risk summary are written to a new run folder.
     """
     out = new_work_dir(spark, "risk")
-    p = stages(spark, data_dir, out_dir=out)
+    p = stages(spark, data_dir)
+    publish(p.risk, os.path.join(out, "risk"))
     p.risk_summary.write.mode("errorifexists").parquet(os.path.join(out, "risk_summary"))
     return p.risk.select(
         "turbine_id", "timestamp", "anomaly_score", "anomaly_persistence_24h", "aero_risk", "mech_risk",
@@ -183,7 +185,7 @@ def ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prioritize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintenance ranking, written as the priority table."""
-    return stage(ranking(spark, data_dir), os.path.join(new_work_dir(spark, "priority"), "priority"))
+    return publish(ranking(spark, data_dir), os.path.join(new_work_dir(spark, "priority"), "priority"))
 
 
 def priority_band(spark: SparkSession, data_dir: str) -> DataFrame:

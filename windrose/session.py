@@ -36,3 +36,12 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     result survives the loss of any executor."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at a new ``path`` and return ``df`` itself.
+
+    Meant for persisted frames: the write and later reads share the cached rows.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df
