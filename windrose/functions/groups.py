@@ -1,10 +1,11 @@
 """Table-wide statistics attached back to rows, per optional group.
 
-A table-wide min/max (or any aggregate) is computed once and joined back.
-Without groups the aggregate is a single row, so broadcasting it is always
-safe; with groups it is a plain join that Spark sizes itself. An
-unpartitioned window is never used, because it would move every row into one
-task.
+A table-wide min/max (or any aggregate) is computed once, with partial
+aggregation on every partition. Without groups it is one struct-valued scalar
+subquery: Spark runs it once and uses its fields as values, so no join is
+planned. With groups it is an equi-join on the group keys that Spark sizes
+itself. An unpartitioned window is never used, because it would move every
+row into one task.
 """
 
 from __future__ import annotations
@@ -17,13 +18,11 @@ from pyspark.sql import functions as F
 
 def attach_aggregates(df: DataFrame, by: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
     """Add aggregate columns computed over ``df`` (per ``by`` group) to every row."""
-    stats = df.groupBy(*by).agg(*aggs)
     if not by:
-        # A global aggregate is exactly one row: broadcast it on a constant key.
-        one = "_one"
-        joined = df.withColumn(one, F.lit(1)).join(F.broadcast(stats.withColumn(one, F.lit(1))), one, "left")
-        return joined.drop(one)
-    return df.join(stats, list(by), "left")
+        stats = df.select(F.struct(*aggs).alias("_stats")).scalar()
+        names = df.select(*aggs).columns
+        return df.withColumns({n: stats.getField(n) for n in names})
+    return df.join(df.groupBy(*by).agg(*aggs), list(by), "left")
 
 
 def minmax_scale(x: Column, lo: Column, hi: Column) -> Column:
