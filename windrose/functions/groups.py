@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 def attach_aggregates(df: DataFrame, by: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
     """Add aggregate columns computed over ``df`` (per ``by`` group) to every row."""
     if not by:
-        stats = df.select(F.struct(*aggs).alias("_stats")).scalar()
+        # The subquery is placed once, in one column, and its fields are read
+        # from that column: each further reference would copy its whole plan.
         names = df.select(*aggs).columns
-        return df.withColumns({n: stats.getField(n) for n in names})
+        out = df.withColumn("_stats", df.select(F.struct(*aggs).alias("_stats")).scalar())
+        return out.withColumns({n: F.col("_stats").getField(n) for n in names}).drop("_stats")
     return df.join(df.groupBy(*by).agg(*aggs), list(by), "left")
 
 
