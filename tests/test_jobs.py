@@ -98,3 +98,20 @@ def test_histogram_counts_cover_values(spark):
     sums = {(r["signal"], r["grp"]): r["n"] for r in hist.groupBy("signal", "grp").agg(F.sum("count").alias("n")).collect()}
     assert sums[("wind_speed", "all")] == p.hourly.filter(F.col("wind_speed").isNotNull()).count()
     assert hist.groupBy("signal", "grp").count().filter(F.col("count") != 40).count() == 0
+
+
+def test_ingest_is_the_same_from_csv_and_json(spark):
+    """Readings delivered as CSV or JSON (several files) ingest to the same clean rows as Parquet."""
+    from windrose.session import new_work_dir
+    from windrose.sources.tables import read_readings
+
+    path = data_dir("sf0.001")
+    raw = Tables(spark, path).readings()
+    base = new_work_dir(spark, "formats")
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    raw.repartition(3).write.option("header", True).option("timestampNTZFormat", micros).csv(f"{base}/csv")
+    raw.repartition(2).write.option("timestampNTZFormat", micros).json(f"{base}/json")
+    want = telemetry.ingest_telemetry(raw).orderBy("turbine_id", "timestamp").collect()
+    for fmt in ("csv", "json"):
+        got = telemetry.ingest_telemetry(read_readings(spark, f"{base}/{fmt}", fmt)).orderBy("turbine_id", "timestamp")
+        assert got.collect() == want, fmt

@@ -22,6 +22,8 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "lineSep": "\n",
+    # Full microsecond precision, so timestamps read back equal.
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
