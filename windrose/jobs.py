@@ -20,9 +20,6 @@ from windrose.session import new_work_dir, publish, stage
 from windrose.sources import sinks
 from windrose.sources.tables import Tables
 
-HOURLY_OUT = [*telemetry.HOURLY_COLUMNS, *telemetry.EXPECTED_COLUMNS]
-
-
 def stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> FleetJob:
     t = Tables(spark, data_dir)
     return FleetJob(spark, t.readings(), t.assets(), out_dir=out_dir)

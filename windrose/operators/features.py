@@ -114,7 +114,6 @@ features AS (
 )"""
 
 
-FEATURE_COLUMNS_SQL = ", ".join(FEATURE_COLUMNS)
 COMPLETE_ROW_SQL = " AND ".join(f"{c} IS NOT NULL" for c in FEATURE_COLUMNS)
 
 ROLLING_FEATURES_SQL = "WITH " + features_cte(HOURLY_EXPECTED_CTE) + f"""

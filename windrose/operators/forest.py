@@ -26,7 +26,6 @@ from __future__ import annotations
 import json
 import math
 import os
-import sys
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -285,8 +284,3 @@ def detect_anomalies(
     stats = _score_stats(scored, model, "_iso_score", True)
     _set_thresholds(model, stats)
     return _finish(scored, model, stats, window, True), model
-
-
-def forest_module() -> object:
-    """The worker-side kernel (exposed for tests)."""
-    return sys.modules[forest_kernel.__name__]

@@ -31,15 +31,6 @@ def fault_labels_from_hourly(hourly: DataFrame, given_label: str, by: Sequence[s
     return labelled(out.withColumn("fault_type", F.coalesce(F.col("_label"), F.lit(NO_FAULT))).drop("_label"))
 
 
-def fault_labels_from_readings(clean_with_given: DataFrame, given_label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Same as ``fault_labels_from_hourly`` but from reading-grain rows."""
-    lab = F.col(given_label)
-    out = clean_with_given.groupBy(*by, "turbine_id").agg(
-        F.min_by(lab, F.when(lab.isNotNull(), F.col("timestamp"))).alias("_label")
-    )
-    return labelled(out.withColumn("fault_type", F.coalesce(F.col("_label"), F.lit(NO_FAULT))).drop("_label"))
-
-
 def labelled(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {"fault_label": display_label("fault_type"), "is_faulty": F.col("fault_type") != F.lit(NO_FAULT)}
