@@ -127,18 +127,18 @@ def fill_hour_gaps(hourly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def add_expected_power(df: DataFrame, spec: TurbineSpec = TurbineSpec()) -> DataFrame:
     """Expected power from the hourly mean wind, capacity factor, and the shortfall against it."""
-    exp = expected_power("wind_speed", spec)
-    df = df.withColumn("expected_power_kw", exp)
-    e, p = F.col("expected_power_kw"), F.col("power_kw")
+    e = expected_power("wind_speed", spec)
+    p = F.col("power_kw")
     gap = F.when(e.isNull() | p.isNull(), F.lit(None).cast("double")).otherwise(F.greatest(e - p, F.lit(0.0)))
-    df = df.withColumns(
-        {
-            "expected_capacity_factor": e / F.lit(float(spec.rated_kw)),
-            "power_gap_kw": gap,
-        }
+    # One projection for all four columns; the shared curve expression is a common
+    # subexpression, evaluated once per row in generated code.
+    return df.select(
+        "*",
+        e.alias("expected_power_kw"),
+        (e / F.lit(float(spec.rated_kw))).alias("expected_capacity_factor"),
+        gap.alias("power_gap_kw"),
+        F.when(e > 0, gap / e).otherwise(F.lit(0.0)).alias("power_gap_pct"),
     )
-    g = F.col("power_gap_kw")
-    return df.withColumn("power_gap_pct", F.when(e > 0, g / e).otherwise(F.lit(0.0)))
 
 
 def hourly_expected_power(
