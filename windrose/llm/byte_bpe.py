@@ -67,7 +67,7 @@ class IntMap:
         return out
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters by which vocabulary files write bytes: printable Latin-1 as itself, the rest from U+0100 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -84,7 +84,7 @@ class ByteBpe(ChunkEncoder):
         super().__init__()
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        letters, vocab = _byte_letters(), spec["model"]["vocab"]
+        letters, vocab = byte_letters(), spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         size = max([*vocab.values(), *self.special.values()]) + 1

@@ -29,6 +29,10 @@ class ChunkEncoder(ABC):
     def __init__(self) -> None:
         self.cache: dict[str, bytes] = {}
 
+    def split(self, text: str) -> list[str]:
+        """The chunks of a text that is not empty."""
+        return [text] if not text.isascii() and RARE_SPACE.search(text) else CHUNKS.findall(text)
+
     @abstractmethod
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """The ids of each chunk on its own."""
@@ -36,10 +40,7 @@ class ChunkEncoder(ABC):
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of every whole text; a missing text counts as empty."""
         for start, stop in batches(texts, self.BATCH):
-            split = [
-                [] if not t else [t] if not t.isascii() and RARE_SPACE.search(t) else CHUNKS.findall(t)
-                for t in texts[start:stop]
-            ]
+            split = [self.split(text) if text else [] for text in texts[start:stop]]
             if len(self.cache) > self.CACHE:
                 self.cache.clear()
             if new := list(set(chain.from_iterable(split)).difference(self.cache)):

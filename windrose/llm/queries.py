@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,50 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     from windrose.llm.near_dedup import near_duplicates
 
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to token files and report each one as read back from them."""
+    from windrose.llm import token_files as files
+    from windrose.session import new_work_dir
+
+    target = new_work_dir(spark, "token-files")
+    files.write_tokens(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), target, end_id=1)
+    return files.token_digests(spark, target)
+
+
+def packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's pieces with their places in training sequences of 2048 tokens."""
+    from windrose.llm.packing import packed_documents
+
+    return packed_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def _remainder(n: int) -> Column:
+    """The CRC-32 of the doc_id as text, modulo n: splits documents into training and held-out ones."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside a held-out quarter."""
+    from windrose.llm import language
+
+    docs = table(spark, folder, "documents")
+    model = language.learn(docs.where(_remainder(4) != 2))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "language.*"
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones outside a held-out third."""
+    from windrose.llm import quality
+
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.learn(docs.where(_remainder(3) != 1), table(spark, folder, "labels").where(_remainder(3) != 1))
+    return quality.rate(docs, model).select(
+        "doc_id",
+        F.coalesce(_remainder(3) == 1, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
