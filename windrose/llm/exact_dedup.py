@@ -19,7 +19,7 @@ BLANKS = r"[\x20\x09-\x0D]"
 SUPPORT = 0.001
 
 
-def exact_copies(docs: DataFrame) -> DataFrame:
+def exact_copies(docs: DataFrame, row: str | None = None) -> DataFrame:
     """For each row of ``docs`` (doc_id long, text string), the row that stays of those with an equal text.
 
     Texts are equal if they are after removing white space. The longest original text stays, then the smallest
@@ -27,14 +27,15 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     doc_id is an id after all others. Rows that share a doc_id are judged as separate rows: exactly one row of a
     group has ``kept``.
 
-    Returns doc_id, keep_id, group_size, kept, text_sha256.
+    Returns doc_id, keep_id, group_size, kept, text_sha256 and row: the column that ``row`` names, which must number the
+    rows of ``docs``, or else a number given here.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     digests = stage(
         docs.select(
             "doc_id",
-            F.monotonically_increasing_id().alias("row"),
+            (F.col(row) if row else F.monotonically_increasing_id()).alias("row"),
             F.length(text).alias("size"),
             F.sha2(F.encode(F.regexp_replace(text, BLANKS, ""), "UTF-8"), 256).alias("text_sha256"),
         ),
@@ -69,4 +70,5 @@ def _decisions(rows: DataFrame) -> DataFrame:
         "group_size",
         (F.col("row") == -F.col("best.row")).alias("kept"),
         "text_sha256",
+        "row",
     )

@@ -71,9 +71,12 @@ class LanguageModel:
         for lang in self.languages:
             symbols = self.symbols(joined[lang])
             table = _automaton(symbols.tolist(), self.width)
-            root = table[0].copy()
-            ends = table < 0  # the phrase ends and the next one begins with this symbol, if that occurs at all
-            table = np.where(ends, np.where(root >= 0, root, 0), table)
+            # One more state, for a symbol that occurs nowhere: it is a phrase of its own.
+            table = np.vstack([table, np.full(self.width, -1)])
+            first = np.where(table[0] >= 0, table[0], len(table) - 1)
+            ends = table < 0  # the phrase ends, and the next one begins with this symbol
+            table = np.where(ends, first, table)
+            ends[0] = False
             table[:, 0], ends[:, 0] = np.arange(len(table)), False
             tables.append(((table + size) * self.width * 2 + ends).ravel())
             starts.append(size * self.width)

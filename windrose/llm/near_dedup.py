@@ -130,22 +130,23 @@ def _estimate(a: str, b: str) -> Column:
     return 1 - unequal / (BANDS * ROWS) / (1 - 2.0**-BITS)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
     """Groups of documents that links connect; ``docs`` has doc_id (long) and text (string).
 
     Two documents are linked if they share at least PERCENT hundredths of their joint shingles. A document without
     words (null, empty or blank text) is linked with none. Rows that share a doc_id are separate documents; if their
     texts are near each other they end up in one group. A null doc_id comes after all others.
 
-    Returns doc_id, n_shingles, component_id (the group's smallest doc_id) and kept (true for one row of each group,
-    the one that component_id names).
+    Returns doc_id, n_shingles, component_id (the group's smallest doc_id), kept (true for one row of each group, the one
+    that component_id names) and row: the column that ``row`` names, or else a number given here. Name one if ``docs`` is
+    a stored table whose rows are numbered; the texts are then not written again.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "near-duplicates")
-    read = stage(
-        docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"), F.pandas_udf(_features, FEATURES)("text").alias("f")),
-        f"{work}/features",
-    )
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    features = F.pandas_udf(_features, FEATURES)("text").alias("f")
+    read = stage(docs.select("doc_id", number.alias("row"), features, *([] if row else ["text"])), f"{work}/features")
+    texts = docs.select(F.col(row).alias("row"), "text") if row else read.select("row", "text")
     rows = read.select("doc_id", "row", "f.n_shingles", "f.set_a", "f.set_b")
 
     # Documents with equal sets are one class, named by its first row.
@@ -158,7 +159,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # First every class against the first one of its band, which joins up large groups at little cost ...
     spokes = members.where("row <> hub").select(F.col("hub").alias("a"), F.col("row").alias("b")).distinct()
-    links = stage(_settle(read, _plausible(signed, spokes)), f"{work}/links-0")
+    links = stage(_settle(texts, _plausible(signed, spokes)), f"{work}/links-0")
     joined = stage(connected_components(links), f"{work}/joined")
 
     # ... then, where a band still holds several groups, all that is outside its largest group against the others.
@@ -175,7 +176,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select(F.least("x", "row").alias("a"), F.greatest("x", "row").alias("b"))
         .distinct()
     )
-    more = _settle(read, _plausible(signed, across.join(spokes, ["a", "b"], "left_anti")))
+    more = _settle(texts, _plausible(signed, across.join(spokes, ["a", "b"], "left_anti")))
     links = links.union(stage(more, f"{work}/links-1"))
 
     found = connected_components(links)
@@ -189,7 +190,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("component_id"), F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("stays")
     )
     return named.join(first, "part").select(
-        "doc_id", "n_shingles", "component_id", (F.col("row") == F.col("stays")).alias("kept")
+        "doc_id", "n_shingles", "component_id", (F.col("row") == F.col("stays")).alias("kept"), "row"
     )
 
 
@@ -207,14 +208,14 @@ def _plausible(signed: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _settle(read: DataFrame, pairs: DataFrame) -> DataFrame:
+def _settle(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those pairs (a, b) that the full shingle sets link."""
-    spark = read.sparkSession
+    spark = texts.sparkSession
     work = new_work_dir(spark, "settled-pairs")
     pairs = stage(pairs, f"{work}/pairs")
     used = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-    texts = read.select("row", "text").join(used, "row", "left_semi")
-    sets = stage(texts.select("row", F.pandas_udf(_shingle_sets, "array<long>")("text").alias("set")), f"{work}/sets")
+    used = texts.join(used, "row", "left_semi")
+    sets = stage(used.select("row", F.pandas_udf(_shingle_sets, "array<long>")("text").alias("set")), f"{work}/sets")
     both = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")

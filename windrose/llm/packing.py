@@ -25,7 +25,8 @@ from windrose.session import new_work_dir, stage
 
 #: Patterns that the fit may choose from, besides one for each pair of lengths that fills a sequence.
 PATTERNS = 30_000
-STEPS = 400
+#: Steps of each fit, and how many fits follow each other, each on what the ones before left over.
+STEPS, FITS = 300, 4
 #: Pieces of equal length are ranked in groups of about this size.
 RANKED = 100_000
 
@@ -92,7 +93,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame
 
 
 def _patterns(counts: np.ndarray, size: int) -> np.ndarray:
-    """Rows of up to four lengths (0: none) that fill a sequence or nearly do, for lengths that occur."""
+    """Rows of up to four lengths (0: none) that occur and fill a sequence but for a few tokens."""
     there = np.flatnonzero(counts)
     below = np.zeros(size + 1, np.int64)  # the largest length that occurs, up to each one
     below[there] = there
@@ -106,7 +107,8 @@ def _patterns(counts: np.ndarray, size: int) -> np.ndarray:
     drawn = np.vstack([pairs, drawn])
     drawn = drawn[drawn.sum(axis=1) <= size]
     drawn = np.hstack([drawn, below[size - drawn.sum(axis=1)][:, None]])
-    return np.unique(np.sort(drawn, axis=1)[:, ::-1], axis=0)
+    full = drawn.sum(axis=1) >= size - size // 512
+    return np.unique(np.sort(drawn[full], axis=1)[:, ::-1], axis=0)
 
 
 def _fit(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -157,10 +159,11 @@ def plan(counts: np.ndarray, size: int) -> list[Run]:
             offset += length * each
         sequences += times
 
-    if left.sum():
-        patterns = _patterns(left, size)
-        repeats = _fit(patterns, left)
-        for i in np.argsort(-patterns.sum(axis=1) * size - repeats / (repeats.max() + 1), kind="stable"):
+    for _ in range(FITS):
+        if not left.any() or not len(patterns := _patterns(left, size)):
+            break
+        repeats = np.rint(_fit(patterns, left))
+        for i in np.argsort(-repeats, kind="stable"):
             lengths, each = np.unique(patterns[i][patterns[i] > 0], return_counts=True)
             times = min(int(repeats[i]), int((left[lengths] // each).min()))
             if times > 0:

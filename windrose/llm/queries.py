@@ -1,7 +1,7 @@
 """The operators bound to a folder of tables, with their production settings.
 
 Each function takes the session and the folder that holds ``<table>.parquet``
-and returns one row per document, vector or page.
+and returns one row per document, piece, vector or page.
 """
 
 from __future__ import annotations
@@ -11,79 +11,95 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+from windrose.llm import (
+    byte_bpe,
+    exact_dedup,
+    language,
+    near_dedup,
+    packing,
+    quality,
+    secret_scan,
+    token_files,
+    vector_dedup,
+    warc,
+)
+from windrose.session import new_work_dir
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file(name: str) -> str:
+def _tokenizer(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Byte-level BPE round trip: token count and digests of the ids and of the decoded text."""
-    from windrose.llm.byte_bpe import round_trip_digests
-
-    return round_trip_digests(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
-
+def _remainder(n: int) -> Column:
+    """The CRC-32 of the doc_id as text, modulo n: splits documents into training and held-out ones."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
 
-def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the document that stays of those with the same text but for white space."""
-    from windrose.llm.exact_dedup import exact_copies
 
-    return exact_copies(table(spark, folder, "documents").select("doc_id", "text"))
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside a held-out quarter."""
+    docs = _table(spark, folder, "documents")
+    model = language.learn(docs.where(_remainder(4) != 2))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "language.*"
+    )
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group of near-duplicates: three quarters or more of all five-word shingles in common."""
-    from windrose.llm.near_dedup import near_duplicates
-
-    return near_duplicates(table(spark, folder, "documents"))
-
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
 
-def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents to token files and report each one as read back from them."""
-    from windrose.llm import token_files as files
-    from windrose.session import new_work_dir
-
-    target = new_work_dir(spark, "token-files")
-    files.write_tokens(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), target, end_id=1)
-    return files.token_digests(spark, target)
 
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE round trip: token count and digests of the ids and of the decoded text."""
+    return byte_bpe.round_trip_digests(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
 
-def packed(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's pieces with their places in training sequences of 2048 tokens."""
-    from windrose.llm.packing import packed_documents
-
-    return packed_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the document that stays of those with the same text but for white space."""
+    return exact_dedup.exact_copies(_table(spark, folder, "documents"))
 
-def _remainder(n: int) -> Column:
-    """The CRC-32 of the doc_id as text, modulo n: splits documents into training and held-out ones."""
-    return F.crc32(F.col("doc_id").cast("string")) % n
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the places of credentials and other secrets."""
+    return secret_scan.scan(_table(spark, folder, "documents"))
 
-def languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every document, learned from the labelled ones outside a held-out quarter."""
-    from windrose.llm import language
 
-    docs = table(spark, folder, "documents")
-    model = language.learn(docs.where(_remainder(4) != 2))
-    return language.identify(docs.select("doc_id", "text"), model).select(
-        "doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "language.*"
-    )
+def packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's pieces with their places in training sequences of 2048 tokens."""
+    return packing.packed_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from the labelled ones outside a held-out third."""
-    from windrose.llm import quality
-
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    model = quality.learn(docs.where(_remainder(3) != 1), table(spark, folder, "labels").where(_remainder(3) != 1))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.learn(docs.where(_remainder(3) != 1), _table(spark, folder, "labels").where(_remainder(3) != 1))
     return quality.rate(docs, model).select(
         "doc_id",
         F.coalesce(_remainder(3) == 1, F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its near-duplicates among vectors of the same label."""
+    return vector_dedup.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def tokens_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to token files and report each one as read back from them."""
+    target = new_work_dir(spark, "token-files")
+    token_files.write_tokens(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), target, end_id=1)
+    return token_files.token_digests(spark, target)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC records, repeated payloads once, and report each record as read back."""
+    target = new_work_dir(spark, "warc")
+    warc.write_pages(_table(spark, folder, "pages"), target)
+    return warc.page_records(spark, target)
