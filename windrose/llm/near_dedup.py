@@ -9,6 +9,8 @@ comes near the threshold are settled on the full sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,8 @@ BANDS, ROWS = 48, 5
 BITS, LANES = 2, 32
 #: Estimates scatter by 0.034 at the threshold; pairs up to five times that below it are still settled exactly.
 MARGIN = 0.17
+#: Rows on the two sides of a block comparison.
+ASKING, ANSWERING = 512, 8192
 
 _random = np.random.default_rng(20_240_501)
 
@@ -162,21 +166,11 @@ def near_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
     links = stage(_settle(texts, _plausible(signed, spokes)), f"{work}/links-0")
     joined = stage(connected_components(links), f"{work}/joined")
 
-    # ... then, where a band still holds several groups, all that is outside its largest group against the others.
+    # ... then, where a band still holds several groups, all that is outside its largest group against the whole band.
     grouped = members.join(joined, members.row == joined.node, "left").select(
         "band", "row", F.coalesce("component", "row").alias("part")
     )
-    parts = grouped.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n"))
-    main = parts.groupBy("band").agg(F.max_by("part", "n").alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_bands = stage(grouped.join(main.select("band", "main"), "band"), f"{work}/open")
-    outside = open_bands.where("part <> main").select("band", F.col("row").alias("x"), F.col("part").alias("part_x"))
-    across = (
-        outside.join(open_bands, "band")
-        .where("part_x <> part and (part = main or x < row)")
-        .select(F.least("x", "row").alias("a"), F.greatest("x", "row").alias("b"))
-        .distinct()
-    )
-    more = _settle(texts, _plausible(signed, across.join(spokes, ["a", "b"], "left_anti")))
+    more = _outside_links(texts, signed, stage(grouped, f"{work}/grouped"))
     links = links.union(stage(more, f"{work}/links-1"))
 
     found = connected_components(links)
@@ -194,6 +188,92 @@ def near_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
     )
 
 
+def _outside_links(texts: DataFrame, signed: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Links between different parts of a band; ``grouped`` has band, row and part.
+
+    What is outside a band's largest part asks, and all rows of the band answer. Both sides are dealt into blocks, and
+    each pair of blocks is compared in one task, which returns one link for each asking row and part it links to.
+    """
+    parts = grouped.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n"))
+    sizes = parts.groupBy("band").agg(F.max_by("part", "n").alias("main"), F.sum("n").alias("n"), F.max("n").alias("n_main"))
+    # Of two rows in a band, the first one has met the other already.
+    sizes = sizes.where("n > 2 and n > n_main").select(
+        "band",
+        "main",
+        F.ceil((F.col("n") - F.col("n_main")) / ASKING).cast("int").alias("asking"),
+        F.ceil(F.col("n") / ANSWERING).cast("int").alias("answering"),
+    )
+    rows = stage(grouped.join(sizes, "band"), new_work_dir(texts.sparkSession, "open-bands"))
+    used = rows.select("row").distinct()
+    sets = texts.join(used, "row", "left_semi").select("row", F.pandas_udf(_shingle_sets, "array<long>")("text").alias("set"))
+    known = stage(sets.join(signed.select("row", "bits"), "row"), new_work_dir(texts.sparkSession, "open-sets"))
+
+    def dealt(side: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        block = F.pmod(F.xxhash64("row"), F.col(own)).cast("int")
+        each = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("block")
+        pair = F.xxhash64("band", "own", "block") if asks else F.xxhash64("band", "block", "own")
+        side = side.select("band", "row", "part", "main", block.alias("own"), each)
+        return side.select(pair.alias("task"), F.lit(asks).alias("asks"), "row", "part", (F.col("part") == F.col("main")).alias("main"))
+
+    asking = dealt(rows.where("part <> main"), "asking", "answering", True)
+    both = asking.union(dealt(rows, "answering", "asking", False)).join(known, "row")
+    return both.repartition("task").sortWithinPartitions("task", F.desc("asks")).mapInPandas(_compare, "a long, b long")
+
+
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between the asking and the answering rows of each task; those that ask come first."""
+    task, asking = None, []
+    for batch in batches:
+        tasks, asks = batch["task"].to_numpy(), batch["asks"].to_numpy(bool)
+        edges = np.flatnonzero((tasks[1:] != tasks[:-1]) | (asks[1:] != asks[:-1])) + 1
+        found = []
+        for start, stop in zip([0, *edges.tolist()], [*edges.tolist(), len(batch)]):
+            if start == stop:
+                continue
+            if tasks[start] != task:
+                task, asking = tasks[start], []
+            if asks[start]:
+                asking.append(batch.iloc[start:stop])
+            else:
+                asking = [pd.concat(asking)] if len(asking) > 1 else asking
+                found += _links(asking[0], batch.iloc[start:stop])
+        yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
+def _links(asking: pd.DataFrame, answering: pd.DataFrame) -> list[tuple[int, int]]:
+    """For each asking row, one answering row of each other part that holds any linked to it."""
+    sizes = [side["set"].map(len).to_numpy() for side in (asking, answering)]
+    parts = [side["part"].to_numpy() for side in (asking, answering)]
+    rows = [side["row"].to_numpy() for side in (asking, answering)]
+    bits = [np.stack(side["bits"].tolist()).view(np.uint64) for side in (asking, answering)]
+    unequal = np.zeros((len(asking), len(answering)), np.int64)
+    for x, y in zip(bits[0].T, bits[1].T):
+        differ = np.bitwise_xor.outer(x, y)
+        unequal += np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555))
+    likely = 1 - unequal / (BANDS * ROWS) / (1 - 2.0**-BITS) >= PERCENT / 100 - MARGIN
+    likely &= (parts[0][:, None] != parts[1]) & (answering["main"].to_numpy(bool) | (rows[0][:, None] < rows[1]))
+    likely &= 100 * np.minimum.outer(*sizes) >= PERCENT * np.maximum.outer(*sizes)
+    ours, theirs = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
+    if not len(ours):
+        return []
+    # The answering sets as places in the list of all asked shingles; the rest is in no intersection.
+    asked = [asking["set"].iat[i] for i in ours]
+    known = np.unique(np.concatenate(asked))
+    answers = np.concatenate([answering["set"].iat[j] for j in theirs])
+    place = np.minimum(np.searchsorted(known, answers), len(known) - 1)
+    shared = known[place] == answers
+    place, owner = place[shared], np.repeat(np.arange(len(theirs)), sizes[1][theirs])[shared]
+    found = []
+    for i, own in zip(ours, asked):
+        mark = np.zeros(len(known), bool)
+        mark[np.searchsorted(known, own)] = True
+        common = np.bincount(owner[mark[place]], minlength=len(theirs))
+        linked = likely[i, theirs] & (100 * common >= PERCENT * (len(own) + sizes[1][theirs] - common))
+        for j in theirs[linked][np.unique(parts[1][theirs[linked]], return_index=True)[1]]:
+            found.append((int(rows[0][i]), int(rows[1][j])))
+    return found
+
+
 def _plausible(signed: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those pairs (a, b) whose set sizes and estimated similarity allow a link."""
     def side(x: str) -> DataFrame:
