@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from windrose.operators import actions, faults, features, forest, impact, priority, records, reports, telemetry, trace
 from windrose.plans.fleet import FleetJob
 from windrose.schema import PLAN_RECORDS_SCHEMA
-from windrose.session import new_work_dir, publish, stage
+from windrose.session import checkpoint_root, new_work_dir, publish, stage
 from windrose.sources import sinks
 from windrose.sources.tables import Tables
 
@@ -103,15 +103,16 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_flag_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate 95th-percentile cut of training scores (for fleets too large for the exact one)."""
+    """The approximate 95th-percentile cut of training scores, and the share of training rows above it."""
     p = stages(spark, data_dir)
     train = p.features.filter(features.complete_rows(p.features))
     scored = forest.raw_scores(train, p.model)
-    q = 1.0 - p.forest_params.contamination
+    cut = F.lit(float(p.model.groups["threshold"].iloc[0]))
     return scored.agg(
-        F.percentile_approx("_iso_score", q, p.forest_params.approx_accuracy).alias("threshold_approx"),
+        F.first(cut).alias("threshold_approx"),
         F.count(F.lit(1)).alias("n_train"),
-    ).withColumn("threshold_exact", F.lit(float(p.model.groups["threshold"].iloc[0])))
+        F.avg((F.col("_iso_score") > cut).cast("int")).alias("share_above"),
+    )
 
 
 def score_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +121,13 @@ def score_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = p.features
     bounds = feats.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
     split = bounds["lo"] + (bounds["hi"] - bounds["lo"]) * 0.7
-    split = split.replace(minute=0, second=0, microsecond=0)
-    model = forest.fit_forest(feats.filter(F.col("timestamp") < F.lit(split)))
+    # As text, since a literal of a Python time would depend on the session's time zone.
+    split = F.lit(str(split.replace(minute=0, second=0, microsecond=0))).cast("timestamp_ntz")
+    model = forest.fit_forest(feats.filter(F.col("timestamp") < split))
     path = new_work_dir(spark, "forest")
     model.save(spark, path)
     stored = forest.ForestModel.load(spark, path)
-    later = feats.filter(F.col("timestamp") >= F.lit(split))
+    later = feats.filter(F.col("timestamp") >= split)
     return forest.score_rows(later, stored, with_persistence=False).select(
         "turbine_id", "timestamp", "anomaly_score", "anomaly_flag"
     )
@@ -433,11 +435,15 @@ def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- exports and the whole run
 
 
+def _export_dir(spark: SparkSession, name: str) -> str:
+    """A folder of this Spark application, so a later export replaces only what the application itself wrote."""
+    return os.path.join(checkpoint_root(spark), f"exports-{spark.sparkContext.applicationId}", name)
+
+
 def export_priority_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ranking as a CSV folder with a header and read it back."""
     ranked = ranking(spark, data_dir)
-    path = os.path.join(new_work_dir(spark, "ranking"), "priority_ranking")
-    # The folder is new to this run, so replacing it cannot touch anything else.
+    path = _export_dir(spark, "priority_ranking")
     sinks.write_csv(ranked, path, replace=True)
     return sinks.read_csv(spark, path, ranked.schema)
 
@@ -445,8 +451,7 @@ def export_priority_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_plan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export stored plans as JSON Lines per scenario and as one CSV; returns the CSV read back."""
     plans = records.distinct_plans(Tables(spark, data_dir).plan_records())
-    base = new_work_dir(spark, "plan_export")
-    # The folders are new to this run, so replacing them cannot touch anything else.
+    base = _export_dir(spark, "plan_records")
     sinks.write_json_lines(plans, os.path.join(base, "json"), partition_by="scenario", replace=True)
     flat = plans.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in records.EXPORT_COLUMNS])
     sinks.write_csv(flat, os.path.join(base, "csv"), replace=True)

@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from windrose.operators import forest_kernel
 from windrose.operators.features import complete_rows, rolling_frame
 from windrose.params import FEATURE_COLUMNS, WINDOW_ROWS, ForestParams
+from windrose.session import new_work_dir, stage
 from windrose.schema import require_columns
 
 cloudpickle.register_pickle_by_value(forest_kernel)
@@ -147,9 +148,13 @@ def _grow(train: DataFrame, by: Sequence[str], params: ForestParams) -> tuple[pd
     for r in counts:
         r["psi"] = min(params.max_samples, r["n_train"])
     coeffs = _tree_coefficients(params)
-    trees = F.explode(
-        F.array(*[F.struct(F.lit(t).alias("tree_id"), F.lit(a).alias("_a"), F.lit(b).alias("_b")) for t, a, b in coeffs])
+    trees = F.array(*[F.struct(F.lit(t).alias("tree_id"), F.lit(a).alias("a"), F.lit(b).alias("b")) for t, a, b in coeffs])
+    keyed = F.transform(
+        trees,
+        lambda t: F.struct(t["tree_id"].alias("tree_id"), F.pmod(F.col("_h") * t["a"] + t["b"], F.lit(PRIME)).alias("_key")),
     )
+    # Only the few trees that draw a row make copies of it.
+    drawn = F.filter(keyed, lambda t: t["_key"] < F.col("_cut"))
     hashed = train.withColumn("_h", _row_hash(params.seed)).withColumn("_ts_text", F.col("timestamp").cast("string"))
     key_fields = [f for f in train.schema.fields if f.name in by]
     out_schema = T.StructType(key_fields + NODE_FIELDS)
@@ -165,9 +170,7 @@ def _grow(train: DataFrame, by: Sequence[str], params: ForestParams) -> tuple[pd
             r["_cut"] = float(min(PRIME, math.ceil(factor * r["psi"] * PRIME / r["n_train"]) + 1))
         staged = _with_group_values(hashed, by, counts, ["_cut", "psi"])
         cand = (
-            staged.select("*", trees.alias("_t"))
-            .select("*", "_t.tree_id", F.pmod(F.col("_h") * F.col("_t._a") + F.col("_t._b"), F.lit(PRIME)).alias("_key"))
-            .filter(F.col("_key") < F.col("_cut"))
+            staged.select("*", F.inline(drawn))
             .select(*by, "tree_id", "_key", F.col("psi").cast("long").alias("_psi"), "turbine_id", "_ts_text",
                     *FEATURE_COLUMNS)
         )
@@ -202,8 +205,7 @@ def _score_stats(scored: DataFrame, model: ForestModel, col: str, with_threshold
     aggs = [F.min(s).alias("_lo"), F.max(s).alias("_hi")]
     if with_threshold:
         q = 1.0 - model.params.contamination
-        big = int(model.groups["n_train"].max()) > model.params.exact_threshold_rows
-        aggs.append((F.percentile_approx(s, q, model.params.approx_accuracy) if big else F.percentile(s, q)).alias("threshold"))
+        aggs.append(F.percentile_approx(s, q, model.params.approx_accuracy).alias("threshold"))
     return [r.asDict() for r in scored.filter(s.isNotNull()).groupBy(*model.by).agg(*aggs).collect()]
 
 
@@ -261,7 +263,7 @@ def score_rows(
     anomalous, 0 for incomplete rows or a zero range); ``anomaly_flag`` is 1
     above the threshold fixed at fit time.
     """
-    scored = raw_scores(features, model).persist()
+    scored = stage(raw_scores(features, model), new_work_dir(features.sparkSession, "scored"))
     bounds = _score_stats(scored, model, "_iso_score", False)
     return _finish(scored, model, bounds, window, with_persistence)
 
@@ -280,7 +282,7 @@ def detect_anomalies(
     by = tuple(by)
     nodes, groups = _grow(_training_rows(features, by), by, params)
     model = ForestModel(nodes, groups, by, params)
-    scored = raw_scores(features, model).persist()
+    scored = stage(raw_scores(features, model), new_work_dir(features.sparkSession, "scored"))
     stats = _score_stats(scored, model, "_iso_score", True)
     _set_thresholds(model, stats)
     return _finish(scored, model, stats, window, True), model

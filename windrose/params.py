@@ -84,7 +84,7 @@ class RiskParams:
         negative = [k for k, v in weights.items() if v < 0]
         if negative:
             raise ValueError(f"negative risk weights: {negative}")
-        for name in ("gap", "oil"):
+        for name in ("gap", "oil", "anomaly", "pitch_std", "vib_trend"):
             r = getattr(self, name)
             if r.low >= r.high:
                 raise ValueError(f"{name} ramp needs low < high, got {r.low} >= {r.high}")
@@ -112,9 +112,7 @@ class ForestParams:
     max_samples: int = 256
     contamination: float = 0.05
     seed: int = 42
-    # Above this many training rows the flag threshold is computed with
-    # percentile_approx instead of the exact percentile.
-    exact_threshold_rows: int = 5_000_000
+    # The flag threshold's rank is exact to one part in this many.
     approx_accuracy: int = 100_000
 
 

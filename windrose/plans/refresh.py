@@ -5,9 +5,9 @@ date of the hour). A merge recomputes every (turbine, hour) that a new
 delivery touches from *all* deliveries of that hour (latest delivery per
 reading wins) and replaces only those rows; the other hours are kept as they
 are. Only the touched date partitions are rewritten, with dynamic partition
-overwrite, after the new partition contents have been staged. A merge is
-idempotent: running it again, or again after a stop partway, gives the same
-table.
+overwrite, after the new partition contents have been staged. A merge that
+stopped partway through the overwrite is finished from its staged partitions by
+the next merge with the same work folder, so no hour is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 from windrose.functions.columns import hour_start
 from windrose.operators.telemetry import HOURLY_COLUMNS, hourly_means
+from windrose.session import file_system, path_exists
 
+#: Marks staged partitions that the table holds.
+APPLIED = "_APPLIED"
 KEY = ("turbine_id", "timestamp")
 
 
@@ -61,13 +64,20 @@ def upsert_hours(spark: SparkSession, table_dir: str, recomputed: DataFrame, tou
     if not dates:
         touched.unpersist()
         return
-    current = spark.read.parquet(table_dir) if os.path.exists(table_dir) else None
+    finish_pending(spark, table_dir, work_dir)
+    current = spark.read.parquet(table_dir) if path_exists(spark, table_dir) else None
     fresh = _with_date(recomputed.select(*HOURLY_COLUMNS))
     if current is not None:
         kept = current.filter(F.col("date").isin(dates)).join(touched, [*KEY, "date"], "left_anti")
         fresh = fresh.unionByName(kept.select(*HOURLY_COLUMNS, "date"))
     staged = os.path.join(work_dir, f"staged-{uuid.uuid4().hex[:12]}")
     fresh.write.mode("errorifexists").partitionBy("date").parquet(staged)
+    _swap_in(spark, staged, table_dir)
+    touched.unpersist()
+
+
+def _swap_in(spark: SparkSession, staged: str, table_dir: str) -> None:
+    """Replace the table's partitions that ``staged`` holds, and mark it as applied."""
     (
         spark.read.parquet(staged)
         .write.mode("overwrite")
@@ -75,7 +85,19 @@ def upsert_hours(spark: SparkSession, table_dir: str, recomputed: DataFrame, tou
         .partitionBy("date")
         .parquet(table_dir)
     )
-    touched.unpersist()
+    system, marker = file_system(spark, f"{staged}/{APPLIED}")
+    system.create(marker).close()
+
+
+def finish_pending(spark: SparkSession, table_dir: str, work_dir: str) -> None:
+    """Apply staged partitions that are complete but were not marked as applied."""
+    system, folder = file_system(spark, work_dir)
+    if not system.exists(folder):
+        return
+    for status in system.listStatus(folder):
+        staged = status.getPath().toString()
+        if path_exists(spark, f"{staged}/_SUCCESS") and not path_exists(spark, f"{staged}/{APPLIED}"):
+            _swap_in(spark, staged, table_dir)
 
 
 def recompute_hours(all_deliveries: DataFrame, touched: DataFrame) -> DataFrame:
@@ -104,6 +126,7 @@ def merge_deliveries(
 
 def split_by_arrival(deliveries: DataFrame, cutoff) -> Sequence[DataFrame]:
     """Deliveries received before and from ``cutoff``."""
-    before = deliveries.filter(F.col("received_at") < F.lit(cutoff))
-    after = deliveries.filter(F.col("received_at") >= F.lit(cutoff))
+    cut = F.lit(str(cutoff)).cast(deliveries.schema["received_at"].dataType)
+    before = deliveries.filter(F.col("received_at") < cut)
+    after = deliveries.filter(F.col("received_at") >= cut)
     return before, after

@@ -6,8 +6,8 @@ The rule depends only on the row, so it does not depend on batch sizes.
 
 Each micro-batch (``foreachBatch``):
 
-1. appends its counted deliveries to a delivery log, partitioned by batch id
-   and date and written with dynamic overwrite, so a replayed batch rewrites
+1. appends its counted deliveries to a delivery log, partitioned by date
+   and batch id and written with dynamic overwrite, so a replayed batch rewrites
    exactly its own files;
 2. recomputes every (turbine, hour) it touches from the whole log (latest
    delivery per reading) and upserts those rows into the hourly table;
@@ -91,12 +91,14 @@ class HourlyStream:
             batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "date")
+            .partitionBy("date", "batch_id")
             .parquet(self.log_dir)
         )
         touched = touched_hours(batch).persist()
         dates = [r["date"] for r in batch.select("date").distinct().collect()]
-        log = spark.read.parquet(self.log_dir).filter(F.col("date").isin(dates)).filter(F.col("batch_id") <= batch_id)
+        # Only the folders of the touched dates are listed, however long the stream has run.
+        days = [f"{self.log_dir}/date={d}" for d in dates]
+        log = spark.read.option("basePath", self.log_dir).parquet(*days).filter(F.col("batch_id") <= batch_id)
         upsert_hours(spark, self.hourly_dir, recompute_hours(log.select(*READING_COLUMNS), touched), touched,
                      self.work_dir)
         if with_daily_loss:
