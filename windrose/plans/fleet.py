@@ -4,8 +4,8 @@ raw readings -> hourly means (gap-filled) -> expected power and gap -> rolling
 features -> isolation-forest scores -> hybrid risk -> energy loss -> priority
 rank -> action plans and decision trace.
 
-Each stage is built once: its table is written as Parquet and read back, in the
-output folder if there is one and else in a new work folder.
+Each stage is built once. With an output folder its table is written as Parquet
+and read back; without one it is persisted, and later jobs of the session reuse it.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ import os
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.operators import actions, forest, impact, priority, reports, risk, telemetry
 from windrose.operators.features import build_features
 from windrose.params import ForestParams, PlanParams, PriorityParams, RiskParams, TurbineSpec
-from windrose.session import new_work_dir, stage
+from windrose.session import stage
 
 
 class FleetJob:
@@ -53,7 +54,9 @@ class FleetJob:
         self.plan_params = plan_params
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return stage(df, os.path.join(self.out_dir, name) if self.out_dir else new_work_dir(df.sparkSession, name))
+        if self.out_dir:
+            return stage(df, os.path.join(self.out_dir, name))
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
 
     # ------------------------------------------------------------ stages
 
