@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrose.session import new_work_dir, stage
@@ -11,24 +11,27 @@ from windrose.session import new_work_dir, stage
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node of ``edges`` (a long, b long): node, component (its smallest node).
 
-    Each pass joins every node to the neighbour that comes first in a random order and goes on with the edges between
-    what is left. A pass removes a fixed share of the nodes on average, whatever the graph's shape, and reads a node's
-    neighbours only through minima, so hubs need no large groups. Nodes without an edge to another node are not
-    returned.
+    Each pass joins every node to the neighbour that comes first in some order, and on to that one's own first
+    neighbour, and goes on with the edges between what is left. The first pass takes the nodes as they are numbered,
+    which uses up most stars around a smallest node. The others order them at random, so that a pass removes a fixed
+    share of the nodes on average, whatever the graph's shape. A node's neighbours are read only through minima, so
+    hubs need no large groups. Nodes without an edge to another node are not returned.
     """
     spark = edges.sparkSession
     work = new_work_dir(spark, "components")
     rest = stage(edges.select("a", "b").where("a <> b"), f"{work}/edges-0")
     steps: list[DataFrame] = []
     while not rest.isEmpty():
-        turn = F.lit(len(steps))
+        turn = len(steps)
+
+        def place(node: str) -> Column:
+            return F.xxhash64(node, F.lit(turn)) if turn else F.col(node)
+
         ends = rest.union(rest.select("b", "a"))
-        nearest = ends.groupBy(F.col("a").alias("node")).agg(F.min_by("b", F.xxhash64("b", turn)).alias("near"))
-        first = F.xxhash64("near", turn) < F.xxhash64("node", turn)
-        step = stage(
-            nearest.select("node", F.when(first, F.col("near")).otherwise(F.col("node")).alias("root")),
-            f"{work}/step-{len(steps)}",
-        )
+        nearest = ends.groupBy(F.col("a").alias("node")).agg(F.min_by("b", place("b")).alias("near"))
+        nearest = nearest.select("node", F.when(place("near") < place("node"), F.col("near")).otherwise(F.col("node")).alias("near"))
+        step = nearest.join(nearest.toDF("near", "root"), "near").select("node", "root")
+        step = stage(step, f"{work}/step-{turn}")
         rest = (
             rest.join(step.toDF("a", "root_a"), "a").join(step.toDF("b", "root_b"), "b")
             .where("root_a <> root_b")

@@ -170,12 +170,12 @@ def near_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
     grouped = members.join(joined, members.row == joined.node, "left").select(
         "band", "row", F.coalesce("component", "row").alias("part")
     )
-    more = _outside_links(texts, signed, stage(grouped, f"{work}/grouped"))
-    links = links.union(stage(more, f"{work}/links-1"))
-
-    found = connected_components(links)
-    named = classes.join(found, classes.row == found.node, "left").select(
-        *in_class, F.coalesce("component", "row").alias("part")
+    found = connected_components(_outside_links(texts, signed, stage(grouped, f"{work}/grouped")))
+    named = classes.join(joined, classes.row == joined.node, "left").select(
+        *in_class, F.coalesce("component", "row").alias("inner")
+    )
+    named = named.join(found, named.inner == found.node, "left").select(
+        *in_class, F.coalesce("component", "inner").alias("part")
     )
     # Rows without words are groups of their own.
     named = rows.join(named, in_class, "left").withColumn("part", F.coalesce("part", "row"))
@@ -189,10 +189,10 @@ def near_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
 
 
 def _outside_links(texts: DataFrame, signed: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Links between different parts of a band; ``grouped`` has band, row and part.
+    """Which parts (a, b) links connect within a band; ``grouped`` has band, row and part.
 
     What is outside a band's largest part asks, and all rows of the band answer. Both sides are dealt into blocks, and
-    each pair of blocks is compared in one task, which returns one link for each asking row and part it links to.
+    each pair of blocks is compared in one task, which names the two parts for each asking row and part it links to.
     """
     parts = grouped.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n"))
     sizes = parts.groupBy("band").agg(F.max_by("part", "n").alias("main"), F.sum("n").alias("n"), F.max("n").alias("n_main"))
@@ -221,7 +221,7 @@ def _outside_links(texts: DataFrame, signed: DataFrame, grouped: DataFrame) -> D
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between the asking and the answering rows of each task; those that ask come first."""
+    """The parts that links connect between asking and answering rows of each task; those that ask come first."""
     task, asking = None, []
     for batch in batches:
         tasks, asks = batch["task"].to_numpy(), batch["asks"].to_numpy(bool)
@@ -241,7 +241,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _links(asking: pd.DataFrame, answering: pd.DataFrame) -> list[tuple[int, int]]:
-    """For each asking row, one answering row of each other part that holds any linked to it."""
+    """For each asking row, its part beside each other part that holds an answering row linked to it."""
     sizes = [side["set"].map(len).to_numpy() for side in (asking, answering)]
     parts = [side["part"].to_numpy() for side in (asking, answering)]
     rows = [side["row"].to_numpy() for side in (asking, answering)]
@@ -269,8 +269,7 @@ def _links(asking: pd.DataFrame, answering: pd.DataFrame) -> list[tuple[int, int
         mark[np.searchsorted(known, own)] = True
         common = np.bincount(owner[mark[place]], minlength=len(theirs))
         linked = likely[i, theirs] & (100 * common >= PERCENT * (len(own) + sizes[1][theirs] - common))
-        for j in theirs[linked][np.unique(parts[1][theirs[linked]], return_index=True)[1]]:
-            found.append((int(rows[0][i]), int(rows[1][j])))
+        found += [(int(parts[0][i]), int(part)) for part in np.unique(parts[1][theirs[linked]])]
     return found
 
 
