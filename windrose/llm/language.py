@@ -202,4 +202,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return shared.value.predict(texts)
 
-    return docs.withColumn("language", F.pandas_udf(predict, "lang_pred string, score double")("text"))
+    # Called nondeterministic so that a filter on the result doesn't make Spark parse every text twice.
+    found = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
+    return docs.withColumn("language", found("text"))
