@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrose.operators import actions, faults, features, forest, impact, priority, records, reports, telemetry, trace
+from windrose.operators import (
+    actions, comparisons, faults, features, forest, impact, incidents, priority, records, reports, telemetry, trace,
+)
 from windrose.plans.fleet import FleetJob
 from windrose.schema import PLAN_RECORDS_SCHEMA
 from windrose.session import checkpoint_root, new_work_dir, publish, stage
@@ -478,3 +480,47 @@ def risk_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def loss_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy lost per turbine model, free-text model variants merged."""
     return reports.loss_by_model(loss_summary(spark, data_dir), Tables(spark, data_dir).assets())
+
+
+def alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of flagged hours per turbine, one row per incident."""
+    return incidents.alarm_episodes(stages(spark, data_dir).scored)
+
+
+def availability_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of zero availability with the energy that was expected in them."""
+    readings = Tables(spark, data_dir).readings()
+    return incidents.availability_outages(telemetry.ingest_telemetry(readings), telemetry.hourly_expected_power(readings))
+
+
+def loss_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy and money lost per diagnosed fault code."""
+    return incidents.loss_by_cause(stages(spark, data_dir).risk)
+
+
+def model_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per turbine model: share of faulty turbines, mean anomaly score and mean risk."""
+    p = stages(spark, data_dir)
+    return comparisons.model_reliability(p.risk, p.labels, p.assets)
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty-bin histograms of anomaly score and flag persistence, healthy against faulty."""
+    p = stages(spark, data_dir)
+    return comparisons.score_histogram(p.scored, p.labels)
+
+
+def faulty_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First week of actual and expected power of every faulty turbine and one healthy one."""
+    p = stages(spark, data_dir)
+    return comparisons.faulty_first_week(p.hourly, p.labels)
+
+
+def neighbour_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each turbine's signals stray from those of its site in the same hours."""
+    return comparisons.neighbour_deviation(telemetry.hourly_means(Tables(spark, data_dir).readings()))
+
+
+def plan_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Urgency of live plans against that of rule-based plans for the same turbines."""
+    return records.plan_agreement(Tables(spark, data_dir).plan_records())

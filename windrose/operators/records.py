@@ -99,6 +99,32 @@ def plan_coverage(priority: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def plan_agreement(records: DataFrame) -> DataFrame:
+    """How often live and rule-based plans give the same turbine the same urgency, per scenario.
+
+    Each turbine's latest plan of either kind counts; turbines without both are left out.
+    """
+    plans = distinct_plans(records).select(
+        F.lower(F.trim("scenario")).alias("scenario"),
+        "turbine_id",
+        "agent_mode",
+        F.coalesce(normalized_urgency(F.col("urgency")), F.lit("low")).alias("urgency"),
+        F.struct("created_at", "plan_id").alias("made"),
+    )
+    latest = [
+        F.max_by("urgency", F.when(F.col("agent_mode") == mode, F.col("made"))).alias(f"{mode}_urgency")
+        for mode in ("live", "rules")
+    ]
+    both = plans.groupBy("scenario", "turbine_id").agg(*latest).dropna(subset=["live_urgency", "rules_urgency"])
+    pairs = both.groupBy("scenario", "live_urgency", "rules_urgency").agg(F.count(F.lit(1)).alias("turbines"))
+    compared = F.sum("turbines").over(Window.partitionBy("scenario"))
+    return pairs.select(
+        "*",
+        (F.col("live_urgency") == F.col("rules_urgency")).alias("agrees"),
+        (F.col("turbines") / compared).alias("share"),
+    )
+
+
 EXPORT_COLUMNS = [
     "turbine_id",
     "urgency",
@@ -156,3 +182,16 @@ SELECT coalesce(turbine_id, '') AS turbine_id, coalesce(urgency, '') AS urgency,
        coalesce(fault_hypothesis, '') AS fault_hypothesis, coalesce(recommended_action, '') AS recommended_action,
        coalesce(rationale, '') AS rationale, coalesce(scenario, '') AS scenario, coalesce(agent_mode, '') AS agent_mode
 FROM plans"""
+
+PLAN_AGREEMENT_SQL = "WITH " + DISTINCT_PLANS_CTE + """,
+latest AS (
+  SELECT lower(trim(scenario)) AS scenario, turbine_id, agent_mode, coalesce(lower(trim(urgency)), 'low') AS urgency
+  FROM plans
+  QUALIFY row_number() OVER (
+    PARTITION BY lower(trim(scenario)), turbine_id, agent_mode ORDER BY created_at DESC, plan_id DESC) = 1
+)
+SELECT a.scenario, a.urgency AS live_urgency, b.urgency AS rules_urgency, count(*) AS turbines,
+       a.urgency = b.urgency AS agrees, count(*) / sum(count(*)) OVER (PARTITION BY a.scenario) AS share
+FROM latest a JOIN latest b USING (scenario, turbine_id)
+WHERE a.agent_mode = 'live' AND b.agent_mode = 'rules'
+GROUP BY a.scenario, a.urgency, b.urgency"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrose.functions.columns import clip01, display_label
@@ -120,31 +120,36 @@ def signal_histogram(
     constant signal is widened by 0.5 either side. Every bin gets a row.
     """
     df = attach_labels(hourly.select("turbine_id", *signals), labels)
+    return histogram(df, "signal", signals, F.array(F.lit("all"), "fault_type"), bins)
+
+
+def histogram(df: DataFrame, name: str, columns: Sequence[str], groups: Column, bins: int) -> DataFrame:
+    """Equal-width bins of several ``columns`` per group; a row counts in each group that the array ``groups`` lists.
+
+    Returns ``name`` (of the column), grp, bin, bin_low, bin_high and count.
+    """
     long = df.select(
-        "fault_type",
-        F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).cast("double").alias("v")) for s in signals])).alias("_s"),
-    ).select("fault_type", "_s.signal", "_s.v").filter(F.col("v").isNotNull())
-    grouped = long.select(
-        "signal", "v", F.explode(F.array(F.lit("all"), F.col("fault_type"))).alias("grp")
-    )
-    bounds = grouped.groupBy("signal", "grp").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
-    bounds = bounds.withColumns(
-        {
-            "_lo": F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5).otherwise(F.col("_lo")),
-            "_hi": F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")),
-        }
+        groups.alias("grps"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("v")) for c in columns])),
+    ).filter(F.col("v").isNotNull())
+    grouped = long.select(name, "v", F.explode("grps").alias("grp"))
+    bounds = grouped.groupBy(name, "grp").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
+    flat = F.col("_lo") == F.col("_hi")
+    bounds = bounds.select(
+        name, "grp", F.when(flat, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
+        F.when(flat, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
     )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    binned = grouped.join(bounds, ["signal", "grp"])
+    binned = grouped.join(bounds, [name, "grp"])
     # The bin position is snapped to 9 decimals before flooring, so a value on a
     # bin edge lands in the same bin whatever the last bits of its mean.
     k = F.least(F.floor(F.round((F.col("v") - F.col("_lo")) / width, 9)).cast("long") + 1, F.lit(bins).cast("long"))
-    counts = binned.groupBy("signal", "grp", k.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    all_bins = bounds.select("signal", "grp", "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    counts = binned.groupBy(name, "grp", k.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    all_bins = bounds.select(name, "grp", "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     all_bins = all_bins.withColumn("bin", F.col("bin").cast("long"))
-    out = all_bins.join(counts, ["signal", "grp", "bin"], "left")
+    out = all_bins.join(counts, [name, "grp", "bin"], "left")
     return out.select(
-        "signal",
+        name,
         "grp",
         "bin",
         (F.col("_lo") + (F.col("bin") - 1) * width).alias("bin_low"),

@@ -6,7 +6,7 @@ Queries whose results depend on the isolation forest have no SQL here.
 
 from __future__ import annotations
 
-from windrose.operators import faults, features, impact, priority, records, reports, telemetry, trace
+from windrose.operators import comparisons, faults, features, impact, incidents, priority, records, reports, telemetry, trace
 from windrose.streaming import hourly as stream
 
 
@@ -41,6 +41,10 @@ def oracle_sql() -> dict[str, str]:
         "export_plan_records": records.PLAN_EXPORT_SQL,
         "trace_stats": trace.TRACE_STATS_SQL,
         "loss_by_model": reports.LOSS_BY_MODEL_SQL,
+        "availability_outages": incidents.OUTAGES_SQL,
+        "faulty_first_week": comparisons.FAULTY_FIRST_WEEK_SQL,
+        "neighbour_deviation": comparisons.NEIGHBOUR_DEVIATION_SQL,
+        "plan_agreement": records.PLAN_AGREEMENT_SQL,
         "refresh_hourly_means": telemetry.HOURLY_MEANS_SQL,
         "stream_hourly_telemetry": stream.STREAM_HOURLY_SQL,
         "stream_daily_loss": stream.STREAM_DAILY_LOSS_SQL,
