@@ -57,6 +57,11 @@ def hour_start(ts: Column | str) -> Column:
     )
 
 
+def delivery_deadline(ts: Column | str, lateness_hours: float) -> Column:
+    """When deliveries of a reading stop counting: the end of its hour plus the allowed lateness."""
+    return hour_start(ts) + F.make_dt_interval(mins=F.lit(int(round(60 * (1.0 + lateness_hours)))))
+
+
 def expected_power(wind: Column | str, spec: TurbineSpec = TurbineSpec()) -> Column:
     """Power curve: 0 below cut-in and from cut-out, rated above rated wind, cubic between."""
     w = col(wind)

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.operators import (
-    actions, comparisons, faults, features, forest, impact, incidents, priority, records, reports, telemetry, trace,
+    actions, comparisons, curves, deliveries, faults, features, forest, impact, incidents, priority, records, reports,
+    telemetry, trace, validation,
 )
 from windrose.plans.fleet import FleetJob
+from windrose.plans.windows import compare_windows
 from windrose.schema import PLAN_RECORDS_SCHEMA
 from windrose.session import checkpoint_root, new_work_dir, publish, stage
 from windrose.sources import sinks
@@ -521,6 +523,40 @@ def neighbour_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.neighbour_deviation(telemetry.hourly_means(Tables(spark, data_dir).readings()))
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per turbine, an account of all raw deliveries: repeats, corrections, late ones, missing values, empty hours."""
+    return deliveries.delivery_audit(Tables(spark, data_dir).readings())
+
+
+def _producing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return curves.producing_readings(telemetry.ingest_telemetry(t.readings()), t.assets())
+
+
+def measured_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median power per turbine model and half-metre wind bin, beside the ideal curve."""
+    return curves.measured_power_curve(_producing_readings(spark, data_dir))
+
+
+def performance_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turbines by their output against the measured curve of their model; the curve is written as a table."""
+    readings = _producing_readings(spark, data_dir)
+    curve = stage(curves.measured_power_curve(readings), new_work_dir(spark, "power_curve"))
+    return curves.performance_index(readings, curve, fault_labels(spark, data_dir))
+
+
+def window_comparison(spark: SparkSession, data_dir: str, windows: tuple[int, ...] = (24, 72)) -> DataFrame:
+    """The maintenance ranking with rolling features over 24 and over 72 rows, each from its own run."""
+    t = Tables(spark, data_dir)
+    return compare_windows(spark, t.readings(), t.assets(), windows)
+
+
+def cross_validate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag rate and separation per fault type, each turbine judged by a forest that has not seen it."""
+    p = stages(spark, data_dir)
+    return validation.cross_validate(p.features, p.labels)
+
+
 def plan_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Urgency of live plans against that of rule-based plans for the same turbines."""
     return records.plan_agreement(Tables(spark, data_dir).plan_records())

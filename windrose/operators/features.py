@@ -70,10 +70,10 @@ def build_features(hourly: DataFrame, by: Sequence[str] = (), window: int = WIND
     return df.filter(F.col("gap_roll_mean" + suffix).isNotNull() & F.col("gap_roll_max" + suffix).isNotNull())
 
 
-def complete_rows(features: DataFrame) -> Column:
+def complete_rows(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> Column:
     """True where all 11 model features are non-NULL."""
     cond = F.lit(True)
-    for c in FEATURE_COLUMNS:
+    for c in columns:
         cond = cond & F.col(c).isNotNull()
     return cond
 

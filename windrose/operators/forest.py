@@ -15,8 +15,7 @@ MLlib has no isolation forest, so it is built from DataFrame operations:
    group and independent of data size, is broadcast; a scalar pandas UDF
    scores Arrow batches of only the 11 feature columns.
 4. **Flag.** The cut is the 95th percentile (1 - contamination) of training
-   scores, exact up to ``exact_threshold_rows`` rows and ``percentile_approx``
-   beyond.
+   scores, by ``percentile_approx`` at every size.
 
 All of it takes optional ``by`` columns, so one job fits one forest per fleet.
 """
@@ -37,7 +36,7 @@ from pyspark.sql import types as T
 
 from windrose.operators import forest_kernel
 from windrose.operators.features import complete_rows, rolling_frame
-from windrose.params import FEATURE_COLUMNS, WINDOW_ROWS, ForestParams
+from windrose.params import FEATURE_COLUMNS, WINDOW_ROWS, ForestParams, model_features
 from windrose.schema import require_columns
 
 cloudpickle.register_pickle_by_value(forest_kernel)
@@ -133,12 +132,14 @@ def _with_group_values(df: DataFrame, by: Sequence[str], rows: list[dict], cols:
     return df.join(F.broadcast(small), list(by), "left")
 
 
-def _training_rows(features: DataFrame, by: Sequence[str]) -> DataFrame:
-    require_columns(features, [*FEATURE_COLUMNS, "turbine_id", "timestamp"], "feature table")
-    return features.filter(complete_rows(features)).select(*by, "turbine_id", "timestamp", *FEATURE_COLUMNS)
+def _training_rows(features: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    require_columns(features, [*columns, "turbine_id", "timestamp"], "feature table")
+    return features.filter(complete_rows(features, columns)).select(*by, "turbine_id", "timestamp", *columns)
 
 
-def _grow(train: DataFrame, by: Sequence[str], params: ForestParams) -> tuple[pd.DataFrame, pd.DataFrame]:
+def _grow(
+    train: DataFrame, by: Sequence[str], params: ForestParams, columns: Sequence[str]
+) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Sample and grow all trees; returns (nodes, groups with n_train and psi)."""
     counts = train.groupBy(*by).agg(F.count(F.lit(1)).alias("n_train")).collect()
     counts = [r.asDict() for r in counts if r["n_train"] > 0]
@@ -157,7 +158,7 @@ def _grow(train: DataFrame, by: Sequence[str], params: ForestParams) -> tuple[pd
     hashed = train.withColumn("_h", _row_hash(params.seed)).withColumn("_ts_text", F.col("timestamp").cast("string"))
     key_fields = [f for f in train.schema.fields if f.name in by]
     out_schema = T.StructType(key_fields + NODE_FIELDS)
-    seed, feats, keys = params.seed, list(FEATURE_COLUMNS), list(by)
+    seed, feats, keys = params.seed, list(columns), list(by)
     grow_group = forest_kernel.grow_group
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -171,7 +172,7 @@ def _grow(train: DataFrame, by: Sequence[str], params: ForestParams) -> tuple[pd
         cand = (
             staged.select("*", F.inline(drawn))
             .select(*by, "tree_id", "_key", F.col("psi").cast("long").alias("_psi"), "turbine_id", "_ts_text",
-                    *FEATURE_COLUMNS)
+                    *columns)
         )
         nodes = cand.groupBy(*by, "tree_id").applyInPandas(grow, out_schema).toPandas()
         # A tree whose cut left fewer than psi candidates reports node -1; such
@@ -195,7 +196,7 @@ def raw_scores(df: DataFrame, model: ForestModel, out: str = "_iso_score") -> Da
     scorer = forest_kernel.make_scorer(bc, len(model.by), list(model.features))
     udf = F.pandas_udf(scorer, T.DoubleType())
     arg = F.struct(*[F.col(c) for c in model.by], *[F.col(c) for c in model.features])
-    return df.withColumn(out, F.when(complete_rows(df), udf(arg)))
+    return df.withColumn(out, F.when(complete_rows(df, model.features), udf(arg)))
 
 
 def _score_stats(scored: DataFrame, model: ForestModel, col: str, with_threshold: bool) -> list[dict]:
@@ -217,15 +218,20 @@ def _set_thresholds(model: ForestModel, stats: list[dict]) -> None:
         model.groups = groups.assign(threshold=th["threshold"].iloc[0] if len(th) else None)
 
 
-def fit_forest(features: DataFrame, by: Sequence[str] = (), params: ForestParams = ForestParams()) -> ForestModel:
+def fit_forest(
+    features: DataFrame,
+    by: Sequence[str] = (),
+    params: ForestParams = ForestParams(),
+    columns: Sequence[str] = FEATURE_COLUMNS,
+) -> ForestModel:
     """Fit one forest per group on all complete feature rows, with its flag threshold.
 
     Raises ValueError if a feature column is absent or no row is complete.
     """
     by = tuple(by)
-    train = _training_rows(features, by)
-    nodes, groups = _grow(train, by, params)
-    model = ForestModel(nodes, groups, by, params)
+    train = _training_rows(features, by, columns)
+    nodes, groups = _grow(train, by, params, columns)
+    model = ForestModel(nodes, groups, by, params, tuple(columns))
     _set_thresholds(model, _score_stats(raw_scores(train, model), model, "_iso_score", True))
     return model
 
@@ -279,8 +285,9 @@ def detect_anomalies(
     one aggregate gives both the flag threshold and the scaling bounds.
     """
     by = tuple(by)
-    nodes, groups = _grow(_training_rows(features, by), by, params)
-    model = ForestModel(nodes, groups, by, params)
+    columns = model_features(window)
+    nodes, groups = _grow(_training_rows(features, by, columns), by, params, columns)
+    model = ForestModel(nodes, groups, by, params, columns)
     scored = raw_scores(features, model).persist()
     stats = _score_stats(scored, model, "_iso_score", True)
     _set_thresholds(model, stats)

@@ -128,19 +128,22 @@ def histogram(df: DataFrame, name: str, columns: Sequence[str], groups: Column,
 
     Returns ``name`` (of the column), grp, bin, bin_low, bin_high and count.
     """
-    long = df.select(
-        groups.alias("grps"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("v")) for c in columns])),
-    ).filter(F.col("v").isNotNull())
-    grouped = long.select(name, "v", F.explode("grps").alias("grp"))
-    bounds = grouped.groupBy(name, "grp").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
+    df = df.select(groups.alias("grps"), *[F.col(c).cast("double").alias(c) for c in columns])
+    # Bounds of all columns in one pass, first per combination of groups.
+    ends = [F.struct(F.min(c).alias("_lo"), F.max(c).alias("_hi")).alias(c) for c in columns]
+    each = F.inline(F.array(*[F.struct(F.lit(c).alias(name), F.col(c)["_lo"].alias("_lo"), F.col(c)["_hi"].alias("_hi")) for c in columns]))
+    bounds = df.groupBy("grps").agg(*ends).select("grps", each).select(name, F.explode("grps").alias("grp"), "_lo", "_hi")
+    bounds = bounds.groupBy(name, "grp").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")).filter("_lo is not null")
+    long = df.select("grps", F.inline(F.array(*[F.struct(F.lit(c).alias(name), F.col(c).alias("v")) for c in columns])))
+    grouped = long.filter(F.col("v").isNotNull()).select(name, "v", F.explode("grps").alias("grp"))
     flat = F.col("_lo") == F.col("_hi")
     bounds = bounds.select(
         name, "grp", F.when(flat, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
         F.when(flat, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
     )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    binned = grouped.join(bounds, [name, "grp"])
+    # One row per column and kind of fault, so it is broadcast; the rows are counted where they are.
+    binned = grouped.join(F.broadcast(bounds), [name, "grp"])
     # The bin position is snapped to 9 decimals before flooring, so a value on a
     # bin edge lands in the same bin whatever the last bits of its mean.
     k = F.least(F.floor(F.round((F.col("v") - F.col("_lo")) / width, 9)).cast("long") + 1, F.lit(bins).cast("long"))

@@ -6,7 +6,9 @@ Queries whose results depend on the isolation forest have no SQL here.
 
 from __future__ import annotations
 
-from windrose.operators import comparisons, faults, features, impact, incidents, priority, records, reports, telemetry, trace
+from windrose.operators import (
+    comparisons, curves, deliveries, faults, features, impact, incidents, priority, records, reports, telemetry, trace,
+)
 from windrose.streaming import hourly as stream
 
 
@@ -44,6 +46,9 @@ def oracle_sql() -> dict[str, str]:
         "availability_outages": incidents.OUTAGES_SQL,
         "faulty_first_week": comparisons.FAULTY_FIRST_WEEK_SQL,
         "neighbour_deviation": comparisons.NEIGHBOUR_DEVIATION_SQL,
+        "delivery_audit": deliveries.DELIVERY_AUDIT_SQL,
+        "measured_power_curve": curves.MEASURED_CURVE_SQL,
+        "performance_index": curves.PERFORMANCE_INDEX_SQL,
         "plan_agreement": records.PLAN_AGREEMENT_SQL,
         "refresh_hourly_means": telemetry.HOURLY_MEANS_SQL,
         "stream_hourly_telemetry": stream.STREAM_HOURLY_SQL,

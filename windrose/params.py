@@ -9,21 +9,29 @@ from __future__ import annotations
 import warnings
 from dataclasses import dataclass, field
 
-# The 11 model features, in model order: the relative power gap followed by
-# the ten rolling features added by ``build_features``.
-FEATURE_COLUMNS = (
-    "power_gap_pct",
-    "gap_roll_mean_24h",
-    "gap_roll_max_24h",
-    "nacelle_temp_roll_mean_24h",
-    "nacelle_temp_trend_24h",
-    "gear_oil_temp_roll_mean_24h",
-    "gear_oil_temp_trend_24h",
-    "vib_roll_mean_24h",
-    "vib_trend_24h",
-    "yaw_abs",
-    "pitch_roll_std_24h",
-)
+# Window length in rows for all rolling features.
+WINDOW_ROWS = 24
+
+
+def model_features(window: int = WINDOW_ROWS) -> tuple[str, ...]:
+    """The 11 model features, in model order: the relative power gap followed by
+    the ten features that ``build_features`` adds for this window length."""
+    return (
+        "power_gap_pct",
+        f"gap_roll_mean_{window}h",
+        f"gap_roll_max_{window}h",
+        f"nacelle_temp_roll_mean_{window}h",
+        f"nacelle_temp_trend_{window}h",
+        f"gear_oil_temp_roll_mean_{window}h",
+        f"gear_oil_temp_trend_{window}h",
+        f"vib_roll_mean_{window}h",
+        f"vib_trend_{window}h",
+        "yaw_abs",
+        f"pitch_roll_std_{window}h",
+    )
+
+
+FEATURE_COLUMNS = model_features()
 
 # The six averaged signals of a reading.
 SIGNAL_COLUMNS = (
@@ -127,7 +135,5 @@ class PlanParams:
     pitch_gap_above: float = 0.20
 
 
-# Window length in rows for all rolling features.
-WINDOW_ROWS = 24
 # Energy price in EUR per MWh.
 PRICE_EUR_PER_MWH = 50.0

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from windrose.operators import actions, forest, impact, priority, reports, risk, telemetry
 from windrose.operators.features import build_features
-from windrose.params import ForestParams, PlanParams, PriorityParams, RiskParams, TurbineSpec
+from windrose.params import WINDOW_ROWS, ForestParams, PlanParams, PriorityParams, RiskParams, TurbineSpec
 from windrose.session import stage
 
 
@@ -40,6 +40,7 @@ class FleetJob:
         risk_params: RiskParams = RiskParams(),
         priority_params: PriorityParams = PriorityParams(),
         plan_params: PlanParams = PlanParams(),
+        window: int = WINDOW_ROWS,
     ):
         self.spark = spark
         self.readings = readings
@@ -52,6 +53,7 @@ class FleetJob:
         self.risk_params = risk_params.validate()
         self.priority_params = priority_params
         self.plan_params = plan_params
+        self.window = window
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if self.out_dir:
@@ -77,11 +79,11 @@ class FleetJob:
 
     @cached_property
     def features(self) -> DataFrame:
-        return self._keep(build_features(self.hourly, self.by), "features")
+        return self._keep(build_features(self.hourly, self.by, self.window), "features")
 
     @cached_property
     def _anomalies(self) -> tuple[DataFrame, forest.ForestModel]:
-        scored, model = forest.detect_anomalies(self.features, self.by, self.forest_params)
+        scored, model = forest.detect_anomalies(self.features, self.by, self.forest_params, self.window)
         return self._keep(scored, "scored"), model
 
     @property
@@ -94,7 +96,7 @@ class FleetJob:
 
     @cached_property
     def risk(self) -> DataFrame:
-        return self._keep(risk.assess_risk(self.scored, self.by, self.risk_params), "risk")
+        return self._keep(risk.assess_risk(self.scored, self.by, self.risk_params, window=self.window), "risk")
 
     @cached_property
     def risk_summary(self) -> DataFrame:

@@ -15,12 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set a fresh local one only if none is configured."""
+    """The session's checkpoint folder; set a fresh local one only if none is configured and Spark runs locally.
+
+    Raises ValueError on a cluster without one: executors would write to disks that no other machine sees.
+    """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="windrose-")
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from windrose.functions.columns import hour_start, nan_to_null
+from windrose.functions.columns import delivery_deadline, hour_start, nan_to_null
 from windrose.operators.impact import hourly_energy_loss
 from windrose.operators.telemetry import (
     HOURLY_COLUMNS_SQL,
@@ -42,9 +42,6 @@ from windrose.schema import READINGS_SCHEMA
 
 def counted(readings: DataFrame, lateness_hours: float = 2.0) -> DataFrame:
     """Deliveries within the allowed lateness, NaN as NULL and labels defaulted."""
-    deadline = hour_start("timestamp") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(int(round(60 * (1.0 + lateness_hours)))), F.lit(0)
-    )
     clean = readings.select(
         "timestamp",
         "turbine_id",
@@ -52,7 +49,7 @@ def counted(readings: DataFrame, lateness_hours: float = 2.0) -> DataFrame:
         F.coalesce(F.col("fault_type"), F.lit(NO_FAULT)).alias("fault_type"),
         "received_at",
     )
-    return clean.filter(F.col("received_at") < deadline)
+    return clean.filter(F.col("received_at") < delivery_deadline("timestamp", lateness_hours))
 
 
 def daily_loss(hourly: DataFrame, price_eur_per_mwh: float = PRICE_EUR_PER_MWH) -> DataFrame:
