@@ -17,9 +17,10 @@ from windrose.session import new_work_dir, stage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; fill in the language where it is missing."""
-    found = language.identify(docs, language.learn(docs)).where(F.col("language.lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "language.lang_pred")).select(docs.columns)
+    """Drop documents without any letter; fill in the language where it is missing and others teach it."""
+    found = language.identify(docs.where(r"text rlike '\\p{L}'"), language.learn(docs))
+    learned = F.nullif("language.lang_pred", F.lit(language.UNKNOWN))
+    return found.withColumn("lang", F.coalesce("lang", learned)).select(docs.columns)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:

@@ -36,6 +36,13 @@ def test_stages_keep_clean_documents_and_one_of_each_copy(spark, tmp_path):
     assert {r.doc_id for r in stages["packing"](spark, docs, "").collect()} == {2, 4, 5}
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    rows = [(1, "a clean text"), (2, "漢字"), (3, "42 !!"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "cast(null as string) as lang")
+    left = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in left} == {(1, None), (2, None)}
+
+
 def test_odd_documents_run_through(spark, tmp_path):
     docs = spark.createDataFrame(documents(), "doc_id long, text string")
     docs = docs.selectExpr("*", "if(doc_id % 2 = 0, 'en', null) as lang", "null as source", "null as n_chars", "1 as row", "2 as doc")
