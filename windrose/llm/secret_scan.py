@@ -2,13 +2,16 @@
 
 A string near a word such as "credential" is compressed with a dictionary that
 holds common identifiers and the text around it. What such a dictionary can't
-shorten is neither code nor prose, and is reported too.
+shorten is neither code nor prose, and is reported too. From there the search
+goes on, so that a secret over many lines is found to its end.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from hashlib import sha256
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -26,10 +29,15 @@ ACCESS = re.compile("AKIA[A-Z0-9]+")
 #: Shortest value after an assignment, access key and run of hexadecimal digits.
 SHORTEST = {"assign": 12, "access": 18, "hex": 16}
 
-#: Words that make a string beside them suspicious, and how far they reach.
+#: Words that make a string beside them suspicious, and how far they, and each string found new, reach.
 SENSITIVE = ("credential", "bearer", "authorization", "private", "passphrase", "signature", *ASSIGN_WORDS)
 REACH = 48
 CANDIDATE = re.compile("[A-Za-z0-9+/_=-]{20,}")
+#: A line of Base64 right below another, in plain text or in a quoted string with "\n", and the footer of a key below it.
+_BREAK = r"(?:\r?\n[ \t]*|(?:\\r)?\\(?=n))"
+LINE = re.compile(rf"""{_BREAK}([A-Za-z0-9+/]+={{0,2}})(?![^\s\\"'`,;])({_BREAK}n?-----END)?""")
+#: A word or number, which may stand below a secret without being its last line.
+PLAIN = re.compile("[A-Z]?[a-z]*|[A-Z]+|[0-9]+")
 #: Text on either side that joins the dictionary.
 AROUND = 400
 #: Compressed bytes that each character adds, from which a string counts as new.
@@ -72,25 +80,44 @@ def _added_bytes(text: str, start: int, end: int) -> float:
     return (len(packer.compress(text[start:end].encode())) - len(packer.compress(b""))) / (end - start)
 
 
+def _lines_below(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The other lines of a secret that begins with this one: all of its length, and a shorter last one."""
+    lines: list[tuple[int, int]] = []
+    size = end - start
+    while line := LINE.match(text, end):
+        left = size - len(line[1])
+        if left < 0 or left and not line[2] and (not lines or PLAIN.fullmatch(line[1])):
+            break
+        lines.append(line.span(1))
+        end = line.end(1)
+        if left:
+            break
+    return lines
+
+
 def _novel_spans(text: str, lower: str, base: list[Span]) -> list[Span]:
     """Strings of letters and digits beside a sensitive word that compression can't explain, outside all base spans."""
     if len(lower) != len(text):  # a few characters change their length in lower case
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text)
-    spans: set[Span] = set()
+    found: set[tuple[int, int]] = set()
     for word in SENSITIVE:
         at = lower.find(word)
         while at >= 0:
-            stop = at + len(word) + REACH
-            for m in CANDIDATE.finditer(text, at + len(word)):
-                if m.start() > stop:
-                    break
-                span = (m.start(), 3, m.end())
+            at += len(word)
+            start, stop = at, at + REACH
+            # What follows a string found before has been searched from there.
+            while (m := CANDIDATE.search(text, start)) and m.start() <= stop and m.span() not in found:
+                start = m.end()
                 mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-                free = all(m.end() <= s or e <= m.start() for s, _, e in base)
-                if mixed and free and span not in spans and _added_bytes(text, *m.span()) >= NOVEL:
-                    spans.add(span)
-            at = lower.find(word, at + len(word))
-    return sorted(spans)
+                if mixed and _added_bytes(text, *m.span()) >= NOVEL:
+                    lines = [m.span(), *_lines_below(text, *m.span())]
+                    found.update(lines)
+                    start = lines[-1][1]
+                    stop = start + REACH
+            at = lower.find(word, at)
+    starts = [start for start, _, _ in base]
+    ends = [0, *accumulate((end for _, _, end in base), max)]
+    return sorted((start, 3, end) for start, end in found if ends[bisect_left(starts, end)] <= start)
 
 
 def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
