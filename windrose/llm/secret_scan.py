@@ -73,8 +73,15 @@ def _base_spans(text: str, lower: str) -> list[Span]:
 
 
 def _added_bytes(text: str, start: int, end: int) -> float:
-    """Bytes that the string adds for each of its characters once its surroundings are known."""
-    known = f"{IDENTIFIERS} {text[max(0, start - AROUND) : start]} {text[end : end + AROUND]}".encode("utf-8", "replace")
+    """Bytes that the string adds for each of its characters once its surroundings are known, without copies of itself."""
+    # A copy may stand under another name: of "_key=abc" only "abc" counts.
+    value = max(text[start:end].split("="), key=len).strip("+/_-")
+    # Copies that the border of the surroundings cuts are read whole; blanks in their place keep all positions.
+    wide = AROUND + len(value)
+    before, after = (
+        part.replace(value, " " * len(value)) if value else part for part in (text[max(0, start - wide) : start], text[end : end + wide])
+    )
+    known = f"{IDENTIFIERS} {before[-AROUND:]} {after[:AROUND]}".encode("utf-8", "replace")
     primed = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False, write_checksum=False, write_dict_id=False)
     return (len(packer.compress(text[start:end].encode())) - len(packer.compress(b""))) / (end - start)
