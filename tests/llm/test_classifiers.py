@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 
 from tests.conftest import data_dir
@@ -48,6 +49,17 @@ def test_odd_texts_have_a_language(spark):
     assert {r.language.lang_pred for r in language.identify(frame(spark, ODD), untaught).collect()} == {"und"}
 
 
+def test_languages_without_blanks_are_told_apart():
+    rng = random.Random(2)
+    # Made-up words, in the scripts of Chinese (two languages with other words), Japanese and Korean.
+    scripts = {"zh": (0x4E00, 0x9FA5), "yue": (0x4E00, 0x9FA5), "ja": (0x3041, 0x3096), "ko": (0xAC00, 0xD7A3)}
+    words = {lang: ["".join(chr(rng.randint(*ends)) for _ in range(rng.choice([1, 2, 2, 3]))) for _ in range(800)] for lang, ends in scripts.items()}
+    texts = {lang: ["".join(rng.choices(own, k=100)) for _ in range(60)] for lang, own in words.items()}
+    model = language.LanguageModel({lang: own[:40] for lang, own in texts.items()})
+    for lang, own in texts.items():
+        assert set(model.predict(pd.Series(own[40:])).lang_pred) == {lang}
+
+
 def test_phrases_are_longest_matches():
     rng = random.Random(5)
     texts = {lang: ["".join(rng.choices(letters, k=300))] for lang, letters in (("x", "ab "), ("y", "abc "))}

@@ -7,6 +7,9 @@ language that needs the fewest phrases, normalised to bits per letter, wins.
 
 from __future__ import annotations
 
+import sys
+from functools import cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,8 +19,9 @@ from windrose.llm.chunks import batches
 
 #: The bound of the training sample: texts per language, and letters taken from each of them.
 TEXTS, LETTERS = 128, 200
-#: Letters told apart, the most frequent ones of the sample; the rest share one symbol.
-ALPHABET = 60
+#: Letters with a symbol of their own, the most frequent ones of the sample; the rest share so many symbols. Neighbours
+#: in Unicode get different ones, so small alphabets stay whole and words of large scripts can be told apart.
+ALPHABET, SHARED = 60, 64
 #: Texts are parsed in stretches of this many symbols side by side; a phrase never crosses their borders.
 STRETCH = 512
 
@@ -59,13 +63,16 @@ class LanguageModel:
         self.languages = sorted(texts)
         joined = {lang: " ".join(texts[lang]).lower() for lang in self.languages}
         points = np.concatenate([_points(t) for t in joined.values()]) if joined else np.empty(0, np.uint32)
-        points = points[_is_letter(points)]
+        points = points[_letters()[points]]
         seen, counts = np.unique(points, return_counts=True)
         top = seen[np.argsort(-counts, kind="stable")[:ALPHABET]]
-        # Symbols: 0 for padding, 1 for all that is no letter, 2 for rare letters, then the frequent letters.
-        self.width = 3 + ALPHABET
-        self.rare = 2
+        # Symbols: 0 for padding, 1 for all that is no letter, 2 for letters unlike any in the sample, then the frequent
+        # letters, then the shared symbols that the sample needs.
         self.frequent = {int(p): 3 + i for i, p in enumerate(top)}
+        shared = np.unique(np.setdiff1d(seen, top) % SHARED)
+        self.shared = np.full(SHARED, 2, np.uint8)
+        self.shared[shared] = 3 + len(top) + np.arange(len(shared))
+        self.width = 3 + len(top) + len(shared)
         starts, tables, self.bits = [], [], []
         size = 0
         for lang in self.languages:
@@ -87,12 +94,7 @@ class LanguageModel:
 
     def symbols(self, text: str) -> np.ndarray:
         """A lower-cased text as symbols: all between two words is one blank, and blanks stand at both ends."""
-        points = _points(f" {text} ")
-        lookup = _lookup(self)
-        symbols = lookup[np.minimum(points, len(lookup) - 1)]
-        high = points >= len(lookup) - 1
-        if high.any():
-            symbols[high] = np.where(_is_letter(points[high]), self.rare, 1)
+        symbols = _lookup(self)[_points(f" {text} ")]
         blank = symbols == 1
         blank[1:] &= blank[:-1]
         blank[0] = False
@@ -156,18 +158,18 @@ def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
 
 
-def _is_letter(points: np.ndarray) -> np.ndarray:
-    kinds, which = np.unique(points, return_inverse=True)
-    return np.array([chr(p).isalpha() for p in kinds.tolist()], bool)[which] if len(kinds) else np.empty(0, bool)
+@cache
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.fromiter((chr(p).isalpha() for p in range(sys.maxunicode + 1)), bool)
 
 
 def _lookup(model: LanguageModel) -> np.ndarray:
-    """Symbols of the code points below U+3000, built once per process."""
+    """Symbols of all code points, built once per process."""
     if "lookup" not in _lookups or _lookups["of"] is not model:
-        table = np.array([2 if chr(p).isalpha() else 1 for p in range(0x3001)], np.uint8)
-        for point, symbol in model.frequent.items():
-            if point < 0x3000:
-                table[point] = symbol
+        points = np.arange(sys.maxunicode + 1)
+        table = np.where(_letters(), model.shared[points % SHARED], 1).astype(np.uint8)
+        table[list(model.frequent)] = list(model.frequent.values())
         _lookups.update(lookup=table, of=model)
     return _lookups["lookup"]
 
