@@ -60,6 +60,17 @@ def test_languages_without_blanks_are_told_apart():
         assert set(model.predict(pd.Series(own[40:])).lang_pred) == {lang}
 
 
+def test_a_shared_header_does_not_hide_the_language(spark):
+    rng = random.Random(4)
+    words = {"de": "der die das und nicht mit auf eine wird auch".split(), "es": "el los que una con por para como pero sus".split()}
+    header = "this text may be copied and changed by all who keep this notice " * 4
+    rows = [(header + " ".join(rng.choices(own, k=400)), lang) for lang, own in words.items() for _ in range(20)]
+    rows += [("1 " * 5000 + "der", "de")]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    for lang, own in words.items():
+        assert set(model.predict(pd.Series([" ".join(rng.choices(own, k=30)) for _ in range(20)])).lang_pred) == {lang}
+
+
 def test_phrases_are_longest_matches():
     rng = random.Random(5)
     texts = {lang: ["".join(rng.choices(letters, k=300))] for lang, letters in (("x", "ab "), ("y", "abc "))}

@@ -180,6 +180,7 @@ _lookups: dict[str, object] = {}
 def learn(labelled: DataFrame) -> LanguageModel:
     """Learn from ``labelled`` (text string, lang string): up to TEXTS texts per language, chosen by hash.
 
+    Of each text one stretch is read. Its place follows from the hash too, as many texts may open with the same header.
     Rows without a language, or without a letter in their text, teach nothing.
     """
     spark = labelled.sparkSession
@@ -187,10 +188,15 @@ def learn(labelled: DataFrame) -> LanguageModel:
     # One text for each language and slot: small partial results however many rows a language has.
     chosen = rows.groupBy("lang", F.pmod("hash", F.lit(TEXTS)).alias("slot")).agg(F.min("hash").alias("hash"))
     chosen = spark.createDataFrame(chosen.select("lang", "hash").collect(), "lang string, hash long")
-    sample = rows.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "hash", F.substring("text", 1, 2 * LETTERS).alias("text"))
+    places = F.greatest(F.length("text") - LETTERS + 1, F.lit(1))
+    stretch = F.substring("text", F.pmod(F.xxhash64("hash"), places).cast("int") + 1, F.lit(LETTERS))
+    # A stretch without a letter would teach nothing: then the text is read from its first letter on.
+    first = F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, LETTERS)
+    stretch = F.when(stretch.rlike(r"\p{L}"), stretch).otherwise(first)
+    sample = rows.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "hash", stretch.alias("text"))
     texts: dict[str, dict[int, str]] = {}
     for r in sample.distinct().collect():
-        texts.setdefault(r["lang"], {})[r["hash"]] = r["text"][:LETTERS]
+        texts.setdefault(r["lang"], {})[r["hash"]] = r["text"]
     return LanguageModel({lang: [own[k] for k in sorted(own)] for lang, own in texts.items()})
 
 
