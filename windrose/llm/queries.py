@@ -15,10 +15,13 @@ from windrose.llm import (
     byte_bpe,
     exact_dedup,
     language,
+    link_trust,
     near_dedup,
     packing,
+    phrases,
     quality,
     secret_scan,
+    token_alignment,
     token_files,
     vector_dedup,
     warc,
@@ -103,3 +106,31 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     target = new_work_dir(spark, "warc")
     warc.write_pages(_table(spark, folder, "pages"), target)
     return warc.page_records(spark, target)
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, the 2000 phrases of two to five words that attract each other most, of those that occur 100 times."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+#: Sites that are known: verdict, host with its subdomains, and start of the path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by URL_RULES, or else by the links of its host."""
+    return link_trust.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how the tokens of a byte-level BPE line up with those of a piece model."""
+    found = token_alignment.align_documents(
+        _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    )
+    return found.drop("groups")
