@@ -74,7 +74,7 @@ def test_forgetting_chunks_changes_nothing(monkeypatch):
     aligner = token_alignment.Aligner(*FILES)
 
     def groups():
-        return [";".join(map(aligner.groups.__getitem__, own)) for part in aligner.chunks(texts, True) for own in part]
+        return ["".join(map(aligner.groups.__getitem__, own)) for part in aligner.chunks(texts, True) for own in part]
 
     once = groups()
     monkeypatch.setattr(token_alignment, "KNOWN", 0)
@@ -82,7 +82,7 @@ def test_forgetting_chunks_changes_nothing(monkeypatch):
     aligner.forget()
     found = []
     for part in aligner.chunks(texts, True):
-        found += [";".join(map(aligner.groups.__getitem__, own)) for own in part]
+        found += ["".join(map(aligner.groups.__getitem__, own)) for own in part]
     assert found == once
 
 

@@ -12,6 +12,7 @@ tokenizers always end.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -19,22 +20,22 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from windrose.llm.byte_bpe import ByteBpe
-from windrose.llm.chunks import batches
+from windrose.llm.chunks import RARE_SPACE, batches
 from windrose.session import new_work_dir, stage
 
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the word behind it. A chunk goes on over white space that may join the word before it.
-CHUNKS = regex.compile(
-    r"\p{White_Space}*\P{White_Space}+(?:(?![ \t\n])\p{White_Space}+\P{White_Space}*)*|\p{White_Space}+"
-)
+CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+(?:(?![ \t\n])[{_SPACE}]+[^{_SPACE}]*)*|[{_SPACE}]+")
+#: What a text of single blanks and line breaks between words doesn't have; such a text is split faster.
+UNEVEN = ("  ", " \n", "\n ", "\n\n", "\t", "\x0b", "\x0c", "\r")
 #: Characters of text worked on at a time, and those of known chunks after which all are forgotten.
-BATCH, KNOWN = 1 << 20, 1 << 23
+BATCH, KNOWN = 1 << 20, 1 << 24
 #: Counts that travel together, and branches of the tree in which vectors are summed.
 SEGMENT, BRANCHES = 1 << 14, 64
 #: What is kept of a chunk: tokens of both tokenizers, links, links that are their second token's most frequent, counts.
@@ -87,7 +88,9 @@ class Aligner:
             bytes([int(name[3:5], 16)]) if self.b.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
         ]
         self.a_size, self.b_size = (np.array([len(x) for x in side]) for side in (self.a.bytes, self.b_bytes))
-        self.a_name, self.b_name = ([str(i) for i in range(len(side))] for side in (self.a.bytes, self.b_bytes))
+        # Each id as it is written within a group, and at its end: "1,", "1|", ..., then "1,", "1;", ...
+        self.b_names = 2 * len(self.a.bytes)
+        self.names = [f"{i}{end}" for ends, side in ((",|", self.a.bytes), (",;", self.b_bytes)) for i in range(len(side)) for end in ends]
         self.pairs = PerfectHash(self._possible())
         self.known: dict[str, int] = {}
         self.turn = 0
@@ -109,53 +112,67 @@ class Aligner:
 
     def forget(self) -> None:
         self.known.clear()
-        self.held, self.links, self.groups, self.sizes, self.odd = 0, [], [], [], set()
+        self.groups: list[str] = []
+        self.odd: set[int] = set()
+        self.sizes = np.empty((0, 3), np.int64)  # per known chunk: tokens of both tokenizers, links
+        self.slots = np.empty(0, np.int64)  # the numbers of the pairs that these links join
+        self.held = 0
         self.turn += 1
 
-    def _learn(self, chunks: list[str], grouped: bool) -> None:
-        """Align new chunks; one whose bytes the pieces don't give back is odd and has no links."""
-        data = [chunk.encode("utf-8", "replace") for chunk in chunks]
-        a = [np.frombuffer(ids, "<u4").tolist() for ids in self.a.encode_chunks(chunks)]
+    @staticmethod
+    def split(text: str) -> list[str]:
+        """The chunks of a text with a blank before it; chunks of a blank and a word are named by the word alone."""
+        even = text[0] not in " \n" and text[-1] not in " \n" and not any(blanks in text for blanks in UNEVEN)
+        if even and (text.isascii() or not RARE_SPACE.search(text)):
+            return text.replace("\n", " \n").split(" ")
+        return [c[1:] if c[0] == " " and len(c) > 1 and c[1] not in " \t\n" else c for c in CHUNKS.findall(" " + text)]
+
+    def _learn(self, names: list[str], grouped: bool) -> None:
+        """Align new chunks. One whose bytes the pieces don't give back is odd and has no links."""
+        chunks = [name if name[0] in " \t\n" else f" {name}" for name in names]
+        a = self.a.encode_chunks(chunks)
         # The blank that the model puts first is the chunk's own, or else a token without a partner.
         b = self.b.encode([chunk.removeprefix(" ") for chunk in chunks], num_threads=1)
-        b = [ids if chunk[0] == " " else ids[1:] for chunk, ids in zip(chunks, b)]
-        if " " in chunks:
-            b[chunks.index(" ")] = self.b.encode("a ")[1:]  # an empty text would have no blank
-        good = [b"".join(map(self.b_bytes.__getitem__, ids)) == own for ids, own in zip(b, data)]
-        a, b = ([ids if ok else [] for ids, ok in zip(side, good)] for side in (a, b))
-        a_all, b_all = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
-        _, a_at, b_at = np.intersect1d(
-            np.cumsum(self.a_size[a_all]), np.cumsum(self.b_size[b_all]), assume_unique=True, return_indices=True
-        )
-        slots = self.pairs.get(a_all[a_at] << 20 | b_all[b_at])
-        stops = np.searchsorted(a_at, np.cumsum([len(ids) for ids in a])).tolist()
-        a_ends, b_ends = (a_at + 1).tolist(), (b_at + 1).tolist()
-        a_names, b_names = ([names[i] for i in ids.tolist()] for names, ids in ((self.a_name, a_all), (self.b_name, b_all)))
-        start = a_start = b_start = 0
-        for chunk, stop, a_ids, b_ids, ok in zip(chunks, stops, a, b, good):
-            self.known[chunk] = len(self.links)
-            if not ok:
-                self.odd.add(len(self.links))
-            self.links.append(slots[start:stop])
-            self.sizes.append((len(a_ids), len(b_ids)))
-            if grouped:
-                parts = []
-                for i in range(start, stop):
-                    parts.append(f"{','.join(a_names[a_start : a_ends[i]])}|{','.join(b_names[b_start : b_ends[i]])}")
-                    a_start, b_start = a_ends[i], b_ends[i]
-                self.groups.append(";".join(parts))
-            start = stop
-            self.held += len(chunk) + 20
+        for i, chunk in enumerate(chunks):
+            if chunk[0] != " ":
+                b[i] = b[i][1:]
+            elif len(chunk) == 1:  # an empty text would have no blank
+                b[i] = self.b.encode("a ")[1:]
+            if b"".join(map(self.b_bytes.__getitem__, b[i])) != chunk.encode("utf-8", "replace"):
+                self.odd.add(len(self.known) + i)
+                a[i], b[i] = b"", []
+        a_ids = np.frombuffer(b"".join(a), "<u4").astype(np.int64)
+        b_ids = np.fromiter(chain.from_iterable(b), np.int64)
+        a_stops, b_stops = np.cumsum([len(ids) // 4 for ids in a]), np.cumsum([len(ids) for ids in b])
+        a_ends, b_ends = np.cumsum(self.a_size[a_ids]), np.cumsum(self.b_size[b_ids])
+        ends = np.zeros((2, (a_ends[-1] if len(a_ends) else 0) + 1), bool)
+        ends[0, a_ends], ends[1, b_ends] = True, True
+        a_last, b_last = ends[1, a_ends], ends[0, b_ends]  # whether a token is the last of its group
+        stops = np.concatenate([[0], np.cumsum(a_last)])[a_stops]
+        self.slots = np.concatenate([self.slots, self.pairs.get(a_ids[a_last] << 20 | b_ids[b_last])])
+        self.sizes = np.concatenate([self.sizes, np.diff(np.column_stack([a_stops, b_stops, stops]), axis=0, prepend=0)])
+        self.known.update(zip(names, range(len(self.known), len(self.known) + len(names))))
+        self.held += sum(map(len, names)) + 20 * len(names)
+        if grouped:
+            # Groups alternate between the tokenizers: each token moves back by those of the other one before it.
+            a_before, b_before = np.flatnonzero(a_last) + 1, np.concatenate([[0], np.flatnonzero(b_last) + 1])
+            order = np.empty(len(a_ids) + len(b_ids), np.int64)
+            order[np.arange(len(a_ids)) + b_before[np.cumsum(a_last) - a_last]] = 2 * a_ids + a_last
+            order[np.arange(len(b_ids)) + a_before[np.cumsum(b_last) - b_last]] = self.b_names + 2 * b_ids + b_last
+            tokens, start = list(map(self.names.__getitem__, order.tolist())), 0
+            for stop in (a_stops + b_stops).tolist():
+                self.groups.append("".join(tokens[start:stop]))
+                start = stop
 
     def chunks(self, texts: list[str | None], grouped: bool) -> Iterator[list[list[int]]]:
-        """For batches of texts, the places of their chunks in ``links``, ``sizes`` and ``groups``.
+        """For batches of texts, the places of their chunks in ``sizes`` and ``groups``.
 
         A text that is missing, empty or not given back by the pieces has none.
         """
         for start, stop in batches(texts, BATCH):
             if self.held > KNOWN:
                 self.forget()
-            split = [CHUNKS.findall(" " + text) if text else [] for text in texts[start:stop]]
+            split = [self.split(text) if text else [] for text in texts[start:stop]]
             if new := list(set(chain.from_iterable(split)).difference(self.known)):
                 self._learn(new, grouped)
             places = [list(map(self.known.__getitem__, own)) for own in split]
@@ -196,12 +213,8 @@ def link_counts(docs: DataFrame, byte_bpe: str, pieces: str) -> np.ndarray:
         total = np.zeros(len(aligner.pairs.keys), np.int64)
         for frame in frames:
             for places in aligner.chunks(frame["text"].tolist(), grouped=False):
-                times = np.bincount(np.fromiter(chain.from_iterable(places), np.int64))
-                used = np.flatnonzero(times)
-                if len(used):
-                    links = [aligner.links[i] for i in used.tolist()]
-                    each = np.repeat(times[used], [len(own) for own in links])
-                    total += np.bincount(np.concatenate(links), each, len(total)).astype(np.int64)
+                times = np.bincount(np.fromiter(chain.from_iterable(places), np.int64), minlength=len(aligner.sizes))
+                total += np.bincount(aligner.slots, np.repeat(times, aligner.sizes[:, 2]), len(total)).astype(np.int64)
         yield _segments(total, TaskContext.get().partitionId() % BRANCHES)
 
     sums = docs.select("text").mapInPandas(count, SEGMENTS)
@@ -248,15 +261,13 @@ def _reporter(byte_bpe: str, pieces: str, counts: Callable[[], np.ndarray]) -> C
             for places in aligner.chunks(texts.tolist(), grouped=True):
                 if turn != aligner.turn:
                     turn, sums = aligner.turn, sums[:0]
-                if len(sums) < len(aligner.links):
-                    links = aligner.links[len(sums) :]
-                    n = np.array([len(own) for own in links])
-                    flat, ends = np.concatenate(links), np.cumsum(n)
-                    totals = [np.concatenate([[0], np.cumsum(values[flat])]) for values in (best, count)]
-                    looked_up = [total[ends] - total[ends - n] for total in totals]
-                    sums = np.concatenate([sums, np.column_stack([aligner.sizes[len(sums) :], n, *looked_up])])
+                if len(sums) < len(aligner.sizes):
+                    sizes = aligner.sizes[len(sums) :]
+                    slots, ends = aligner.slots[sums[:, 2].sum() :], np.cumsum(sizes[:, 2])
+                    totals = [np.concatenate([[0], np.cumsum(values[slots])]) for values in (best, count)]
+                    sums = np.concatenate([sums, np.column_stack([sizes, *(total[ends] - total[ends - sizes[:, 2]] for total in totals)])])
                 for own in places:
-                    groups = ";".join(map(aligner.groups.__getitem__, own))
+                    groups = "".join(map(aligner.groups.__getitem__, own))[:-1]
                     rows.append((*sums[own].sum(axis=0).tolist(), groups, sha256(groups.encode()).hexdigest() if own else ""))
             yield pd.DataFrame(rows, columns=[*SUMS, "groups", "groups_sha256"])
 
