@@ -9,7 +9,7 @@ goes on, so that a secret over many lines is found to its end.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from hashlib import sha256
 from itertools import accumulate
 
@@ -32,7 +32,8 @@ SHORTEST = {"assign": 12, "access": 18, "hex": 16}
 #: Words that make a string beside them suspicious, and how far they, and each string found new, reach.
 SENSITIVE = ("credential", "bearer", "authorization", "private", "passphrase", "signature", *ASSIGN_WORDS)
 REACH = 48
-CANDIDATE = re.compile("[A-Za-z0-9+/_=-]{20,}")
+SHORTEST_NOVEL = 20
+CANDIDATE = re.compile(f"[A-Za-z0-9+/_=-]{{{SHORTEST_NOVEL},}}")
 #: A line of Base64 right below another, in plain text or in a quoted string with "\n", and the footer of a key below it.
 _BREAK = r"(?:\r?\n[ \t]*|(?:\\r)?\\(?=n))"
 LINE = re.compile(rf"""{_BREAK}([A-Za-z0-9+/]+={{0,2}})(?![^\s\\"'`,;])({_BREAK}n?-----END)?""")
@@ -106,22 +107,35 @@ def _novel_spans(text: str, lower: str, base: list[Span]) -> list[Span]:
     """Strings of letters and digits beside a sensitive word that compression can't explain, outside all base spans."""
     if len(lower) != len(text):  # a few characters change their length in lower case
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text)
-    found: set[tuple[int, int]] = set()
+    words: set[int] = set()  # where sensitive words end
     for word in SENSITIVE:
         at = lower.find(word)
         while at >= 0:
-            at += len(word)
-            start, stop = at, at + REACH
-            # What follows a string found before has been searched from there.
-            while (m := CANDIDATE.search(text, start)) and m.start() <= stop and m.span() not in found:
-                start = m.end()
-                mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-                if mixed and _added_bytes(text, *m.span()) >= NOVEL:
-                    lines = [m.span(), *_lines_below(text, *m.span())]
-                    found.update(lines)
-                    start = lines[-1][1]
-                    stop = start + REACH
-            at = lower.find(word, at)
+            words.add(at + len(word))
+            at = lower.find(word, at + len(word))
+    beside = sorted(words)
+    tried: dict[tuple[int, int], bool] = {}
+    found: set[tuple[int, int]] = set()
+    run_start = run_end = 0  # the string searched last, so that a long one is read to its end only once
+    for at in beside:
+        start, stop = at, at + REACH
+        while m := CANDIDATE.search(text, start, stop + SHORTEST_NOVEL):
+            if not run_start <= m.start() < run_end:
+                run_start, run_end = CANDIDATE.match(text, m.start()).span()
+            span = m.start(), run_end
+            # What follows a string found before has been searched from there, and so has one with another such word in it.
+            if span in found or bisect_right(beside, run_end - SHORTEST_NOVEL) > bisect_right(beside, m.start()):
+                break
+            start = run_end
+            if span not in tried:
+                value = text[m.start() : run_end]
+                mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+                tried[span] = mixed and _added_bytes(text, *span) >= NOVEL
+            if tried[span]:
+                lines = [span, *_lines_below(text, *span)]
+                found.update(lines)
+                start = lines[-1][1]
+                stop = start + REACH
     starts = [start for start, _, _ in base]
     ends = [0, *accumulate((end for _, _, end in base), max)]
     return sorted((start, 3, end) for start, end in found if ends[bisect_left(starts, end)] <= start)
