@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, frame
 from windrose.llm import packing, token_files
+from windrose.llm.byte_bpe import ByteBpe
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 WORDS, BYTES = os.path.join(FOLDER, "word_bpe_49k.json"), os.path.join(FOLDER, "byte_bpe_50k.json")
@@ -46,6 +47,25 @@ def test_packed_words_unpack_to_the_same_ids():
                 assert (token_files.unpack(words[offsets[1] : stop]) == ids[512:1024]).all()
 
 
+@needs_files
+def test_every_control_character_and_rare_words_equal_the_library():
+    texts = [f"a{chr(i)}b {chr(i)} {chr(i)}" for i in range(256)]
+    texts += [text for _, text in ODD] + ["ein\xa0Wort \u201eX\u201c\u3000ΟΔΟΣ\u2003\u0301x \x1b[31mrot\x1b[0m İ", "\u2028" * 3]
+    encoder, library = token_files.WordBpe(WORDS), Tokenizer.from_file(WORDS)
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+
+
+@needs_files
+def test_whole_texts_are_not_kept():
+    for encoder in (token_files.WordBpe(WORDS), ByteBpe(BYTES)):
+        list(encoder.encode([f"“quoted”\xa0text {i} " * 50 for i in range(20)]))
+        assert max(map(len, encoder.cache)) < 12
+        encoder.CACHE = 0
+        list(encoder.encode(["once"]))
+        assert len(encoder.cache) == 1
+
+
 @needs_files
 def test_token_files_hold_every_document_in_order(spark, tmp_path):
     rows = documents() + ODD

@@ -14,24 +14,28 @@ from itertools import chain
 
 #: White space with all that follows it up to the next white space.
 CHUNKS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
-#: White space outside ASCII; a text that holds any is one chunk.
-RARE_SPACE = re.compile("[\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]")
+#: White space outside ASCII, and the chunks of a text that holds any.
+_RARE = r"\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+RARE_SPACE = re.compile(f"[{_RARE}]")
+WIDE_CHUNKS = re.compile(rf"[ \t-\r{_RARE}]*[^ \t-\r{_RARE}]+|[ \t-\r{_RARE}]+")
 
 
 class ChunkEncoder(ABC):
     """Turns texts into ids, written as little-endian unsigned 32-bit integers."""
 
-    #: Known chunks are kept up to this number, then forgotten all at once; the result doesn't depend on it.
-    CACHE = 600_000
+    #: Known chunks are kept up to so many characters, with EACH more for every chunk, then forgotten all at once; the
+    #: result doesn't depend on it.
+    CACHE, EACH = 1 << 24, 20
     #: Characters of text worked on at a time.
     BATCH = 1 << 21
 
     def __init__(self) -> None:
         self.cache: dict[str, bytes] = {}
+        self.held = 0
 
     def split(self, text: str) -> list[str]:
         """The chunks of a text that is not empty."""
-        return [text] if not text.isascii() and RARE_SPACE.search(text) else CHUNKS.findall(text)
+        return (CHUNKS if text.isascii() or not RARE_SPACE.search(text) else WIDE_CHUNKS).findall(text)
 
     @abstractmethod
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
@@ -41,10 +45,12 @@ class ChunkEncoder(ABC):
         """The ids of every whole text; a missing text counts as empty."""
         for start, stop in batches(texts, self.BATCH):
             split = [self.split(text) if text else [] for text in texts[start:stop]]
-            if len(self.cache) > self.CACHE:
+            if self.held > self.CACHE:
                 self.cache.clear()
+                self.held = 0
             if new := list(set(chain.from_iterable(split)).difference(self.cache)):
                 self.cache.update(zip(new, self.encode_chunks(new)))
+                self.held += sum(map(len, new)) + self.EACH * len(new)
             for chunks in split:
                 yield b"".join(map(self.cache.__getitem__, chunks))
 

@@ -93,6 +93,7 @@ class WordBpe(ChunkEncoder):
     #: Characters outside Latin-1, whose lower case or normal form may depend on more than themselves, and separators
     #: that Python takes for white space but the tokenizer doesn't.
     RARE = regex.compile(r"[^\x00-\x1b\x20-\x84\x86-\x9f\xa1-\xff]")
+    WORDS = regex.compile(r"\P{White_Space}+")
     PIECES = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
     def __init__(self, path: str):
@@ -103,7 +104,9 @@ class WordBpe(ChunkEncoder):
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def split(self, text: str) -> list[str]:
-        return [text] if self.RARE.search(text) else text.lower().split()
+        if not self.RARE.search(text):
+            return text.lower().split()
+        return [word if self.RARE.search(word) else word.lower() for word in self.WORDS.findall(text)]
 
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         out = []
@@ -112,7 +115,7 @@ class WordBpe(ChunkEncoder):
                 ids = self.whole.encode(chunk, add_special_tokens=False).ids
             else:
                 pieces = [chunk] if chunk.isalpha() else self.PIECES.findall(chunk)
-                if not chunk.isascii():
+                if not (chunk.isascii() and chunk.isprintable()):  # bytes that the vocabulary writes as other letters
                     pieces = [p.encode().decode("latin-1").translate(self.letters) for p in pieces]
                 ids = [token.id for p in pieces for token in self.model.tokenize(p)]
             out.append(np.array(ids, "<u4").tobytes())
