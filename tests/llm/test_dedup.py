@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from tests.llm.corpus import documents, frame
+from windrose.llm import near_dedup
 from windrose.llm.components import connected_components
 from windrose.llm.exact_dedup import exact_copies
 from windrose.llm.near_dedup import near_duplicates
@@ -32,8 +34,24 @@ def groups_of(n, linked):
     return root
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    rows = documents()
+def chained_documents():
+    """Texts that change word by word, so that many share bands without a link, and some link whole groups."""
+    rng = random.Random(11)
+    rows = []
+    for family in range(6):
+        words = [f"{family}-{i}" for i in range(120)]
+        for _ in range(40):
+            rows.append((len(rows), " ".join(words)))
+            for _ in range(rng.choice([0, 1, 1, 4, 6])):
+                words[rng.randrange(len(words))] = f"new{rng.random()}"
+    return rows
+
+
+@pytest.mark.parametrize("rows, blocks", [(documents(), None), (chained_documents(), None), (chained_documents(), (3, 7))])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, rows, blocks):
+    if blocks:  # so small that a band takes several
+        monkeypatch.setattr(near_dedup, "ASKING", blocks[0])
+        monkeypatch.setattr(near_dedup, "ANSWERING", blocks[1])
     sets = [shingle_set(text) for _, text in rows]
     linked = [
         (i, j)
@@ -47,7 +65,7 @@ def test_near_duplicates_match_all_pairs(spark):
         members[r].append(i)
     ids = {r: min((rows[i][0] for i in m if rows[i][0] is not None), default=None) for r, m in members.items()}
     want = Counter((rows[i][0], len(sets[i]), ids[root[i]]) for i in range(len(rows)))
-    got = near_duplicates(frame(spark)).collect()
+    got = near_duplicates(frame(spark, rows)).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
     kept = [r for r in got if r.kept]
     assert len(kept) == len(members)

@@ -23,7 +23,7 @@ def test_stages_keep_clean_documents_and_one_of_each_copy(spark, tmp_path):
         (6, "42 !!"),
         (7, None),
     ]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' as lang", "'s' as source", "1L as n_chars")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' as lang", "'s' as source", "1L as n_chars", "'own' as language")
     stages = dict(corpus_pipeline.STAGES)
     columns = docs.columns
     for name, left in (("language", {1, 2, 3, 4, 5}), ("exact copies", {2, 3, 4, 5}), ("near copies", {2, 4, 5}), ("secrets", {2, 4, 5})):
@@ -32,6 +32,7 @@ def test_stages_keep_clean_documents_and_one_of_each_copy(spark, tmp_path):
         docs.write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         assert {r.doc_id for r in docs.collect()} == left
+    assert {r.language for r in docs.collect()} == {"own"}
     assert "0123456789abcdef" not in docs.where("doc_id = 5").first().text
     assert {r.doc_id for r in stages["packing"](spark, docs, "").collect()} == {2, 4, 5}
 

@@ -9,13 +9,14 @@ comes near the threshold are settled on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrose.llm.chunks import batches
 from windrose.llm.components import connected_components
 from windrose.session import new_work_dir, stage
 
@@ -121,8 +122,16 @@ def _features(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "bands", "bits"])
 
 
-def _shingle_sets(texts: pd.Series) -> pd.Series:
-    return pd.Series([shingles(t).view(np.int64) for t in texts], dtype=object)
+def _full_sets(texts: DataFrame) -> DataFrame:
+    """The shingle set of each text (row, text): row, set."""
+    return texts.select("row", "text").mapInPandas(_shingle_sets, "row long, set array<long>")
+
+
+def _shingle_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for start, stop in batches(frame["text"].tolist(), 1 << 21):  # sets take more room than their texts
+            part = frame.iloc[start:stop]
+            yield pd.DataFrame({"row": part["row"], "set": [shingles(t).view(np.int64) for t in part["text"]]})
 
 
 def _estimate(a: str, b: str) -> Column:
@@ -166,11 +175,17 @@ def near_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
     links = stage(_settle(texts, _plausible(signed, spokes)), f"{work}/links-0")
     joined = stage(connected_components(links), f"{work}/joined")
 
-    # ... then, where a band still holds several groups, all that is outside its largest group against the whole band.
+    # ... then, where a band still holds several groups, their closest rows, which joins up most of what belongs together,
+    # and at last all that is outside the band's largest group against the whole band.
     grouped = members.join(joined, members.row == joined.node, "left").select(
         "band", "row", F.coalesce("component", "row").alias("part")
     )
-    found = connected_components(_outside_links(texts, signed, stage(grouped, f"{work}/grouped")))
+    tasks = stage(_open_tasks(signed, stage(grouped, f"{work}/grouped")), f"{work}/tasks")
+    closest = stage(_closest_links(texts, tasks), f"{work}/closest-links")
+    merged = connected_components(closest)
+    tasks = tasks.join(merged, tasks.part == merged.node, "left").withColumn("part", F.coalesce("component", "part"))
+    rest = _outside_links(texts, signed, tasks.drop("node", "component"))
+    found = connected_components(closest.union(rest))
     named = classes.join(joined, classes.row == joined.node, "left").select(
         *in_class, F.coalesce("component", "row").alias("inner")
     )
@@ -188,45 +203,70 @@ def near_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
     )
 
 
-def _outside_links(texts: DataFrame, signed: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Which parts (a, b) links connect within a band; ``grouped`` has band, row and part.
+def _open_tasks(signed: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Blocks to compare in all bands that hold several parts; ``grouped`` has band, row and part.
 
-    What is outside a band's largest part asks, and all rows of the band answer. Both sides are dealt into blocks, and
-    each pair of blocks is compared in one task, which names the two parts for each asking row and part it links to.
+    What is outside a band's largest part asks, and all rows of the band answer.
     """
     parts = grouped.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n"))
     sizes = parts.groupBy("band").agg(F.max_by("part", "n").alias("main"), F.sum("n").alias("n"), F.max("n").alias("n_main"))
     # Of two rows in a band, the first one has met the other already.
-    sizes = sizes.where("n > 2 and n > n_main").select(
-        "band",
-        "main",
-        F.ceil((F.col("n") - F.col("n_main")) / ASKING).cast("int").alias("asking"),
-        F.ceil(F.col("n") / ANSWERING).cast("int").alias("answering"),
+    sizes = sizes.where("n > 2 and n > n_main").select("band", "main")
+    rows = stage(grouped.join(sizes, "band"), new_work_dir(signed.sparkSession, "open-bands"))
+    rows = rows.select(F.col("band").alias("group"), "row", "part", (F.col("part") == F.col("main")).alias("main"))
+    asking = rows.where("not main").withColumn("asks", F.lit(True))
+    return _dealt(asking.union(rows.withColumn("asks", F.lit(False)))).join(signed.select("row", "n_shingles", "bits"), "row")
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Tasks in which each asking row of a group meets each answering one; ``rows`` has group, row, part, main and asks."""
+    sizes = rows.groupBy("group").agg(
+        F.ceil(F.count_if("asks") / ASKING).cast("int").alias("asking"),
+        F.ceil(F.count_if(~F.col("asks")) / ANSWERING).cast("int").alias("answering"),
     )
-    rows = stage(grouped.join(sizes, "band"), new_work_dir(texts.sparkSession, "open-bands"))
-    used = rows.select("row").distinct()
-    sets = texts.join(used, "row", "left_semi").select("row", F.pandas_udf(_shingle_sets, "array<long>")("text").alias("set"))
-    known = stage(sets.join(signed.select("row", "bits"), "row"), new_work_dir(texts.sparkSession, "open-sets"))
 
-    def dealt(side: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
-        block = F.pmod(F.xxhash64("row"), F.col(own)).cast("int")
-        each = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("block")
-        pair = F.xxhash64("band", "own", "block") if asks else F.xxhash64("band", "block", "own")
-        side = side.select("band", "row", "part", "main", block.alias("own"), each)
-        return side.select(pair.alias("task"), F.lit(asks).alias("asks"), "row", "part", (F.col("part") == F.col("main")).alias("main"))
+    def of_side(asks: str, answers: str) -> Column:
+        return F.when(F.col("asks"), F.col(asks)).otherwise(F.col(answers))
+
+    rows = rows.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("row"), of_side("asking", "answering")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), of_side("answering", "asking") - 1)))
+    task = F.xxhash64("group", of_side("own", "other"), of_side("other", "own")).alias("task")
+    return rows.select(task, "asks", "row", "part", "main")
+
 
-    asking = dealt(rows.where("part <> main"), "asking", "answering", True)
-    both = asking.union(dealt(rows, "answering", "asking", False)).join(known, "row")
-    return both.repartition("task").sortWithinPartitions("task", F.desc("asks")).mapInPandas(_compare, "a long, b long")
+def _compared(tasks: DataFrame, how: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], columns: str) -> DataFrame:
+    return tasks.repartition("task").sortWithinPartitions("task", F.desc("asks")).mapInPandas(how, columns)
 
 
-def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The parts that links connect between asking and answering rows of each task; those that ask come first."""
+def _closest_links(texts: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Parts (a, b) that a link connects between their rows with the most equal bits in a task."""
+    columns = "part_a long, part_b long, a long, b long, n_a long, n_b long"
+    pairs = stage(_compared(tasks, _find_closest, columns).distinct(), new_work_dir(texts.sparkSession, "closest-pairs"))
+    linked = _settle(texts, pairs.select("a", "b", "n_a", "n_b"))
+    return pairs.join(linked, ["a", "b"]).select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+
+
+def _outside_links(texts: DataFrame, signed: DataFrame, tasks: DataFrame) -> DataFrame:
+    """All parts (a, b) that links connect within a task, but for those that only their closest rows could connect.
+
+    The packed bits alone rule out most rows of most tasks. What is left is dealt anew by part, as two rows may share many
+    bands, and only then do full sets travel.
+    """
+    spark = texts.sparkSession
+    likely = _compared(tasks, _find_likely, "group long, asks boolean, row long, part long").distinct()
+    likely = stage(likely.withColumn("main", F.lit(True)), new_work_dir(spark, "likely-rows"))
+    used = likely.select("row").distinct()
+    sets = _full_sets(texts.join(used, "row", "left_semi"))
+    sets = stage(sets.join(signed.select("row", "n_shingles", "bits"), "row"), new_work_dir(spark, "likely-sets"))
+    return _compared(_dealt(likely).join(sets, "row"), _find_links, "a long, b long")
+
+
+def _by_task(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame, pd.DataFrame]]:
+    """The asking rows of each task beside its answering rows, batch by batch; those that ask come first."""
     task, asking = None, []
-    for batch in batches:
+    for batch in frames:
         tasks, asks = batch["task"].to_numpy(), batch["asks"].to_numpy(bool)
         edges = np.flatnonzero((tasks[1:] != tasks[:-1]) | (asks[1:] != asks[:-1])) + 1
-        found = []
         for start, stop in zip([0, *edges.tolist()], [*edges.tolist(), len(batch)]):
             if start == stop:
                 continue
@@ -234,17 +274,58 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 task, asking = tasks[start], []
             if asks[start]:
                 asking.append(batch.iloc[start:stop])
-            else:
+            elif asking:  # a block may have got no row that asks
                 asking = [pd.concat(asking)] if len(asking) > 1 else asking
-                found += _links(asking[0], batch.iloc[start:stop])
-        yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+                yield task, asking[0], batch.iloc[start:stop]
 
 
-def _links(asking: pd.DataFrame, answering: pd.DataFrame) -> list[tuple[int, int]]:
-    """For each asking row, its part beside each other part that holds an answering row linked to it."""
-    sizes = [side["set"].map(len).to_numpy() for side in (asking, answering)]
-    parts = [side["part"].to_numpy() for side in (asking, answering)]
-    rows = [side["row"].to_numpy() for side in (asking, answering)]
+def _find_closest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each two parts of a task that may be linked, their rows with the fewest unequal bits."""
+    for _, asking, answering in _by_task(frames):
+        asking, answering, starts = _by_part(asking, answering)
+        likely, unequal = _likely(asking, answering)
+        # Bits and both places in one number, so that the least one names the rows.
+        places = np.arange(len(asking))[:, None] << 20 | np.arange(len(answering))
+        best = np.where(likely, unequal << 40 | places, np.iinfo(np.int64).max)
+        best = np.minimum.reduceat(np.minimum.reduceat(best, starts[1], axis=1), starts[0], axis=0)
+        best = best[best < np.iinfo(np.int64).max]
+        ours, theirs = asking.iloc[best >> 20 & 0xFFFFF], answering.iloc[best & 0xFFFFF]
+        columns = {f"{to}{end}": side[c].to_numpy() for end, side in (("a", ours), ("b", theirs)) for to, c in SIDES}
+        yield pd.DataFrame(columns)
+
+
+#: How the columns of a row are named in a pair, before the letter of its side.
+SIDES = (("part_", "part"), ("", "row"), ("n_", "n_shingles"))
+
+
+def _find_likely(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows that may be linked and aren't the only such ones of their two parts, grouped by the part that answers."""
+    for _, asking, answering in _by_task(frames):
+        asking, answering, starts = _by_part(asking, answering)
+        likely, _ = _likely(asking, answering)
+        by_part = np.add.reduceat(likely, starts[1], axis=1, dtype=np.int64)
+        several = np.repeat(np.add.reduceat(by_part, starts[0], axis=0) > 1, np.diff(starts[0], append=len(asking)), axis=0)
+        answers = (likely & np.repeat(several, np.diff(starts[1], append=len(answering)), axis=1)).any(axis=0)
+        row, part = np.nonzero(several & (by_part > 0))
+        asking, answering = asking.iloc[row].assign(group=answering["part"].to_numpy()[starts[1][part]]), answering[answers]
+        yield pd.concat([asking, answering.assign(group=answering["part"])])[["group", "asks", "row", "part"]]
+
+
+def _by_part(*sides: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, list[np.ndarray]]:
+    """Both sides in the order of their parts, and where each part begins."""
+    asking, answering = (side.sort_values("part", kind="stable") for side in sides)
+    return asking, answering, [np.flatnonzero(np.diff(side["part"].to_numpy(), prepend=-1)) for side in (asking, answering)]
+
+
+def _find_links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The parts that links connect between asking and answering rows of each task."""
+    for _, asking, answering in _by_task(frames):
+        yield pd.DataFrame(_links(asking, answering), columns=["a", "b"], dtype=np.int64)
+
+
+def _likely(asking: pd.DataFrame, answering: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each asking and answering row, whether bits and sizes allow a link between their different parts, and unequal minima."""
+    parts, rows, sizes = ([side[c].to_numpy() for side in (asking, answering)] for c in ("part", "row", "n_shingles"))
     bits = [np.stack(side["bits"].tolist()).view(np.uint64) for side in (asking, answering)]
     unequal = np.zeros((len(asking), len(answering)), np.int64)
     for x, y in zip(bits[0].T, bits[1].T):
@@ -252,23 +333,30 @@ def _links(asking: pd.DataFrame, answering: pd.DataFrame) -> list[tuple[int, int
         unequal += np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555))
     likely = 1 - unequal / (BANDS * ROWS) / (1 - 2.0**-BITS) >= PERCENT / 100 - MARGIN
     likely &= (parts[0][:, None] != parts[1]) & (answering["main"].to_numpy(bool) | (rows[0][:, None] < rows[1]))
-    likely &= 100 * np.minimum.outer(*sizes) >= PERCENT * np.maximum.outer(*sizes)
+    return likely & (100 * np.minimum.outer(*sizes) >= PERCENT * np.maximum.outer(*sizes)), unequal
+
+
+def _links(asking: pd.DataFrame, answering: pd.DataFrame) -> list[tuple[int, int]]:
+    """For each asking row, its part beside each other part that holds an answering row linked to it."""
+    likely, _ = _likely(asking, answering)
+    parts = [side["part"].to_numpy() for side in (asking, answering)]
     ours, theirs = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
     if not len(ours):
         return []
     # The answering sets as places in the list of all asked shingles; the rest is in no intersection.
     asked = [asking["set"].iat[i] for i in ours]
     known = np.unique(np.concatenate(asked))
+    sizes = answering["n_shingles"].to_numpy()[theirs]
     answers = np.concatenate([answering["set"].iat[j] for j in theirs])
     place = np.minimum(np.searchsorted(known, answers), len(known) - 1)
     shared = known[place] == answers
-    place, owner = place[shared], np.repeat(np.arange(len(theirs)), sizes[1][theirs])[shared]
+    place, owner = place[shared], np.repeat(np.arange(len(theirs)), sizes)[shared]
     found = []
     for i, own in zip(ours, asked):
         mark = np.zeros(len(known), bool)
         mark[np.searchsorted(known, own)] = True
         common = np.bincount(owner[mark[place]], minlength=len(theirs))
-        linked = likely[i, theirs] & (100 * common >= PERCENT * (len(own) + sizes[1][theirs] - common))
+        linked = likely[i, theirs] & (100 * common >= PERCENT * (len(own) + sizes - common))
         found += [(int(parts[0][i]), int(part)) for part in np.unique(parts[1][theirs[linked]])]
     return found
 
@@ -293,8 +381,8 @@ def _settle(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     work = new_work_dir(spark, "settled-pairs")
     pairs = stage(pairs, f"{work}/pairs")
     used = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-    used = texts.join(used, "row", "left_semi")
-    sets = stage(used.select("row", F.pandas_udf(_shingle_sets, "array<long>")("text").alias("set")), f"{work}/sets")
-    both = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+    sets = stage(_full_sets(texts.join(used, "row", "left_semi")), f"{work}/sets")
+    hubs = sets.join(pairs.select(F.col("a").alias("row")).distinct(), "row", "left_semi")
+    both = pairs.join(sets.toDF("b", "set_b"), "b").join(hubs.toDF("a", "set_a"), "a")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
