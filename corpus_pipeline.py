@@ -18,9 +18,10 @@ from windrose.session import new_work_dir, stage
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter; fill in the language where it is missing and others teach it."""
-    found = language.identify(docs.where(r"text rlike '\\p{L}'"), language.learn(docs))
+    rows = docs.where(r"text rlike '\\p{L}'").select(F.struct("*").alias("doc"), "text")  # no column can clash with the result's
     learned = F.nullif("language.lang_pred", F.lit(language.UNKNOWN))
-    return found.withColumn("lang", F.coalesce("lang", learned)).select(docs.columns)
+    known = {"lang": F.coalesce("doc.lang", learned).alias("lang")}
+    return language.identify(rows, language.learn(docs)).select(*(known.get(c, F.col(f"doc.`{c}`")) for c in docs.columns))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
