@@ -23,6 +23,15 @@ def feature_columns() -> list[str]:
     return list(FEATURE_COLUMNS)
 
 
+def split_time(rows: DataFrame, share: float = 0.7) -> str | None:
+    """The full hour at which ``share`` of the rows' time span has passed, as text; None without rows.
+
+    As text, since a literal of a Python time would depend on the session's time zone.
+    """
+    low, high = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
+    return low and str((low + (high - low) * share).replace(minute=0, second=0, microsecond=0))
+
+
 def series_window(by: Sequence[str] = ()) -> Window:
     return Window.partitionBy(*by, "turbine_id").orderBy("timestamp")
 

@@ -273,6 +273,14 @@ def score_rows(
     return _finish(scored, model, bounds, window, with_persistence)
 
 
+def score_between(features: DataFrame, model: ForestModel, low: float, high: float, window: int = WINDOW_ROWS) -> DataFrame:
+    """Score rows with a fitted model, scaled so that the raw scores ``low`` and ``high`` give 0 and 1.
+
+    For a model without groups. Scores beyond these bounds lie outside [0, 1].
+    """
+    return _finish(raw_scores(features, model), model, [{"_lo": low, "_hi": high}], window, True)
+
+
 def detect_anomalies(
     features: DataFrame,
     by: Sequence[str] = (),

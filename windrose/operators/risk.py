@@ -69,6 +69,11 @@ def assess_risk(
     )
     df = absolute_scores(scored, params, window)
     df = normalize_columns(df, by, {"_abs_aero": "_rel_aero", "_abs_mech": "_rel_mech", "_abs_anom": "_rel_anom"})
+    return blend_risk(df, params)
+
+
+def blend_risk(df: DataFrame, params: RiskParams = RiskParams()) -> DataFrame:
+    """Subscores, risk score and level from the absolute (``_abs_``) and relative (``_rel_``) scores, which are dropped."""
     a, r = params.w_absolute, params.w_relative
     df = df.withColumns(
         {
