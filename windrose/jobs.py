@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.operators import (
-    actions, comparisons, curves, deliveries, faults, features, forest, impact, incidents, priority, records, reports,
-    telemetry, trace, validation,
+    actions, comparisons, curves, deliveries, explain, faults, features, forest, impact, incidents, priority, records,
+    reports, telemetry, trace, trends, validation,
 )
 from windrose.plans.fleet import FleetJob
 from windrose.plans.windows import compare_windows
@@ -123,10 +123,7 @@ def score_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on feature rows before a split time, store the model, load it and score the later rows."""
     p = stages(spark, data_dir)
     feats = p.features
-    bounds = feats.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    split = bounds["lo"] + (bounds["hi"] - bounds["lo"]) * 0.7
-    # As text, since a literal of a Python time would depend on the session's time zone.
-    split = F.lit(str(split.replace(minute=0, second=0, microsecond=0))).cast("timestamp_ntz")
+    split = F.lit(features.split_time(feats)).cast("timestamp_ntz")
     model = forest.fit_forest(feats.filter(F.col("timestamp") < split))
     path = new_work_dir(spark, "forest")
     model.save(spark, path)
@@ -560,3 +557,27 @@ def cross_validate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Urgency of live plans against that of rule-based plans for the same turbines."""
     return records.plan_agreement(Tables(spark, data_dir).plan_records())
+
+
+# ---------------------------------------------------------------- causes and trends
+
+
+def flag_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features made the anomaly model isolate each flagged hour."""
+    p = stages(spark, data_dir)
+    return explain.explain_flags(p.scored, p.model)
+
+
+def normal_temperature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gearbox's normal oil temperature for its load, and how much hotter it runs lately."""
+    return trends.normal_temperature_model(stages(spark, data_dir).hourly)
+
+
+def degradation_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour from which each turbine's power gap changed for good."""
+    return trends.degradation_onset(stages(spark, data_dir).hourly)
+
+
+def plan_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored plan beside the risk its turbine showed when the plan was made."""
+    return trends.plan_timing(Tables(spark, data_dir).plan_records(), diagnose_hours(spark, data_dir))
