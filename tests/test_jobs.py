@@ -85,7 +85,7 @@ def test_trace_summary_lines(spark):
         1: "top_n=3",
         2: "2 record(s)",
         3: "Ranking received.",
-        4: "turbine_id: T1, risk_score: 0.9, note: null",
+        4: "turbine_id: T1, risk_score: 0.9, note: None",
         5: "not json {",
     }
     stats = trace.trace_stats(df).first()

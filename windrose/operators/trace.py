@@ -6,6 +6,10 @@ counts once.
 
 from __future__ import annotations
 
+import json
+import re
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +43,47 @@ def trace_stats(trace: DataFrame) -> DataFrame:
     )
 
 
-def _object_summary(content: F.Column, entries: int = 3, width: int = 25) -> F.Column:
-    keys = F.slice(F.json_object_keys(content), 1, entries)
+def _no_json(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+# Numbers are shown as they are written, so their value isn't needed.
+_JSON = json.JSONDecoder(parse_constant=_no_json, parse_int=len, parse_float=len)
+_SPACE = re.compile(r"[ \t\r\n]*")
+
+
+def result_text(content: str | None, width: int = 100, entries: int = 3, entry_width: int = 25) -> str:
+    """A tool's result in one line: the number of records, the first entries of an object, or the start of other text.
 
-    def entry(k: F.Column) -> F.Column:
-        path = F.concat(F.lit("$['"), k, F.lit("']"))
-        raw = F.call_function("get_json_object", content, path)
-        return F.concat(k, F.lit(": "), F.substring(F.coalesce(raw, F.lit("null")), 1, width))
+    Strings are shown without quotes and escapes, constants as True, False and None, and all else as it is written. A key
+    that comes twice keeps its first place and its last value.
+    """
 
-    return F.array_join(F.transform(keys, entry), ", ")
+    def value(start: int) -> tuple[object, str, int]:
+        found, end = _JSON.raw_decode(content, start)
+        plain = isinstance(found, (str, bool)) or found is None
+        return found, str(found) if plain else content[start:end], _SPACE.match(content, end).end()
+
+    content = content or ""
+    try:
+        start = _SPACE.match(content).end()
+        whole, text, end = value(start)
+        if end < len(content):
+            return content[:width]
+    except (ValueError, RecursionError):
+        return content[:width]
+    if isinstance(whole, list):
+        return f"{len(whole)} record(s)"
+    if not isinstance(whole, dict):
+        return text[:width]
+    shown: dict[str, str] = {}
+    at = _SPACE.match(content, start + 1).end()
+    while content[at] != "}":
+        key, _, at = value(at)
+        _, shown[key], at = value(_SPACE.match(content, at + 1).end())
+        if content[at] == ",":
+            at = _SPACE.match(content, at + 1).end()
+    return ", ".join(f"{key}: {text[:entry_width]}" for key, text in list(shown.items())[:entries])
 
 
 def trace_summary(trace: DataFrame, call_width: int = 100, result_width: int = 100, message_width: int = 120) -> DataFrame:
@@ -62,13 +98,11 @@ def trace_summary(trace: DataFrame, call_width: int = 100, result_width: int = 1
         1,
         call_width,
     )
-    n_items = F.json_array_length(content)
-    is_object = F.json_object_keys(content).isNotNull()
-    result = (
-        F.when(n_items.isNotNull(), F.concat(n_items.cast("string"), F.lit(" record(s)")))
-        .when(is_object, _object_summary(content))
-        .otherwise(F.coalesce(F.substring(content, 1, result_width), F.lit("")))
-    )
+
+    def results(texts: pd.Series) -> pd.Series:
+        return pd.Series([result_text(text, result_width) for text in texts], dtype=object)
+
+    result = F.pandas_udf(results, "string")(F.when(step == "tool_result", content))
     message = F.substring(F.regexp_replace(F.coalesce(content, F.lit("")), r"^\s+|\s+$", ""), 1, message_width)
     detail = F.when(step == "tool_call", call).when(step == "tool_result", result).when(step == "ai_message", message)
     out = steps.select("run_id", "seq", step.alias("kind"), "tool", detail.alias("detail"))
