@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.operators import (
-    actions, comparisons, curves, deliveries, explain, faults, features, forest, impact, incidents, priority, records,
-    reports, telemetry, trace, trends, validation,
+    actions, comparisons, curves, deliveries, drift, explain, faults, features, forest, impact, incidents, priority, records,
+    reports, sensors, telemetry, trace, trends, validation,
 )
 from windrose.plans.fleet import FleetJob
 from windrose.plans.windows import compare_windows
@@ -581,3 +581,29 @@ def degradation_onset(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored plan beside the risk its turbine showed when the plan was made."""
     return trends.plan_timing(Tables(spark, data_dir).plan_records(), diagnose_hours(spark, data_dir))
+
+
+def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature, how far the latest rows have strayed from those the model is fitted on, to tell when to refit."""
+    rows = stages(spark, data_dir).features.select("timestamp", *features.feature_columns())
+    return drift.model_drift(stage(rows, new_work_dir(spark, "drift-rows")))
+
+
+# ---------------------------------------------------------------- sensors and clocks
+
+
+def neighbour_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turbines whose clock is off, found by comparing their wind with that of their site at shifted hours."""
+    return sensors.neighbour_lag(telemetry.hourly_means(Tables(spark, data_dir).readings()))
+
+
+def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible and frozen sensor values with their reason.
+
+    They are written as one table and the remaining readings as another, which the other jobs read like any delivery.
+    """
+    out = new_work_dir(spark, "quarantine")
+    clean = stage(telemetry.ingest_telemetry(Tables(spark, data_dir).readings()), os.path.join(out, "clean_readings"))
+    found = stage(sensors.quarantined_values(clean), os.path.join(out, "quarantined_values"))
+    sensors.without_quarantined(clean, found).write.parquet(os.path.join(out, "scada_readings.parquet"))
+    return found

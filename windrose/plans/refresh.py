@@ -51,8 +51,11 @@ def touched_hours(deliveries: DataFrame) -> DataFrame:
     return deliveries.select("turbine_id", hour_start("timestamp").alias("timestamp")).distinct()
 
 
-def upsert_hours(spark: SparkSession, table_dir: str, recomputed: DataFrame, touched: DataFrame, work_dir: str) -> None:
-    """Replace the touched (turbine, hour) rows of the table with ``recomputed``.
+def upsert_hours(
+    spark: SparkSession, table_dir: str, recomputed: DataFrame, touched: DataFrame, work_dir: str,
+    columns: Sequence[str] = HOURLY_COLUMNS,
+) -> None:
+    """Replace the touched (turbine, hour) rows of the table with ``recomputed``; ``columns`` are the table's.
 
     Rows of touched hours that ``recomputed`` does not hold are removed; every
     other row is kept. Only date partitions holding a touched hour are
@@ -66,10 +69,10 @@ def upsert_hours(spark: SparkSession, table_dir: str, recomputed: DataFrame, tou
         return
     finish_pending(spark, table_dir, work_dir)
     current = spark.read.parquet(table_dir) if path_exists(spark, table_dir) else None
-    fresh = _with_date(recomputed.select(*HOURLY_COLUMNS))
+    fresh = _with_date(recomputed.select(*columns))
     if current is not None:
         kept = current.filter(F.col("date").isin(dates)).join(touched, [*KEY, "date"], "left_anti")
-        fresh = fresh.unionByName(kept.select(*HOURLY_COLUMNS, "date"))
+        fresh = fresh.unionByName(kept.select(*columns, "date"))
     staged = os.path.join(work_dir, f"staged-{uuid.uuid4().hex[:12]}")
     fresh.write.mode("errorifexists").partitionBy("date").parquet(staged)
     _swap_in(spark, staged, table_dir)
