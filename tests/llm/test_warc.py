@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
+
+from pyspark.sql import functions as F
 
 from windrose.llm import warc
 
@@ -54,3 +57,22 @@ def test_round_trip_over_small_splits(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     warc.write_pages(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "w"))
     assert warc.page_records(spark, str(tmp_path / "w")).collect() == []
+
+
+def test_records_have_the_fields_that_the_standard_requires(spark, tmp_path):
+    rows = [(1, "http://a", "x", "2024-05-06 07:08:09"), (2, "http://b", "x", None), (3, "http://c", "y", "2024-12-31 23:59:59")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, seen string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")  # nine hours ahead
+    try:
+        warc.write_pages(pages, str(tmp_path / "w"), date=F.to_timestamp("seen"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = "".join(p.read_bytes().decode() for p in (tmp_path / "w").glob("part-*"))
+    records = [dict(line.split(": ", 1) for line in r.split("\r\n\r\n")[0].splitlines()) for r in text.split(warc.MAGIC)[1:]]
+    found = {r["WARC-Record-ID"]: r for r in records}
+    for r in records:
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(r)
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", r["WARC-Date"])
+        assert ("WARC-Profile" in r) == ("WARC-Refers-To" in r) == (r["WARC-Type"] == "revisit")
+    assert [found[f"<urn:page:{i}>"]["WARC-Date"] for i in (1, 3)] == ["2024-05-05T22:08:09Z", "2024-12-31T14:59:59Z"]

@@ -23,6 +23,8 @@ from windrose.session import new_work_dir, stage
 
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
+#: What a revisit record of WARC 1.1 must name if its payload equals that of another record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIELD = re.compile(rb"([!-9;-~]+):[ \t]*([^\r\n]*)\r\n")
 
 #: What a candidate tells: its file and share of it, offsets within the share, and its header.
@@ -39,15 +41,19 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*fives), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
+def write_pages(pages: DataFrame, folder: str, least_bytes: int = 0, date: Column | None = None) -> None:
     """Write one record per page (page_id long, url string, html string) to new files in ``folder``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the largest page_id is a response and
     holds the payload; the others are revisits that refer to it. Smaller payloads are all responses. A null html is an
     empty payload. Rows that repeat the largest page_id are responses, too, as are payloads of pages without any id.
+    ``date`` (timestamp) tells when a page was captured; by default, and where it is null, that is now.
     """
     payload = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", "url", payload.alias("html"), base32_sha1(F.encode(payload, "UTF-8")).alias("digest"))
+    now = F.current_timestamp()
+    captured = F.to_utc_timestamp(now if date is None else F.coalesce(date.cast("timestamp"), now), F.current_timezone())
+    stamp = F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date")
+    rows = pages.select("page_id", "url", stamp, payload.alias("html"), base32_sha1(F.encode(payload, "UTF-8")).alias("digest"))
     latest = rows.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count(F.lit(1)).alias("n"))
     rows = rows.join(latest.where("n > 1").select("digest", "latest"), "digest", "left")
     size = F.octet_length("html")
@@ -56,7 +62,9 @@ def write_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     lines = [
         F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), name(F.col("page_id"))),
+        F.concat(F.lit("WARC-Date: "), F.col("date")),
         F.when(again, F.concat(F.lit("WARC-Refers-To: "), name(F.col("latest")))),
+        F.when(again, f"WARC-Profile: {SAME_PAYLOAD}"),
         # Blanks and line ends don't belong in an address and would break the header.
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20\x7f]+", "%20")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
