@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -97,3 +98,34 @@ def test_odd_texts_have_a_quality(spark):
     assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
     assert all((r.score >= 0.5) == (10 <= r.doc_id < 20) for r in rows if r.doc_id and r.doc_id >= 10)
     assert {r.score for r in quality.rate(docs, quality.learn(docs, labels.limit(0))).collect()} == {0.5}
+
+
+def test_votes_equal_a_plain_search_for_neighbours():
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("ab .!$0AÄж", k=rng.randint(1, 80))) for _ in range(90)]
+    labels = np.array([rng.randint(0, 1) for _ in texts[:60]])
+    model = quality.fit(np.stack([quality.profile(t) for t in texts[:60]]), labels)
+    found = model.score(pd.Series(texts[60:]))
+    for text, score in zip(texts[60:], found):
+        own = model.project(quality.profile(text)[None])[0]
+        votes = sorted(((float(own @ v), label) for v, label in zip(model.vectors, labels)), reverse=True)[: quality.NEIGHBOURS]
+        weights = [max(cosine, 1e-6) for cosine, _ in votes]
+        assert score == pytest.approx(sum(w * label for w, (_, label) in zip(weights, votes)) / sum(weights), abs=1e-4)
+
+
+def test_good_and_bad_texts_differ_in_other_scripts():
+    rng = random.Random(8)
+    for low, high in ((0x430, 0x44F), (0x4E00, 0x9FA5)):  # made-up words in Cyrillic and Chinese letters, equal in all but the letters
+        words = [["".join(chr(rng.randint(low, high)) for _ in range(5)) for _ in range(60)] for _ in range(2)]
+        texts = [(" ".join(rng.choices(words[label], k=60)), label) for label in (0, 1) for _ in range(80)]
+        rng.shuffle(texts)
+        model = quality.fit(np.stack([quality.profile(t) for t, _ in texts[:100]]), np.array([label for _, label in texts[:100]]))
+        scores = model.score(pd.Series([t for t, _ in texts[100:]]))
+        assert np.mean([(s >= 0.5) == label for s, (_, label) in zip(scores, texts[100:])]) > 0.95
+
+
+def test_letters_at_the_border_of_long_texts_count_once():
+    text = "ж" * ((1 << 19) + 10)
+    # The last letter has no four bytes left.
+    assert quality._letters(np.frombuffer(text.encode(), np.uint8)).sum() == len(text) - 1
+    assert (quality.profile(text)[quality.WIDTH**2 :] ** 2).sum() == pytest.approx((len(text) - 1) / (2 * len(text)), rel=1e-5)

@@ -1,7 +1,8 @@
 """Text quality by votes of the nearest labelled documents.
 
 Documents are counts of neighbouring character classes, which tell prose from
-shouting, markup and noise in any language. A latent-semantic projection
+shouting, markup and noise in any language, and of hashed letters outside ASCII,
+which tell words apart in other scripts. A latent-semantic projection
 learned from a bounded sample of labelled documents shortens them. Every
 document is compared with all sampled ones, and the labels of its nearest
 neighbours vote with their similarity as weight.
@@ -38,15 +39,27 @@ def _classes() -> np.ndarray:
 
 CLASSES = _classes()
 WIDTH = int(CLASSES.max()) + 1
+#: Places for letters outside ASCII, each taken with what follows it, as a power of two.
+LETTER_BITS = 10
+
+
+def _letters(data: np.ndarray) -> np.ndarray:
+    """How often each place is hit by a letter outside ASCII and what follows, four bytes in all; the last three begin nothing."""
+    starts = np.flatnonzero(data[:-3] >= 0xC0)
+    if not len(starts):
+        return np.zeros(1 << LETTER_BITS)
+    four = sum(data[starts + i].astype(np.uint32) << np.uint32(8 * i) for i in range(4))
+    return np.bincount((four * np.uint32(0x9E3779B1)) >> np.uint32(32 - LETTER_BITS), minlength=1 << LETTER_BITS)
 
 
 def profile(text: str | None) -> np.ndarray:
-    """Square roots of the shares of all pairs of neighbouring classes in the whole text."""
-    counts = np.zeros(WIDTH * WIDTH)
+    """Square roots of the shares of all pairs of neighbouring classes, and of all letters outside ASCII, in the whole text."""
+    counts = np.zeros(WIDTH * WIDTH + (1 << LETTER_BITS))
     data = np.frombuffer(("\n" + (text or "")).encode("utf-8", "replace"), np.uint8)
     for i in range(0, len(data) - 1, 1 << 20):
         classes = CLASSES[data[i : i + (1 << 20) + 1]]
-        counts += np.bincount(classes[:-1] * WIDTH + classes[1:], minlength=WIDTH * WIDTH)
+        counts[: WIDTH * WIDTH] += np.bincount(classes[:-1] * WIDTH + classes[1:], minlength=WIDTH * WIDTH)
+        counts[WIDTH * WIDTH :] += _letters(data[i : i + (1 << 20) + 3])
     return np.sqrt(counts / max(1, len(data) - 1)).astype(np.float32)
 
 
@@ -112,7 +125,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def rate(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score`` (0 to 1, higher for better) from the whole column text; null texts count as empty."""
+    """Add ``score`` (0 to 1, higher for better) from the whole column text; null texts count as empty.
+
+    A column that is named score already is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pd.Series) -> pd.Series:
