@@ -30,7 +30,7 @@ class FleetJob:
     def __init__(
         self,
         spark: SparkSession,
-        readings: DataFrame,
+        readings: DataFrame | None,
         assets: DataFrame | None = None,
         by: Sequence[str] = (),
         out_dir: str | None = None,
@@ -41,7 +41,9 @@ class FleetJob:
         priority_params: PriorityParams = PriorityParams(),
         plan_params: PlanParams = PlanParams(),
         window: int = WINDOW_ROWS,
+        means: DataFrame | None = None,
     ):
+        """``means`` are hourly means with the label as delivered, if they exist already; readings aren't needed then."""
         self.spark = spark
         self.readings = readings
         self.assets = assets
@@ -54,6 +56,7 @@ class FleetJob:
         self.priority_params = priority_params
         self.plan_params = plan_params
         self.window = window
+        self.means = means
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if self.out_dir:
@@ -64,10 +67,12 @@ class FleetJob:
 
     @cached_property
     def hourly_labelled(self) -> DataFrame:
-        df = telemetry.hourly_expected_power(
-            self.readings, self.by, fill_gaps=self.fill_gaps, spec=self.spec, keep_given_label=True
-        )
-        return self._keep(df, "hourly")
+        means = self.means
+        if means is None:
+            means = telemetry.hourly_means(self.readings, self.by, keep_given_label=True)
+        if self.fill_gaps:
+            means = telemetry.fill_hour_gaps(means, self.by)
+        return self._keep(telemetry.add_expected_power(means, self.spec), "hourly")
 
     @cached_property
     def hourly(self) -> DataFrame:
