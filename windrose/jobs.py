@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.operators import (
-    actions, comparisons, curves, deliveries, drift, explain, faults, features, forest, impact, incidents, priority, records,
+    actions, comparisons, curves, deliveries, drift, explain, fault_types, faults, features, forest, impact, incidents, priority, records,
     reports, sensors, telemetry, trace, trends, validation,
 )
 from windrose.plans.fleet import FleetJob
@@ -433,6 +433,11 @@ def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace.trace_summary(Tables(spark, data_dir).trace())
 
 
+def validate_agent_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan the assistant submitted, checked against what its tools had told it in the same run."""
+    return trace.validate_plans(Tables(spark, data_dir).trace())
+
+
 # ---------------------------------------------------------------- exports and the whole run
 
 
@@ -554,6 +559,20 @@ def cross_validate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.cross_validate(p.features, p.labels)
 
 
+def learn_fault_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fault each turbine has by a classifier learned from other turbines, beside its label."""
+    p = stages(spark, data_dir)
+    signatures = stage(fault_types.turbine_signature(p.hourly), new_work_dir(spark, "turbine-signatures"))
+    return fault_types.learn_fault_types(signatures, p.labels)
+
+
+def calibrate_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All weights of the three risk subscores, judged by how well they tell faulty turbines apart; the best are marked."""
+    p = stages(spark, data_dir)
+    subscores = stage(reports.subscores_by_turbine(p.risk), new_work_dir(spark, "subscores"))
+    return validation.calibrate_weights(subscores, p.labels)
+
+
 def plan_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Urgency of live plans against that of rule-based plans for the same turbines."""
     return records.plan_agreement(Tables(spark, data_dir).plan_records())

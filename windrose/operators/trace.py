@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import json
 import re
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrose.params import PlanParams
+
 TOOLS = ("get_priority_ranking", "get_turbine_details", "submit_action_plan")
 
 
@@ -22,7 +25,7 @@ def distinct_steps(trace: DataFrame) -> DataFrame:
 
 def input_value(key: str) -> F.Column:
     """Value under ``key`` in a call's key/value input list (first occurrence)."""
-    return F.element_at(F.filter(F.col("input"), lambda kv: kv.key == F.lit(key)), 1).value
+    return F.get(F.filter(F.col("input"), lambda kv: kv.key == F.lit(key)), 0).value
 
 
 def trace_stats(trace: DataFrame) -> DataFrame:
@@ -110,6 +113,54 @@ def trace_summary(trace: DataFrame, call_width: int = 100, result_width: int = 1
     return out.filter(keep)
 
 
+PLAN_FIELDS = ("turbine_id", "urgency", "fault_hypothesis", "recommended_action", "rationale")
+
+
+def validate_plans(trace: DataFrame, params: PlanParams = PlanParams()) -> DataFrame:
+    """Each submitted plan checked against what the tools had answered before it in the same run.
+
+    complete: all fields are there and none is blank. ranked: an earlier ranking names the turbine in quotes; NULL if none does
+    but one is missing or cut short, as it may have named it. risk_score: from the latest earlier details of that turbine that
+    have one as a number. agrees: the plan's urgency is the one that the planning rules give for that risk. Runs are short, so
+    all steps of one are looked at together.
+    """
+    steps = distinct_steps(trace.repartition("run_id"))
+    run = Window.partitionBy("run_id").orderBy("seq")
+    follows = (F.lead("seq").over(run) == F.col("seq") + 1) & (F.lead("step").over(run) == "tool_result")
+    steps = steps.withColumn("result", F.when(follows, F.lead("content").over(run)))
+    calls = steps.where(F.col("step") == "tool_call").select(
+        "run_id", "seq", "tool", "result", *(input_value(name).alias(name) for name in PLAN_FIELDS)
+    )
+
+    earlier = run.rowsBetween(Window.unboundedPreceding, -1)
+    rankings = F.collect_list(F.when(F.col("tool") == TOOLS[0], F.coalesce("result", F.lit("")))).over(earlier)
+    details = F.when(F.col("tool") == TOOLS[1], F.try_parse_json("result"))
+    number = F.schema_of_variant(F.variant_get(details, "$.risk_score", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    known = F.when(number, F.try_variant_get(details, "$.risk_score", "double"))
+    of_turbine = Window.partitionBy("run_id", "turbine_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    plans = calls.withColumn("rankings", rankings).withColumn("known", known)
+    plans = plans.withColumn("risk_score", F.when(F.col("turbine_id").isNotNull(), F.last("known", ignorenulls=True).over(of_turbine)))
+
+    def named(ranking: Column) -> Column:
+        return F.contains(ranking, F.concat(F.lit("'"), "turbine_id", F.lit("'"))) | F.contains(ranking, F.concat(F.lit('"'), "turbine_id", F.lit('"')))
+
+    whole = (F.size("rankings") > 0) & F.forall("rankings", lambda ranking: F.endswith(ranking, F.lit("]")))
+    score = F.col("risk_score")
+    rule = F.when(score >= params.high_at, "high").when(score >= params.medium_at, "medium").when(score.isNotNull(), "low")
+    filled = [F.coalesce(F.col(name).rlike(r"\S"), F.lit(False)) for name in PLAN_FIELDS]
+    return plans.where(F.col("tool") == TOOLS[2]).select(
+        "run_id",
+        "seq",
+        "turbine_id",
+        "urgency",
+        reduce(Column.__and__, filled).alias("complete"),
+        F.when(F.exists("rankings", named), True).when(F.col("turbine_id").isNotNull() & whole, False).alias("ranked"),
+        "risk_score",
+        rule.alias("rule_urgency"),
+        (F.lower(F.trim("urgency")) == rule).alias("agrees"),
+    )
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 
 TRACE_STATS_SQL = """
@@ -122,3 +173,37 @@ SELECT run_id, count(DISTINCT seq) AS steps,
        TRY_CAST(arg_min(list_filter(input, lambda kv: kv.key = 'top_n')[1].value, seq)
                 FILTER (WHERE step = 'tool_call' AND tool = 'get_priority_ranking') AS BIGINT) AS top_n
 FROM steps GROUP BY run_id"""
+
+
+PLAN_VALIDATION_SQL = """
+WITH steps AS (SELECT * FROM agent_trace QUALIFY row_number() OVER (PARTITION BY run_id, seq ORDER BY logged_at) = 1),
+calls AS (
+    SELECT c.run_id, c.seq, c.tool, r.content AS result,
+           list_filter(c.input, lambda kv: kv.key = 'turbine_id')[1].value AS turbine_id,
+           list_filter(c.input, lambda kv: kv.key = 'urgency')[1].value AS urgency,
+           list_bool_and(list_transform(['turbine_id', 'urgency', 'fault_hypothesis', 'recommended_action', 'rationale'],
+               lambda k: coalesce(regexp_matches(list_filter(c.input, lambda kv: kv.key = k)[1].value, '\\S'), false))) AS complete
+    FROM steps c LEFT JOIN steps r ON r.run_id = c.run_id AND r.seq = c.seq + 1 AND r.step = 'tool_result'
+    WHERE c.step = 'tool_call'),
+rankings AS (
+    SELECT p.run_id, p.seq,
+           bool_or(coalesce(contains(r.result, '"' || p.turbine_id || '"') OR contains(r.result, chr(39) || p.turbine_id || chr(39)), false)) AS named,
+           bool_and(coalesce(r.result LIKE '%]', false)) AS whole
+    FROM calls p JOIN calls r ON r.run_id = p.run_id AND r.seq < p.seq AND r.tool = 'get_priority_ranking'
+    WHERE p.tool = 'submit_action_plan' GROUP BY ALL),
+scores AS (
+    SELECT run_id, seq, turbine_id, CAST(json_extract_string(result, '$.risk_score') AS DOUBLE) AS risk_score
+    FROM (SELECT * FROM calls WHERE tool = 'get_turbine_details' AND json_valid(result))
+    WHERE json_type(result) = 'OBJECT' AND json_type(result, '$.risk_score') IN ('DOUBLE', 'BIGINT', 'UBIGINT')),
+latest AS (
+    SELECT p.run_id, p.seq, arg_max(s.risk_score, s.seq) AS risk_score
+    FROM calls p JOIN scores s ON s.run_id = p.run_id AND s.turbine_id = p.turbine_id AND s.seq < p.seq
+    WHERE p.tool = 'submit_action_plan' GROUP BY ALL)
+SELECT p.run_id, p.seq, p.turbine_id, p.urgency, p.complete,
+       CASE WHEN k.named THEN true WHEN p.turbine_id IS NOT NULL AND k.whole THEN false END AS ranked,
+       l.risk_score,
+       CASE WHEN l.risk_score >= 0.65 THEN 'high' WHEN l.risk_score >= 0.35 THEN 'medium'
+            WHEN l.risk_score IS NOT NULL THEN 'low' END AS rule_urgency,
+       lower(trim(p.urgency)) = rule_urgency AS agrees
+FROM calls p LEFT JOIN rankings k USING (run_id, seq) LEFT JOIN latest l USING (run_id, seq)
+WHERE p.tool = 'submit_action_plan'"""

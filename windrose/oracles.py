@@ -42,6 +42,7 @@ def oracle_sql() -> dict[str, str]:
         "urgency_counts": records.URGENCY_COUNTS_SQL,
         "export_plan_records": records.PLAN_EXPORT_SQL,
         "trace_stats": trace.TRACE_STATS_SQL,
+        "validate_agent_plans": trace.PLAN_VALIDATION_SQL,
         "loss_by_model": reports.LOSS_BY_MODEL_SQL,
         "availability_outages": incidents.OUTAGES_SQL,
         "faulty_first_week": comparisons.FAULTY_FIRST_WEEK_SQL,
