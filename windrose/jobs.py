@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from windrose.operators import (
     actions, comparisons, curves, deliveries, drift, explain, fault_types, faults, features, forest, impact, incidents, priority, records,
-    reports, sensors, telemetry, trace, trends, validation,
+    reports, sensors, sketches, telemetry, trace, trends, validation,
 )
 from windrose.plans.fleet import FleetJob
 from windrose.plans.windows import compare_windows
@@ -616,6 +616,18 @@ def neighbour_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.neighbour_lag(telemetry.hourly_means(Tables(spark, data_dir).readings()))
 
 
+def signal_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual range of each signal per turbine and month, from daily sketches that are written as a table.
+
+    Quantiles of any other period or group come from the same table, so the readings need not be read again. They are within
+    the error that ``sketches.K`` states, and vary within it from run to run.
+    """
+    daily = sketches.daily_sketches(telemetry.ingest_telemetry(Tables(spark, data_dir).readings()))
+    daily = stage(daily, os.path.join(new_work_dir(spark, "signal-sketches"), "daily_sketches"))
+    monthly = daily.withColumn("month", F.trunc("day", "month"))
+    return sketches.sketched_quantiles(monthly, ["turbine_id", "month", "signal"], {"p05": 0.05, "median": 0.5, "p95": 0.95})
+
+
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible and frozen sensor values with their reason.
 
