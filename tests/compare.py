@@ -61,6 +61,11 @@ def _same(x, y, rel: float) -> bool:
     return x == y
 
 
+def exchanges(df) -> int:
+    """How many times the plan of ``df`` deals rows out anew."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
 def assert_same_rows(spark_df: DataFrame, expected: pd.DataFrame, rel: float = 1e-6) -> None:
     got = spark_df.toPandas()
     cols = list(got.columns)

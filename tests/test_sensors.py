@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import exchanges
 from tests.conftest import data_dir
-from windrose.operators import drift, sensors
+from windrose.operators import drift, sensors, telemetry
 from windrose.operators.features import build_features
 from windrose.operators.telemetry import hourly_expected_power
 from windrose.params import SIGNAL_COLUMNS
@@ -157,6 +158,20 @@ def test_quarantine_equals_a_walk_over_all_readings(spark):
             assert r[s] == (None if (r.turbine_id, r.timestamp, s) in want else values[r.turbine_id, r.timestamp][s])
 
 
+def test_suspects_are_found_where_readings_are_cleaned(spark):
+    clean = sensors.with_suspects(telemetry.ingest_by_day(Tables(spark, data_dir("sf0.001")).readings()))
+    assert exchanges(clean) == 1
+    clean = clean.cache()
+    suspicious = clean.where("size(suspects) > 0")
+    assert 0 < suspicious.count() < clean.count() / 5
+    found = sensors.quarantined_values(clean)
+    plain = clean.drop("day", "suspects")
+    assert sorted(found.collect()) == sorted(sensors.quarantined_values(plain).collect())
+    rest = sensors.without_quarantined(clean, found)
+    assert rest.columns == plain.columns
+    assert rest.exceptAll(sensors.without_quarantined(plain, found)).isEmpty() and rest.count() == plain.count()
+
+
 def rounded(df):
     return {(r.turbine_id, r.timestamp): tuple(round(v, 5) if isinstance(v, float) else v for v in r) for r in df.collect()}
 

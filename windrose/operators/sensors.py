@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,24 +89,50 @@ def neighbour_lag(hourly: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
     )
 
 
-def _frozen_values(readings: DataFrame, signals: Sequence[str]) -> DataFrame:
-    """Values that belong to a run of equal ones long enough to be a frozen sensor: turbine_id, timestamp, signal, value.
+def with_suspects(readings: DataFrame) -> DataFrame:
+    """Clean readings with their ``day`` and ``suspects``: the few values that can turn out to be impossible or frozen.
+
+    A suspect has its signal, value and, unless it is impossible, the number of its run of equal values within the day.
+    ``last`` marks the day's last reading. Only values that equal a neighbour can be frozen. The first and last value of a day
+    are kept as well, since their runs can go on in another day. So no task has to sort all readings of a turbine.
+    """
+    if "day" not in readings.columns:
+        readings = readings.withColumn("day", F.to_date("timestamp"))
+    columns = readings.columns
+    series = Window.partitionBy("day", "turbine_id").orderBy("timestamp")
+    rows = readings.withColumns({"_first": F.lag("timestamp").over(series).isNull(), "_last": F.lead("timestamp").over(series).isNull()})
+    rows = rows.withColumns({f"_same_{s}": F.lag(s).over(series).eqNullSafe(F.col(s)) & ~F.col("_first") for s in MOVING})
+    rows = rows.withColumns(
+        {f"_run_{s}": F.count_if(~F.col(f"_same_{s}")).over(series) for s in MOVING}
+        | {f"_repeats_{s}": F.col(f"_same_{s}") | F.coalesce(F.lead(f"_same_{s}").over(series), F.lit(False)) for s in MOVING}
+    )
+
+    def suspect(s: str, run: Column, last: Column) -> Column:
+        return F.struct(F.lit(s).alias("signal"), F.col(s).alias("value"), run.cast("long").alias("run"), last.alias("last"))
+
+    def is_impossible(s: str) -> Column:
+        return F.expr(f"abs({s}) = double('infinity') or not ({POSSIBLE.get(s, 'true')})")
+
+    impossible = [F.when(is_impossible(s), suspect(s, F.lit(None), F.lit(False))) for s in SIGNAL_COLUMNS]
+    moving = [
+        F.when(F.col("_first") | F.col("_last") | (F.col(f"_repeats_{s}") & (F.col(s) != 0)), suspect(s, F.col(f"_run_{s}"), F.col("_last")))
+        for s in MOVING
+    ]
+    return rows.select(*columns, F.array_compact(F.array(*impossible, *moving)).alias("suspects"))
+
+
+def _frozen_values(suspects: DataFrame) -> DataFrame:
+    """Suspects that belong to a run of equal values long enough to be a frozen sensor: turbine_id, timestamp, signal, value.
 
-    Runs are found within each day, so that no task has to sort all readings of a turbine. Only the first and last run of
-    each day can go on in another one; these few are joined up afterwards.
+    Only the first and last run of each day can go on in another one; these few are joined up.
     """
-    each = F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).alias("value")) for s in signals])
-    rows = readings.select("turbine_id", F.to_date("timestamp").alias("day"), "timestamp", F.inline(each))
+    rows = suspects.where("run is not null")
     day = ["turbine_id", "day", "signal"]
-    series = Window.partitionBy(*day).orderBy("timestamp")
-    rows = rows.withColumn("last", F.lag(F.struct("value")).over(series))
-    starts = F.col("last").isNull() | ~F.col("last.value").eqNullSafe(F.col("value"))
-    rows = rows.withColumn("run", F.sum(starts.cast("int")).over(series)).drop("last")
     runs = rows.groupBy(*day, "run").agg(
-        F.first("value").alias("value"), F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("low"), F.max("timestamp").alias("high")
+        F.first("value").alias("value"), F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("low"), F.max("timestamp").alias("high"),
+        F.max("last").alias("last"),
     )
-    runs = runs.withColumn("runs", F.max("run").over(Window.partitionBy(*day)))
-    border = runs.where("run = 1 or run = runs")
+    border = runs.where("run = 1 or last")
     order = Window.partitionBy("turbine_id", "signal").orderBy("day", "run")
     goes_on = (F.col("run") == 1) & F.lag("value").over(order).eqNullSafe(F.col("value"))
     border = border.withColumn("goes_on", goes_on).withColumn("chain", F.count_if(~F.col("goes_on")).over(order))
@@ -116,7 +140,7 @@ def _frozen_values(readings: DataFrame, signals: Sequence[str]) -> DataFrame:
     border = border.select(
         *day, "run", "value", F.sum("n").over(chain).alias("n"), F.min("low").over(chain).alias("low"), F.max("high").over(chain).alias("high")
     )
-    inner = runs.where("run > 1 and run < runs").select(border.columns)
+    inner = runs.where("run > 1 and not last").select(border.columns)
     long = f"value <> 0 and n >= {FROZEN_READINGS} and high - low >= {FROZEN_SPAN}"
     frozen = inner.where(long).union(border.where(long)).select(*day, "run")
     return rows.join(frozen, [*day, "run"], "left_semi").select("turbine_id", "timestamp", "signal", "value")
@@ -126,22 +150,31 @@ def quarantined_values(readings: DataFrame) -> DataFrame:
     """Impossible and frozen values of clean readings: turbine_id, timestamp, signal, value, reason.
 
     'out_of_range' comes before 'frozen' if both hold. Slightly negative power is a turbine's own consumption and stays.
+    A stored result of ``with_suspects`` spares finding the suspects again.
     """
-    def is_impossible(s: str) -> Column:
-        return F.expr(f"abs({s}) = double('infinity') or not ({POSSIBLE.get(s, 'true')})")
-
-    each = F.array(*[F.when(is_impossible(s), F.struct(F.lit(s).alias("signal"), F.col(s).alias("value"))) for s in SIGNAL_COLUMNS])
-    impossible = readings.select("turbine_id", "timestamp", F.inline(F.array_compact(each)))
+    if "suspects" not in readings.columns:
+        readings = with_suspects(readings)
+    suspects = readings.select("turbine_id", "day", "timestamp", F.inline("suspects"))
+    impossible = suspects.where("run is null").select("turbine_id", "timestamp", "signal", "value")
     # One row for each value: that of the first reason.
-    found = impossible.withColumn("place", F.lit(0)).union(_frozen_values(readings, MOVING).withColumn("place", F.lit(1)))
+    found = impossible.withColumn("place", F.lit(0)).union(_frozen_values(suspects).withColumn("place", F.lit(1)))
     found = found.groupBy("turbine_id", "timestamp", "signal").agg(F.first("value").alias("value"), F.min("place").alias("place"))
     reason = F.when(F.col("place") == 0, "out_of_range").otherwise("frozen")
     return found.select("turbine_id", "timestamp", "signal", "value", reason.alias("reason"))
 
 
 def without_quarantined(readings: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """All readings with all columns, the quarantined values set to NULL."""
+    """All readings with all columns, the quarantined values set to NULL.
+
+    Of a result of ``with_suspects``, only readings with suspects are looked up; its two extra columns are left out.
+    """
     taken = quarantined.groupBy("turbine_id", "timestamp").agg(F.collect_set("signal").alias("_taken"))
-    rows = readings.join(taken, ["turbine_id", "timestamp"], "left")
     kept = {s: F.when(~F.coalesce(F.array_contains("_taken", s), F.lit(False)), F.col(s)) for s in SIGNAL_COLUMNS}
-    return rows.withColumns(kept).select(readings.columns)
+
+    def cleared(rows: DataFrame) -> DataFrame:
+        return rows.join(taken, ["turbine_id", "timestamp"], "left").withColumns(kept)
+
+    if "suspects" not in readings.columns:
+        return cleared(readings).select(readings.columns)
+    columns = [c for c in readings.columns if c not in ("day", "suspects")]
+    return readings.where("size(suspects) = 0").select(columns).union(cleared(readings.where("size(suspects) > 0")).select(columns))
