@@ -6,7 +6,10 @@ import datetime
 
 import numpy as np
 
-from windrose.operators import sketches
+from tests.compare import exchanges
+from tests.conftest import data_dir
+from windrose.operators import sketches, telemetry
+from windrose.sources.tables import Tables
 
 SHARES = {"low": 0.05, "median": 0.5, "high": 0.95}
 
@@ -37,3 +40,8 @@ def test_merged_days_tell_quantiles_of_all_values(spark):
 def test_no_readings(spark):
     empty = spark.createDataFrame([], "turbine_id string, timestamp timestamp_ntz, power_kw double")
     assert sketches.sketched_quantiles(sketches.daily_sketches(empty, ["power_kw"]), ["signal"], SHARES).collect() == []
+
+
+def test_days_that_lie_together_are_not_moved(spark):
+    readings = telemetry.ingest_by_day(Tables(spark, data_dir("sf0.001")).readings())
+    assert exchanges(sketches.daily_sketches(readings)) == 1
