@@ -99,7 +99,8 @@ class HourlyStream:
         upsert_hours(spark, self.hourly_dir, recompute_hours(log.select(*READING_COLUMNS), touched), touched,
                      self.work_dir)
         if with_daily_loss:
-            day_rows = self.hourly(spark).filter(F.to_date("timestamp").isin(dates))
+            # By the partition column, so that other days are not read.
+            day_rows = spark.read.parquet(self.hourly_dir).filter(F.col("date").isin(dates)).drop("date")
             (
                 daily_loss(day_rows)
                 .write.mode("overwrite")
