@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from windrose import jobs
-from windrose.operators import forest
+from windrose.operators import forest, forest_kernel
 from windrose.operators.features import complete_rows
+from windrose.params import ForestParams
 from windrose.session import new_work_dir
 
 
@@ -64,3 +67,28 @@ def test_one_forest_per_group(spark, feats):
     model = forest.fit_forest(two, by=["fleet"])
     assert sorted(model.groups["fleet"]) == ["a", "b"]
     assert model.groups["n_train"].nunique() == 1
+
+
+def test_scores_equal_a_walk_through_each_tree():
+    random = np.random.default_rng(5)
+    sample, rows = random.normal(size=(40, 3)), random.normal(size=(50, 3))
+    grown = [(t, *node) for t in range(4) for node in forest_kernel.grow_tree(sample, 1, t, 6)]
+    nodes = pd.DataFrame(grown, columns=["tree_id", "node_id", "depth", "feature", "split", "n_samples"])
+    at = {(n.tree_id, n.node_id): n for n in nodes.itertuples()}
+
+    def path(row, tree):
+        node = at[tree, 1]
+        while node.feature >= 0:
+            node = at[tree, 2 * node.node_id + int(row[node.feature] > node.split)]
+        return node.depth + forest_kernel.avg_path_length([node.n_samples])[0]
+
+    usual = forest_kernel.avg_path_length([40])[0]
+    want = [2 ** (-np.mean([path(row, t) for t in range(4)]) / usual) for row in rows]
+    assert np.allclose(forest_kernel.DenseForest(nodes, 40).score(rows), want)
+
+
+def test_lowest_key_over_all_trees():
+    trees = [(a, b) for _, a, b in forest._tree_coefficients(ForestParams())]
+    hashes = [0, 1, 12345, forest.PRIME - 1]
+    found = forest_kernel.make_key_finder(trees, forest.PRIME)(pd.Series(hashes))
+    assert found.tolist() == [min((h * a + b) % forest.PRIME for a, b in trees) for h in hashes]
