@@ -53,7 +53,9 @@ def test_weight_sensitivity_skips_rejected_sets(spark):
 def test_backtest_scenario_equals_its_own_run(spark):
     path = data_dir("sf0.001")
     t = Tables(spark, path)
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
     rows = {r["scenario"]: r for r in jobs.fault_backtest(spark, path).collect()}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept  # its stage tables are given back
     scenario = sorted(rows)[0]
     clean = telemetry.ingest_telemetry(t.readings())
     alone = FleetJob(spark, faults.inject_faults(clean, t.fault_plans(), scenario).withColumn(
