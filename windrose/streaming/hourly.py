@@ -9,8 +9,8 @@ Each micro-batch (``foreachBatch``):
 1. appends its counted deliveries to a delivery log, partitioned by date
    and batch id and written with dynamic overwrite, so a replayed batch rewrites
    exactly its own files;
-2. recomputes every (turbine, hour) it touches from the whole log (latest
-   delivery per reading) and upserts those rows into the hourly table;
+2. makes the hours of every date it touches anew from the whole log of that date
+   (latest delivery per reading) and replaces those dates of the hourly table;
 3. optionally recomputes the daily loss of the touched dates.
 
 Progress lives in the checkpoint folder, so a restart neither loses nor
@@ -33,11 +33,13 @@ from windrose.operators.telemetry import (
     HOURLY_MEANS_BODY,
     READING_COLUMNS,
     add_expected_power,
+    hourly_means,
     latest_readings_cte,
 )
 from windrose.params import NO_FAULT, PRICE_EUR_PER_MWH, SIGNAL_COLUMNS
-from windrose.plans.refresh import read_hourly_table, recompute_hours, touched_hours, upsert_hours
+from windrose.plans.refresh import read_hourly_table
 from windrose.schema import READINGS_SCHEMA
+from windrose.session import file_system
 
 
 def counted(readings: DataFrame, lateness_hours: float = 2.0) -> DataFrame:
@@ -61,6 +63,11 @@ def daily_loss(hourly: DataFrame, price_eur_per_mwh: float = PRICE_EUR_PER_MWH)
     return out.withColumn("loss_eur", F.col("loss_kwh") / F.lit(1000.0) * F.lit(float(price_eur_per_mwh)))
 
 
+def _replace_dates(rows: DataFrame, table_dir: str, *by: str) -> None:
+    """Write ``rows`` in place of those partitions of the table that they belong to."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table_dir)
+
+
 class HourlyStream:
     """Folders of one streaming deployment: delivery log, hourly table, daily loss, checkpoint."""
 
@@ -70,7 +77,6 @@ class HourlyStream:
         self.hourly_dir = os.path.join(root, "hourly")
         self.daily_dir = os.path.join(root, "daily_loss")
         self.checkpoint_dir = os.path.join(root, "checkpoint")
-        self.work_dir = os.path.join(root, "work")
 
     def hourly(self, spark: SparkSession) -> DataFrame:
         return read_hourly_table(spark, self.hourly_dir)
@@ -80,36 +86,22 @@ class HourlyStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int, with_daily_loss: bool) -> None:
         spark = batch.sparkSession
-        batch = batch.withColumn("date", F.to_date(hour_start("timestamp"))).persist()
-        if batch.isEmpty():
-            batch.unpersist()
+        batch = batch.withColumns({"date": F.to_date(hour_start("timestamp")), "batch_id": F.lit(batch_id).cast("long")})
+        _replace_dates(batch, self.log_dir, "date", "batch_id")
+        # The batch's own folders tell its dates, so that its files are read only once.
+        system, own = file_system(spark, f"{self.log_dir}/date=*/batch_id={batch_id}")
+        days = [status.getPath().getParent().toString() for status in system.globStatus(own) or []]
+        if not days:
             return
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date", "batch_id")
-            .parquet(self.log_dir)
-        )
-        touched = touched_hours(batch).persist()
-        dates = [r["date"] for r in batch.select("date").distinct().collect()]
-        # Only the folders of the touched dates are listed, however long the stream has run.
-        days = [f"{self.log_dir}/date={d}" for d in dates]
         log = spark.read.option("basePath", self.log_dir).parquet(*days).filter(F.col("batch_id") <= batch_id)
-        upsert_hours(spark, self.hourly_dir, recompute_hours(log.select(*READING_COLUMNS), touched), touched,
-                     self.work_dir)
+        # A date's log holds all deliveries of its hours, so nothing has to be looked up in the table or merged with it.
+        hours = hourly_means(log.select(*READING_COLUMNS)).withColumn("date", F.to_date("timestamp"))
+        _replace_dates(hours.hint("rebalance", F.col("date")), self.hourly_dir, "date")
         if with_daily_loss:
             # By the partition column, so that other days are not read.
+            dates = [F.lit(day.rpartition("=")[2]).cast("date") for day in days]
             day_rows = spark.read.parquet(self.hourly_dir).filter(F.col("date").isin(dates)).drop("date")
-            (
-                daily_loss(day_rows)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("date")
-                .parquet(self.daily_dir)
-            )
-        touched.unpersist()
-        batch.unpersist()
+            _replace_dates(daily_loss(day_rows), self.daily_dir, "date")
 
     def start(
         self,
