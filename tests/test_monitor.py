@@ -68,3 +68,17 @@ def test_monitor_equals_one_assessment(spark, tmp_path, slices, turned):
     assert len(want) > 100 and rounded(monitor.assessed(spark)) == want
     alerts = monitor.assessed(spark).groupBy("alert").agg(F.collect_set("risk_level").alias("levels")).collect()
     assert all(r.alert == (set(r.levels) <= {"high", "critical"}) for r in alerts if r.alert is not None)
+
+
+def test_baseline_computes_its_features_once(spark):
+    rows = spark.createDataFrame([tuple(r[f.name] for f in READINGS_SCHEMA) for r in readings()], READINGS_SCHEMA)
+    features = build_features(hourly_expected_power(counted(rows))).localCheckpoint()
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    RiskBaseline.fit(features.mapInPandas(count, features.schema))
+    assert seen.value == features.count()

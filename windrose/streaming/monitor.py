@@ -19,15 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrose.functions.columns import clip01
+from windrose.functions.columns import clip01, hour_start
 from windrose.functions.groups import minmax_scale
 from windrose.operators import forest
 from windrose.operators.features import build_features, split_time
 from windrose.operators.risk import absolute_scores, blend_risk
 from windrose.operators.telemetry import HOURLY_COLUMNS, add_expected_power, fill_hour_gaps
 from windrose.params import WINDOW_ROWS, RiskParams
-from windrose.plans.refresh import touched_hours
-from windrose.session import path_exists
+from windrose.session import new_work_dir, path_exists, stage
 from windrose.streaming.hourly import HourlyStream
 
 ABSOLUTE = {"aero": "_abs_aero", "mech": "_abs_mech", "anom": "_abs_anom"}
@@ -47,12 +46,15 @@ class RiskBaseline:
     @classmethod
     def fit(cls, features: DataFrame, until: str | None = None) -> RiskBaseline:
         """Fit on the feature rows before ``until``, by default those of the first 70% of their time span."""
+        # Both are read several times, and take long to compute from raw readings.
+        work = new_work_dir(features.sparkSession, "risk-baseline")
+        features = stage(features, f"{work}/features")
         until = until or split_time(features)
         old = features.filter(F.col("timestamp") < F.lit(until).cast("timestamp_ntz"))
-        model = forest.fit_forest(old)
-        low, high = forest.raw_scores(old, model).agg(F.min("_iso_score"), F.max("_iso_score")).first()
-        scores = {"_lo": low, "_hi": high}
-        risks = absolute_scores(forest.score_between(old, model, low, high))
+        scored, model = forest.detect_anomalies(old, persist=lambda rows: stage(rows, f"{work}/scored"))
+        raw = features.sparkSession.read.parquet(f"{work}/scored")
+        scores = raw.agg(F.min("_iso_score").alias("_lo"), F.max("_iso_score").alias("_hi")).first().asDict()
+        risks = absolute_scores(scored)
         found = risks.agg(*(f(c).alias(f"{end}_{name}") for name, c in ABSOLUTE.items() for end, f in (("lo", F.min), ("hi", F.max))))
         return cls(model, {**scores, **found.first().asDict()}, until)
 
@@ -107,7 +109,7 @@ class RiskMonitor(HourlyStream):
     def process_batch(self, batch: DataFrame, batch_id: int, with_daily_loss: bool) -> None:
         super().process_batch(batch, batch_id, with_daily_loss)
         spark = batch.sparkSession
-        changed = touched_hours(batch).groupBy("turbine_id").agg(F.min("timestamp").alias("changed"))
+        changed = batch.groupBy("turbine_id").agg(F.min(hour_start("timestamp")).alias("changed"))
         # The row before needs WINDOW_ROWS - 1 flags, and the first of these as many hours. An hour with a power gap always
         # has a feature row, so that many such hours reach back far enough.
         state = self._state(spark, batch_id)
