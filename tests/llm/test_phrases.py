@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+
 from windrose.llm import phrases
 
 
@@ -85,3 +88,11 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_windows_are_handed_over_in_small_frames():
+    text = " ".join(f"word{i}" for i in range(2 * phrases.ROWS + 5))
+    everything = np.full(1, 2**64 - 1, np.uint64)
+    frames = list(phrases._window_counter(lambda: everything)(iter([pd.DataFrame({"lang": ["en"], "text": [text]})])))
+    assert max(map(len, frames)) <= phrases.ROWS
+    assert sum(frame["n"].sum() for frame in frames) == 2 * phrases.ROWS + 5

@@ -31,7 +31,9 @@ WORDS = [f"w{i + 1}" for i in range(LONGEST)]
 #: Characters that end a piece of text; no phrase goes over them. Blanks and tabs part words.
 ENDS = ".,;:!?\n\x0b\x0c\r"
 #: Characters of text worked on at a time.
-BATCH = 1 << 22
+BATCH = 1 << 20
+#: Rows handed to Spark at a time.
+ROWS = 1 << 16
 #: Bits for each frequent word or pair in the filter, and its size at most: beyond it more windows are counted in vain.
 BITS_EACH, MOST_BITS = 16, 1 << 26
 
@@ -131,8 +133,10 @@ def _window_counter(bits: Callable[[], np.ndarray]) -> Callable[[Iterator[pd.Dat
                     first = np.empty(code.max() + 1, np.int64)
                     first[code[::-1]] = np.arange(len(code))[::-1]
                     names = np.array(["", *(w.decode("utf-8", "replace") for w in words[1:])], object)
-                    out = {w: names[column[first]] for w, column in zip(WORDS, columns)}
-                    yield pd.DataFrame({"lang": lang, **out, "n": np.bincount(code)})
+                    n = np.bincount(code)
+                    for at in range(0, len(n), ROWS):
+                        out = {w: names[column[first[at : at + ROWS]]] for w, column in zip(WORDS, columns)}
+                        yield pd.DataFrame({"lang": lang, **out, "n": n[at : at + ROWS]})
 
     return windows
 
