@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from windrose.llm.sparing_joins import split_by_keys
 from windrose.session import new_work_dir, stage
 
 MAGIC = "WARC/1.1\r\n"
@@ -55,7 +56,10 @@ def write_pages(pages: DataFrame, folder: str, least_bytes: int = 0, date: Colum
     stamp = F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date")
     rows = pages.select("page_id", "url", stamp, payload.alias("html"), base32_sha1(F.encode(payload, "UTF-8")).alias("digest"))
     latest = rows.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count(F.lit(1)).alias("n"))
-    rows = rows.join(latest.where("n > 1").select("digest", "latest"), "digest", "left")
+    latest = stage(latest.where("n > 1").select("digest", "latest"), new_work_dir(pages.sparkSession, "repeated-payloads"))
+    # Payloads that occur once, mostly nearly all, are written where they are read.
+    repeated, single = split_by_keys(rows, latest, "digest")
+    rows = single.withColumn("latest", F.lit(None).cast("long")).unionByName(repeated.join(latest, "digest", "left"))
     size = F.octet_length("html")
     again = F.coalesce((size >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("latest")) & F.col("latest").isNotNull(), F.lit(False))
     name = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(column.cast("string"), F.lit("")), F.lit(">"))
