@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from windrose.llm import sparing_joins, warc
+from windrose.llm.near_dedup import _settle
 from windrose.llm.sparing_joins import numbered, split_by_keys, without_keys
 
 
@@ -57,3 +58,9 @@ def test_single_payloads_are_not_shuffled(spark, tmp_path):
     pages.write.parquet(str(tmp_path / "pages"))
     pages = spark.read.parquet(str(tmp_path / "pages"))
     assert shuffled(spark, lambda: warc.write_pages(pages, str(tmp_path / "warc"))) < 500_000
+
+
+def test_only_texts_of_pairs_are_shuffled(spark, tmp_path):
+    texts(spark, "text").withColumnRenamed("id", "row").write.parquet(str(tmp_path / "texts"))
+    pairs = spark.createDataFrame([(3, 5, 1, 1)], "a long, b long, n_a long, n_b long")
+    assert shuffled(spark, lambda: _settle(spark.read.parquet(str(tmp_path / "texts")), pairs).collect()) < 500_000

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from windrose.llm.chunks import batches
 from windrose.llm.components import connected_components
+from windrose.llm.sparing_joins import split_by_keys, without_keys
 from windrose.session import new_work_dir, stage
 
 #: Words in a shingle.
@@ -123,15 +124,16 @@ def _features(texts: pd.Series) -> pd.DataFrame:
 
 
 def _full_sets(texts: DataFrame) -> DataFrame:
-    """The shingle set of each text (row, text): row, set."""
-    return texts.select("row", "text").mapInPandas(_shingle_sets, "row long, set array<long>")
+    """``texts`` with the shingle set of each text in its place; all other columns are long."""
+    others = [c for c in texts.columns if c != "text"]
+    return texts.select(*others, "text").mapInPandas(_shingle_sets, ", ".join([*(f"{c} long" for c in others), "set array<long>"]))
 
 
 def _shingle_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for start, stop in batches(frame["text"].tolist(), 1 << 21):  # sets take more room than their texts
             part = frame.iloc[start:stop]
-            yield pd.DataFrame({"row": part["row"], "set": [shingles(t).view(np.int64) for t in part["text"]]})
+            yield part.drop(columns="text").assign(set=[shingles(t).view(np.int64) for t in part["text"]])
 
 
 def _estimate(a: str, b: str) -> Column:
@@ -165,7 +167,10 @@ def near_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
     # Documents with equal sets are one class, named by its first row.
     in_class = ["n_shingles", "set_a", "set_b"]
     classes = stage(rows.where("n_shingles > 0").groupBy(in_class).agg(F.min("row").alias("row")), f"{work}/classes")
-    signed = stage(read.join(classes.select("row"), "row", "left_semi").select("row", "f.n_shingles", "f.bands", "f.bits"), f"{work}/signed")
+    copies = rows.join(classes.withColumnRenamed("row", "first"), in_class).where("row <> first").select("row")
+    copies = stage(copies.union(rows.where("n_shingles = 0").select("row")), f"{work}/copies")
+    signed = without_keys(read.select("row", "f.n_shingles", "f.bands", "f.bits"), copies, "row")
+    signed = stage(signed, f"{work}/signed")
     members = signed.select("row", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("row").alias("hub"), F.max("row").alias("last")).where("hub < last")
     members = stage(members.join(shared.select("band", "hub"), "band"), f"{work}/members")
@@ -255,8 +260,7 @@ def _outside_links(texts: DataFrame, signed: DataFrame, tasks: DataFrame) -> Dat
     spark = texts.sparkSession
     likely = _compared(tasks, _find_likely, "group long, asks boolean, row long, part long").distinct()
     likely = stage(likely.withColumn("main", F.lit(True)), new_work_dir(spark, "likely-rows"))
-    used = likely.select("row").distinct()
-    sets = _full_sets(texts.join(used, "row", "left_semi"))
+    sets = _full_sets(split_by_keys(texts, likely, "row")[0])
     sets = stage(sets.join(signed.select("row", "n_shingles", "bits"), "row"), new_work_dir(spark, "likely-sets"))
     return _compared(_dealt(likely).join(sets, "row"), _find_links, "a long, b long")
 
@@ -378,11 +382,13 @@ def _plausible(signed: DataFrame, pairs: DataFrame) -> DataFrame:
 def _settle(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those pairs (a, b) that the full shingle sets link."""
     spark = texts.sparkSession
-    work = new_work_dir(spark, "settled-pairs")
-    pairs = stage(pairs, f"{work}/pairs")
-    used = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-    sets = stage(_full_sets(texts.join(used, "row", "left_semi")), f"{work}/sets")
-    hubs = sets.join(pairs.select(F.col("a").alias("row")).distinct(), "row", "left_semi")
-    both = pairs.join(sets.toDF("b", "set_b"), "b").join(hubs.toDF("a", "set_a"), "a")
+    pairs = stage(pairs, new_work_dir(spark, "settled-pairs"))
+
+    def texts_of(side: str) -> DataFrame:
+        return split_by_keys(texts.withColumnRenamed("row", side), pairs, side)[0]
+
+    # Texts take less room than their sets, so they travel to the pairs.
+    both = _full_sets(pairs.join(texts_of("b"), "b")).withColumnRenamed("set", "set_b")
+    both = both.join(_full_sets(texts_of("a")).withColumnRenamed("set", "set_a"), "a")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")

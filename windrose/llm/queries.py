@@ -26,6 +26,7 @@ from windrose.llm import (
     vector_dedup,
     warc,
 )
+from windrose.llm.sparing_joins import numbered
 from windrose.session import new_work_dir
 
 
@@ -54,7 +55,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group of near-duplicates: three quarters or more of all five-word shingles in common."""
-    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+    rows = numbered(_table(spark, folder, "documents"))
+    return near_dedup.near_duplicates(rows.select("row", "doc.doc_id", "doc.text"), row="row")
 
 
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
