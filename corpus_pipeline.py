@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrose.llm import exact_dedup, language, near_dedup, packing, secret_scan
+from windrose.llm.sparing_joins import numbered, without_keys
 from windrose.session import new_work_dir, stage
 
 
@@ -24,24 +25,22 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return language.identify(rows, language.learn(docs)).select(*(known.get(c, F.col(f"doc.`{c}`")) for c in docs.columns))
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents in one column beside a number for each row, written so that the numbers stay."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    return stage(rows, new_work_dir(docs.sparkSession, "numbered-documents"))
+def _without_copies(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents of numbered ``rows`` that ``found`` keeps."""
+    dropped = stage(found.where("not kept").select("row"), new_work_dir(rows.sparkSession, "dropped-documents"))
+    return without_keys(rows, dropped, "row").select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the longest of all documents that differ in white space only."""
-    rows = _numbered(docs)
-    found = exact_dedup.exact_copies(rows.select("row", "doc.doc_id", "doc.text"), row="row")
-    return rows.join(found.where("kept").select("row"), "row", "left_semi").select("doc.*")
+    rows = numbered(docs)
+    return _without_copies(rows, exact_dedup.exact_copies(rows.select("row", "doc.doc_id", "doc.text"), row="row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    rows = _numbered(docs)
-    found = near_dedup.near_duplicates(rows.select("row", "doc.doc_id", "doc.text"), row="row")
-    return rows.join(found.where("kept").select("row"), "row", "left_semi").select("doc.*")
+    rows = numbered(docs)
+    return _without_copies(rows, near_dedup.near_duplicates(rows.select("row", "doc.doc_id", "doc.text"), row="row"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

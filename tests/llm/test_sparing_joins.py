@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from windrose.llm import sparing_joins, warc
 from windrose.llm.near_dedup import _settle
 from windrose.llm.sparing_joins import numbered, split_by_keys, without_keys
@@ -64,3 +65,10 @@ def test_only_texts_of_pairs_are_shuffled(spark, tmp_path):
     texts(spark, "text").withColumnRenamed("id", "row").write.parquet(str(tmp_path / "texts"))
     pairs = spark.createDataFrame([(3, 5, 1, 1)], "a long, b long, n_a long, n_b long")
     assert shuffled(spark, lambda: _settle(spark.read.parquet(str(tmp_path / "texts")), pairs).collect()) < 500_000
+
+
+def test_documents_stay_in_place_when_copies_are_dropped(spark, tmp_path):
+    texts(spark, "text").withColumnRenamed("id", "doc_id").write.parquet(str(tmp_path / "texts"))
+    docs = spark.read.parquet(str(tmp_path / "texts"))
+    assert shuffled(spark, lambda: corpus_pipeline.drop_exact_copies(spark, docs, "").write.parquet(str(tmp_path / "left"))) < 500_000
+    assert spark.read.parquet(str(tmp_path / "left")).count() == 400
