@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import random
+import weakref
 
 import numpy as np
 import pandas as pd
@@ -129,3 +131,11 @@ def test_letters_at_the_border_of_long_texts_count_once():
     # The last letter has no four bytes left.
     assert quality._letters(np.frombuffer(text.encode(), np.uint8)).sum() == len(text) - 1
     assert (quality.profile(text)[quality.WIDTH**2 :] ** 2).sum() == pytest.approx((len(text) - 1) / (2 * len(text)), rel=1e-5)
+
+
+def test_models_are_let_go_after_use():
+    model = language.LanguageModel({"en": ["the and of this that with"], "de": ["der die das und nicht mit"]})
+    assert model.predict(pd.Series(["the and of this"])).lang_pred.tolist() == ["en"]
+    model = weakref.ref(model)
+    gc.collect()
+    assert model() is None

@@ -47,6 +47,7 @@ def test_numbers_stay_and_stored_tables_are_not_written_again(spark, tmp_path, m
     given = numbered(table)
     monkeypatch.setattr(sparing_joins, "stage", None)
     stored = numbered(spark.read.parquet(str(tmp_path / "table")))
+    assert "ExistingRDD" not in stored._jdf.queryExecution().toString()  # its list of files needs no Python worker
     for rows in (given, stored):
         first, again = ({r.row: r.doc for r in x.collect()} for x in (rows, rows.repartition(5)))
         assert first == again

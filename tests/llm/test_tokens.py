@@ -66,6 +66,15 @@ def test_whole_texts_are_not_kept():
         assert len(encoder.cache) == 1
 
 
+@needs_files
+def test_packing_keeps_few_of_many_rare_words():
+    encoder = packing.FastBytes(BYTES)
+    texts = [" ".join(f"w{i}x{j}" for j in range(20_000)) for i in range(40)]
+    ids = list(encoder.encode(texts))
+    assert len(encoder.cache) < 300_000
+    assert np.frombuffer(ids[-1], "<u4").tolist() == library_ids(BYTES, texts[-1])
+
+
 @needs_files
 def test_token_files_hold_every_document_in_order(spark, tmp_path):
     rows = documents() + ODD

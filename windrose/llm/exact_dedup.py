@@ -43,7 +43,7 @@ def exact_copies(docs: DataFrame, row: str | None = None) -> DataFrame:
     )
     # At most 1 / SUPPORT digests: a small list however large the input.
     frequent = digests.stat.freqItems(["text_sha256"], SUPPORT).select(F.explode("text_sha256_freqItems").alias("text_sha256"))
-    frequent = spark.createDataFrame(frequent.collect(), "text_sha256 string")
+    frequent = spark.createDataFrame(frequent.toArrow())
 
     best = F.max(F.struct("size", (-F.col("doc_id")).alias("id"), (-F.col("row")).alias("row")))
     winners = (

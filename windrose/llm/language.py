@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from functools import cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pandas as pd
@@ -103,7 +104,7 @@ class LanguageModel:
     def entropies(self, texts: list[str | None]) -> np.ndarray:
         """Bits per symbol of every text in every language; infinite for texts without a letter."""
         out = np.full((len(texts), len(self.languages)), np.inf)
-        for start, stop in batches(texts, 1 << 21):
+        for start, stop in batches(texts, 1 << 20):
             parts = [self.symbols((t or "").lower()) for t in texts[start:stop]]
             out[start:stop] = self._parse(parts)
         return out
@@ -166,15 +167,16 @@ def _letters() -> np.ndarray:
 
 def _lookup(model: LanguageModel) -> np.ndarray:
     """Symbols of all code points, built once per process."""
-    if "lookup" not in _lookups or _lookups["of"] is not model:
+    if model not in _lookups:
         points = np.arange(sys.maxunicode + 1)
         table = np.where(_letters(), model.shared[points % SHARED], 1).astype(np.uint8)
         table[list(model.frequent)] = list(model.frequent.values())
-        _lookups.update(lookup=table, of=model)
-    return _lookups["lookup"]
+        _lookups[model] = table
+    return _lookups[model]
 
 
-_lookups: dict[str, object] = {}
+#: Held weakly, as Python workers outlive the job and would keep its whole model.
+_lookups: WeakKeyDictionary[LanguageModel, np.ndarray] = WeakKeyDictionary()
 
 
 def learn(labelled: DataFrame) -> LanguageModel:
@@ -187,7 +189,7 @@ def learn(labelled: DataFrame) -> LanguageModel:
     rows = labelled.where(r"lang is not null and text rlike '\\p{L}'").select("lang", "text", F.xxhash64("text").alias("hash"))
     # One text for each language and slot: small partial results however many rows a language has.
     chosen = rows.groupBy("lang", F.pmod("hash", F.lit(TEXTS)).alias("slot")).agg(F.min("hash").alias("hash"))
-    chosen = spark.createDataFrame(chosen.select("lang", "hash").collect(), "lang string, hash long")
+    chosen = spark.createDataFrame(chosen.select("lang", "hash").toArrow())
     places = F.greatest(F.length("text") - LETTERS + 1, F.lit(1))
     stretch = F.substring("text", F.pmod(F.xxhash64("hash"), places).cast("int") + 1, F.lit(LETTERS))
     # A stretch without a letter would teach nothing: then the text is read from its first letter on.

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ Run = tuple[int, int, int, int, int, int]
 class FastBytes(ChunkEncoder):
     """Byte-level BPE ids of a ``tokenizers`` file, by the ranks that its vocabulary implies."""
 
+    #: New chunks cost little here, so only the most recent ones are kept.
+    CACHE = 1 << 21
+
     def __init__(self, path: str):
         super().__init__()
         with open(path, encoding="utf-8") as f:
@@ -189,7 +193,8 @@ def pack(parts: DataFrame, size: int) -> DataFrame:
     bins = {r["length"]: r["count"] for r in parts.groupBy("length").count().collect()}
     counts = np.zeros(size + 1, np.int64)
     counts[list(bins)] = list(bins.values())
-    runs = spark.createDataFrame(plan(counts, size), "length int, first long, last long, sequence long, each int, at int")
+    runs = pa.table(list(np.array(plan(counts, size), np.int64).reshape(-1, 6).T), names=["length", "first", "last", "sequence", "each", "at"])
+    runs = spark.createDataFrame(runs, "length int, first long, last long, sequence long, each int, at int")
 
     # Ranks among pieces of equal length: within groups dealt by hash, after the sizes of the groups before.
     groups = 64 + int(counts.max()) // RANKED

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,6 @@ def numbered(table: DataFrame) -> DataFrame:
         rows = table.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
         return stage(rows, new_work_dir(spark, "numbered-rows"))
     names = sorted(r[0] for r in placed.select("_file").distinct().collect())
-    files = spark.createDataFrame(list(enumerate(names)), "_number long, _file string")
+    files = spark.createDataFrame(pa.table({"_number": pa.array(range(len(names)), "int64"), "_file": pa.array(names, "string")}))
     row = F.shiftleft("_number", 40) + F.col("_place")
     return placed.join(F.broadcast(files), "_file").select(row.alias("row"), F.struct(*(F.col(f"`{c}`") for c in table.columns)).alias("doc"))
